@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from keyfold.operators import custom
-from keyfold.plans.text import text_lines
+from keyfold.plans.text import TEXT_LINES_SQL, text_lines
 from keyfold.sources.tables import read_table
 
 _TOKEN = re.compile(r"[^ \t\n\r\f]+")
@@ -69,3 +69,18 @@ def reduce_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A user reducer counting the events of each user: ``user_id, n``."""
     events = read_table(spark, tables_dir, "events").select("user_id", "event_type")
     return custom.reduce_groups(events, "user_id", count_reducer, "user_id bigint, n bigint", value="event_type")
+
+
+# DuckDB statements stating what the callback jobs return; the tests compare
+# against them. The callbacks must agree with the native token rules.
+FLAT_MAP_SQL = TEXT_LINES_SQL + """
+SELECT unnest(t) AS word, 1 AS one FROM tk
+"""
+
+MAP_REDUCE_SQL = TEXT_LINES_SQL + """
+SELECT word AS key, count(*) AS value FROM (SELECT unnest(t) AS word FROM tk) GROUP BY word
+"""
+
+REDUCE_GROUPS_SQL = """
+SELECT user_id, count(*) AS n FROM events GROUP BY user_id
+"""

@@ -15,7 +15,6 @@ shuffle; only the distinct items of one headword are then gathered together.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keyfold.operators import aggregates, records
 from keyfold.sources.tables import LINE_KEY, read_table, strip_line_bom
@@ -53,6 +52,39 @@ def concat_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aggregates.concat_by_key(part, "p_type", "p_brand", out="value_list")
 
 
-def merge_sorted_strings(df: DataFrame) -> DataFrame:
-    """Order helper for exports: rows sorted by headword bytes."""
-    return df.orderBy(F.col("headword"))
+# DuckDB statements stating what the plans above return, over the tables
+# registered as views under their own names; the tests compare against them.
+
+# Characters U+0000..U+0020 as a DuckDB string expression (Java's trim set).
+_TRIM_SQL = "||".join(f"chr({i})" for i in range(0x21))
+
+DICTIONARY_ITEMS_SQL = f"""
+WITH dl AS (
+  SELECT DISTINCT ON (file_name, line_no) file_name, line_no,
+         CASE WHEN line_no = 1 AND starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END AS line
+  FROM dictionary_lines
+), kv AS (
+  SELECT file_name, line_no,
+         CASE WHEN strpos(line, chr(9)) = 0 THEN line ELSE substr(line, 1, strpos(line, chr(9)) - 1) END AS k,
+         CASE WHEN strpos(line, chr(9)) = 0 THEN '' ELSE substr(line, strpos(line, chr(9)) + 1) END AS v
+  FROM dl
+), it AS (
+  SELECT file_name, line_no, trim(k, {_TRIM_SQL}) AS headword,
+         trim(unnest(CASE WHEN v = '' THEN [''] WHEN rtrim(v, ',') = '' THEN []::VARCHAR[]
+                          ELSE string_split(rtrim(v, ','), ',') END), {_TRIM_SQL}) AS item
+  FROM kv
+)
+"""
+
+MERGE_DICTIONARY_SQL = DICTIONARY_ITEMS_SQL + """
+SELECT headword, '|' || string_agg(item, '|' ORDER BY item) AS translations FROM it GROUP BY headword
+"""
+
+EXPLODE_LIST_SQL = DICTIONARY_ITEMS_SQL + """
+SELECT file_name, line_no, headword, item FROM it
+"""
+
+CONCAT_BY_KEY_SQL = """
+SELECT p_type, '|' || string_agg(coalesce(p_brand, ''), '|' ORDER BY coalesce(p_brand, '')) AS value_list
+FROM part GROUP BY p_type
+"""

@@ -15,3 +15,9 @@ def sum_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     lineitem = read_table(spark, tables_dir, "lineitem").select("l_returnflag", "l_extendedprice")
     return aggregates.sum_by_key(lineitem, "l_returnflag", "l_extendedprice")
+
+
+# DuckDB statement stating what sum_by_key returns; the tests compare against it.
+SUM_BY_KEY_SQL = """
+SELECT l_returnflag, sum(l_extendedprice) AS total FROM lineitem GROUP BY l_returnflag
+"""

@@ -194,3 +194,110 @@ def purchase_log_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whitespace tokens over the raw register lines, malformed lines included."""
     lines = _landed(spark, tables_dir).select(*LINE_KEY, "line").dropDuplicates(LINE_KEY)
     return aggregates.word_count(lines, "line")
+
+
+# DuckDB statements stating what the plans above return, over the tables
+# registered as views under their own names; the tests compare against them.
+
+# Characters U+0000..U+0020 as a DuckDB string expression (Java's trim set).
+JAVA_TRIM_SET_SQL = "||".join(f"chr({i})" for i in range(0x21))
+
+# Double.parseDouble's grammar (see keyfold.functions.numbers) in RE2 form.
+_JAVA_DOUBLE_RE2 = (
+    r"[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*([eE][+-]?[0-9]+)?)|(\.[0-9]+([eE][+-]?[0-9]+)?)|"
+    r"((0[xX][0-9a-fA-F]+\.?)|(0[xX][0-9a-fA-F]*\.[0-9a-fA-F]+))[pP][+-]?[0-9]+)[fFdD]?)"
+)
+
+
+def java_double_sql(x: str) -> str:
+    """DuckDB expression: ``Double.parseDouble`` of the trimmed text ``x``, or NULL."""
+    frac = rf"regexp_extract({x}, '\.([0-9a-fA-F]*)', 1)"
+    hex_value = (
+        f"(CASE WHEN starts_with({x}, '-') THEN -1 ELSE 1 END)"
+        f" * ('0x' || regexp_extract({x}, '0[xX]([0-9a-fA-F]*)', 1) || {frac})::HUGEINT::DOUBLE"
+        f" * pow(2, regexp_extract({x}, '[pP]([+-]?[0-9]+)', 1)::INT - 4 * length({frac}))"
+    )
+    return (
+        f"CASE WHEN regexp_full_match({x}, '{_JAVA_DOUBLE_RE2}') THEN"
+        f" CASE WHEN regexp_matches({x}, '^[+-]?0[xX]') THEN {hex_value}"
+        f" ELSE CAST(regexp_replace({x}, '[fFdD]$', '') AS DOUBLE) END END"
+    )
+
+
+REGISTER_LINES_SQL = f"""
+WITH dl AS (
+  SELECT DISTINCT ON (file_name, line_no) file_name, line_no, received_at,
+         CASE WHEN line_no = 1 AND starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END AS line
+  FROM purchase_lines
+), pf AS (
+  SELECT *, string_split(rtrim(line, chr(9)), chr(9)) AS p FROM dl
+), pv AS (
+  SELECT file_name, line_no, received_at, line, len(p) AS n_fields,
+         p[1] AS sale_date, p[2] AS sale_time, p[3] AS store,
+         trim(p[4], {JAVA_TRIM_SET_SQL}) AS category,
+         trim(p[5], {JAVA_TRIM_SET_SQL}) AS amount_text,
+         CASE WHEN len(p) >= 6 THEN p[6] END AS payment
+  FROM pf
+), pa AS (
+  SELECT *, {java_double_sql('amount_text')} AS amount FROM pv
+), pc AS (
+  SELECT *, CASE WHEN n_fields < 5 THEN 'too_few_fields'
+                 WHEN amount IS NULL THEN 'bad_amount' END AS reason
+  FROM pa
+)
+"""
+
+PROJECT_FIELDS_SQL = REGISTER_LINES_SQL + """
+SELECT file_name, line_no, category, amount_text FROM pc WHERE n_fields >= 5
+"""
+
+DROP_NON_NUMERIC_SQL = REGISTER_LINES_SQL + """
+SELECT file_name, line_no, category, amount FROM pc WHERE reason IS NULL
+"""
+
+SALES_BY_CATEGORY_SQL = REGISTER_LINES_SQL + """
+SELECT category, sum(amount) AS total FROM pc WHERE reason IS NULL GROUP BY category
+"""
+
+SALES_BY_STORE_SQL = REGISTER_LINES_SQL + f"""
+SELECT trim(store, {JAVA_TRIM_SET_SQL}) AS store, sum(amount) AS total
+FROM pc WHERE reason IS NULL GROUP BY 1
+"""
+
+SALES_BY_DAY_SQL = REGISTER_LINES_SQL + f"""
+SELECT trim(sale_date, {JAVA_TRIM_SET_SQL}) AS day, sum(amount) AS total
+FROM pc WHERE reason IS NULL GROUP BY 1
+"""
+
+SALES_BY_PAYMENT_SQL = REGISTER_LINES_SQL + f"""
+SELECT trim(payment, {JAVA_TRIM_SET_SQL}) AS payment, sum(amount) AS total
+FROM pc WHERE reason IS NULL AND n_fields >= 6 GROUP BY 1
+"""
+
+SALES_BY_CATEGORY_CENTS_SQL = REGISTER_LINES_SQL + """
+SELECT category, CAST(sum(CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,2))) AS DOUBLE) AS total
+FROM pc WHERE reason IS NULL AND isfinite(amount) GROUP BY category
+"""
+
+SALES_WHOLE_UNITS_SQL = REGISTER_LINES_SQL + """
+SELECT category, CAST(sum(CAST(trunc(amount) AS HUGEINT)) AS DOUBLE) AS total
+FROM pc WHERE reason IS NULL AND isfinite(amount) GROUP BY category
+"""
+
+REJECTED_PURCHASE_LINES_SQL = REGISTER_LINES_SQL + """
+SELECT file_name, line_no, line, reason FROM pc WHERE reason IS NOT NULL
+"""
+
+PURCHASE_LOAD_REPORT_SQL = REGISTER_LINES_SQL + """
+SELECT file_name, max(received_at) AS received_at, count(*) AS n_lines,
+       count(*) FILTER (WHERE reason IS NULL) AS n_counted,
+       count(*) FILTER (WHERE reason = 'too_few_fields') AS n_too_few_fields,
+       count(*) FILTER (WHERE reason = 'bad_amount') AS n_bad_amount
+FROM pc GROUP BY file_name
+"""
+
+PURCHASE_LOG_WORD_COUNT_SQL = REGISTER_LINES_SQL + r"""
+SELECT word, count(*) AS n
+FROM (SELECT unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM dl)
+GROUP BY word
+"""

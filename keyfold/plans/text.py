@@ -66,3 +66,45 @@ def line_offsets(df: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 def document_line_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of every stored document with their byte offset in the document."""
     return line_offsets(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+# DuckDB statements stating what the plans above return, over the tables
+# registered as views under their own names; the tests compare against them.
+
+TEXT_LINES_SQL = r"""
+WITH dl AS (
+  SELECT DISTINCT ON (file_name, line_no) file_name, line_no,
+         CASE WHEN line_no = 1 AND starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END AS line
+  FROM text_lines
+), tk AS (
+  SELECT file_name, line_no, regexp_extract_all(line, '[^ \t\n\r\f]+') AS t FROM dl
+)
+"""
+
+WORD_COUNT_SQL = TEXT_LINES_SQL + """
+SELECT word, count(*) AS n FROM (SELECT unnest(t) AS word FROM tk) GROUP BY word
+"""
+
+WORD_COUNT_DOUBLE_SQL = TEXT_LINES_SQL + """
+SELECT word, CAST(count(*) AS DOUBLE) AS n FROM (SELECT unnest(t) AS word FROM tk) GROUP BY word
+"""
+
+EXPLODE_TOKENS_SQL = TEXT_LINES_SQL + """
+SELECT file_name, line_no, CAST(unnest(generate_series(1, len(t))) AS INTEGER) AS token_no, unnest(t) AS word
+FROM tk WHERE len(t) > 0
+"""
+
+DOCUMENT_WORD_COUNT_SQL = r"""
+SELECT word, count(*) AS n
+FROM (SELECT unnest(regexp_extract_all(text, '[^ \t\n\r\f]+')) AS word FROM documents)
+GROUP BY word
+"""
+
+DOCUMENT_LINE_OFFSETS_SQL = """
+SELECT doc_id,
+       CAST(coalesce(sum(strlen(line) + 1) OVER (PARTITION BY doc_id ORDER BY pos
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS byte_offset,
+       line
+FROM (SELECT doc_id, unnest(a) AS line, generate_subscripts(a, 1) AS pos
+      FROM (SELECT doc_id, string_split(text, chr(10)) AS a FROM documents WHERE text IS NOT NULL))
+"""
