@@ -27,6 +27,7 @@ from pyspark.sql.types import (
 from keyfold.functions.numbers import is_finite, java_double, to_cents, whole_units
 from keyfold.functions.text import java_trim
 from keyfold.operators import aggregates, records
+from keyfold.session import checkpoint_root, work_folder
 from keyfold.sources.tables import LINE_KEY, read_table, strip_line_bom
 
 TOO_FEW_FIELDS = "too_few_fields"
@@ -48,18 +49,21 @@ def _field(i: int):
     return F.get(F.col("_p"), i)
 
 
-def parse_register_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def parse_register_lines(
+    lines: DataFrame, keep: tuple[str, ...] = (), key: tuple[str, ...] = tuple(LINE_KEY)
+) -> DataFrame:
     """Fields and validity of every line; ``reason`` is NULL for a counted line.
 
-    Output: ``file_name, line_no, *keep, sale_date, sale_time, store, category,
+    Output: ``*key, *keep, sale_date, sale_time, store, category,
     amount_text, amount, payment, n_fields, reason``. ``amount_text`` and
     ``category`` are stripped of U+0000..U+0020; date, time, store and payment
     are as written. ``payment`` is NULL when the line has only five fields.
     """
     parts = records.split_fields("line", "\t", 7)
     p = _field
-    parsed = lines.select(*LINE_KEY, *keep, parts.alias("_p")).select(
-        *LINE_KEY,
+    key = tuple(k for k in key if k in lines.columns)
+    parsed = lines.select(*key, *keep, parts.alias("_p")).select(
+        *key,
         *keep,
         p(0).alias("sale_date"),
         p(1).alias("sale_time"),
@@ -76,9 +80,11 @@ def parse_register_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
     return parsed.withColumn("reason", reason)
 
 
-def counted_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def counted_lines(
+    lines: DataFrame, keep: tuple[str, ...] = (), key: tuple[str, ...] = tuple(LINE_KEY)
+) -> DataFrame:
     """The lines the totals count, parsed (see :func:`parse_register_lines`)."""
-    return parse_register_lines(lines, keep).where(F.col("reason").isNull())
+    return parse_register_lines(lines, keep, key).where(F.col("reason").isNull())
 
 
 def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -301,3 +307,44 @@ SELECT word, count(*) AS n
 FROM (SELECT unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM dl)
 GROUP BY word
 """
+
+
+def load_purchase_log(spark: SparkSession, source: str, target_dir: str) -> DataFrame:
+    """Load a landed register-log table into a typed purchases table.
+
+    ``source`` is read with the declared :data:`PURCHASE_LINES_SCHEMA`, not an
+    inferred one. Each distinct ``(file_name, line_no)`` lands once: counted
+    lines in ``<target_dir>/purchases``, the others with their reason in
+    ``<target_dir>/quarantine``. Both tables are replaced as a whole, so a
+    rerun or a restart after a failure leaves the same two tables. The parsed
+    lines are written to the checkpoint folder first, so both tables come from
+    one parse and one dedup rather than two.
+    """
+    checkpoint_root(spark)
+    landed = strip_line_bom(spark.read.schema(PURCHASE_LINES_SCHEMA).parquet(source))
+    parsed = parse_register_lines(landed, keep=("line", "received_at")).dropDuplicates(LINE_KEY)
+    parsed = parsed.checkpoint(eager=True)
+    parsed.where(F.col("reason").isNull()).select(*PURCHASE_COLUMNS).write.mode("overwrite").parquet(
+        f"{target_dir}/purchases"
+    )
+    parsed.where(F.col("reason").isNotNull()).select(*LINE_KEY, "line", "reason", "received_at").write.mode(
+        "overwrite"
+    ).parquet(f"{target_dir}/quarantine")
+    return spark.read.parquet(f"{target_dir}/purchases")
+
+
+PURCHASE_COLUMNS = [
+    "file_name", "line_no", "sale_date", "sale_time", "store", "category", "amount", "payment", "received_at",
+]
+
+
+def purchase_log_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the register-log table into purchases and quarantine tables; return purchases."""
+    target = work_folder(spark, "purchases-load")
+    return load_purchase_log(spark, f"{tables_dir.rstrip('/')}/purchase_lines.parquet", target)
+
+
+PURCHASE_LOG_TO_TABLE_SQL = REGISTER_LINES_SQL + """
+SELECT file_name, line_no, sale_date, sale_time, store, category, amount, payment, received_at
+FROM pc WHERE reason IS NULL
+"""

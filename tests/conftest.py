@@ -53,7 +53,14 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple(("" if v is None else repr(v)) if not isinstance(v, float) else "" for v in row)
+    def part(v):
+        if v is None:
+            return (0, "")
+        if isinstance(v, float):
+            return (1, f"{v:+.9e}")
+        return (2, repr(v))
+
+    return tuple(part(v) for v in row)
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple], rel: float = 1e-9) -> None:
