@@ -5,15 +5,18 @@ A mapper is ``fn(key, value) -> iterable of rows`` and a reducer is
 all values of one key. Records travel to the Python workers in Arrow batches;
 only the callbacks themselves run per record.
 
-A reducer is fed through ``applyInArrow`` in its iterator form, so the values
-of one key stream through in batches and a key with very many values never has
-to fit in memory at once. An optional combiner (a reducer whose output has the
-mapper's shape) runs on each partition before the shuffle, as a map-side
-combine, which shrinks hot keys to one row per task.
+A reducer sees its keys the way a sort-based shuffle delivers them: rows are
+hash-partitioned on the key, sorted within each partition, and streamed
+through the reducer in Arrow batches, so the values of one key arrive as an
+iterator and a key with very many values never has to fit in memory at once.
+An optional combiner (a reducer whose output has the mapper's shape) runs on
+each partition before the shuffle, as a map-side combine, which shrinks hot
+keys to a few rows per task.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
@@ -72,23 +75,40 @@ def flat_map(
 
 
 def combine_partitions(
-    df: DataFrame, combiner: Reducer, key: str = "key", value: str = "value"
+    df: DataFrame,
+    combiner: Reducer,
+    key: str = "key",
+    value: str = "value",
+    max_values: int = 1024,
+    max_keys: int = 100_000,
 ) -> DataFrame:
-    """Run ``combiner(key, values)`` per key within each partition, before a shuffle.
+    """Run ``combiner(key, values)`` on each partition before a shuffle.
 
-    Its rows must have the shape ``(key, value)`` of the input. Memory per task
-    is bounded by the number of distinct keys in one partition.
+    Its rows must have the input's ``(key, value)`` shape, so it may be applied
+    again to its own output. Values of a key are folded whenever
+    ``max_values`` have gathered, and everything is flushed whenever
+    ``max_keys`` keys are held, so memory per task stays bounded however large
+    the partition.
     """
     out = df.select(key, value).schema
     arrow_schema = to_arrow_schema(out)
     names = out.fieldNames()
 
+    def flush(groups: dict[Any, list]) -> list[tuple]:
+        return [tuple(r) for k, vs in groups.items() for r in combiner(k, iter(vs))]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups: dict[Any, list] = {}
         for batch in batches:
             for k, v in zip(batch.column(key).to_pylist(), batch.column(value).to_pylist()):
-                groups.setdefault(k, []).append(v)
-        rows = [tuple(r) for k, vs in groups.items() for r in combiner(k, iter(vs))]
+                vs = groups.setdefault(k, [])
+                vs.append(v)
+                if len(vs) >= max_values:
+                    groups[k] = [r[1] for r in combiner(k, iter(vs))]
+            if len(groups) >= max_keys:
+                yield _batch(flush(groups), names, arrow_schema)
+                groups = {}
+        rows = flush(groups)
         if rows:
             yield _batch(rows, names, arrow_schema)
 
@@ -107,6 +127,12 @@ def reduce_groups(
     """Call ``fn(key, values)`` once per key over an iterator of all its values.
 
     NULL keys form one group. The output type may differ from the input type.
+
+    Rows are hash-partitioned on the key and sorted within each partition (one
+    shuffle, spilling to disk as needed), then each partition streams through
+    the reducer in Arrow batches: a key's values are handed over as an
+    iterator while they are read, so a key with very many values is never held
+    in memory, and there is no per-key call overhead.
     """
     out = _schema(schema, df)
     arrow_schema = to_arrow_schema(out)
@@ -115,28 +141,22 @@ def reduce_groups(
     if combiner is not None:
         data = combine_partitions(data, combiner, key, value)
 
-    def run(group_key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        k = group_key[0].as_py()
-
-        def values() -> Iterator[Any]:
-            for batch in batches:
-                yield from batch.column(value).to_pylist()
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Any, Any]]:
+        for batch in batches:
+            yield from zip(batch.column(key).to_pylist(), batch.column(value).to_pylist())
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple] = []
-        for r in fn(k, values()):
-            rows.append(tuple(r))
+        for k, group in itertools.groupby(pairs(batches), key=lambda kv: kv[0]):
+            for r in fn(k, (v for _, v in group)):
+                rows.append(tuple(r))
             if len(rows) >= batch_rows:
                 yield _batch(rows, names, arrow_schema)
                 rows = []
         if rows:
             yield _batch(rows, names, arrow_schema)
 
-    run.__annotations__ = {
-        "group_key": tuple,
-        "batches": Iterator[pa.RecordBatch],
-        "return": Iterator[pa.RecordBatch],
-    }
-    return data.groupBy(key).applyInArrow(run, out)
+    return data.repartition(key).sortWithinPartitions(key).mapInArrow(run, out)
 
 
 def map_reduce(

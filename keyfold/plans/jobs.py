@@ -50,8 +50,9 @@ def category_sales_export(spark: SparkSession, args: Sequence[str]) -> DataFrame
     Totals are double sums, printed the Java way (``1.25E7``, ``NaN``).
     """
     source, target = _paths("category-sales", args)
-    counted = purchases.counted_lines(_numbered(spark, source))
-    totals = aggregates.sum_by_key(counted, "category", "amount")
+    parsed = purchases.parse_register_lines(_numbered(spark, source))
+    counts = F.col("status") == purchases.COUNTED
+    totals = purchases.total_where(parsed, "category", F.col("amount"), counts)
     export.write_sorted(totals, target, "category", "total", inputs=[source])
     return _typed(spark, target, "category", "total", "double")
 

@@ -14,7 +14,7 @@ lines adds one partial row per task, not one row per line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     LongType,
@@ -28,11 +28,14 @@ from keyfold.functions.numbers import is_finite, java_double, to_cents, whole_un
 from keyfold.functions.text import java_trim
 from keyfold.operators import aggregates, records
 from keyfold.session import checkpoint_root, work_folder
-from keyfold.sources.tables import LINE_KEY, read_table, strip_line_bom
+from keyfold.sources.tables import LINE_KEY, dedupe_lines, read_table, spread_input, strip_line_bom
 
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_AMOUNT = "bad_amount"
 
+# Line status codes carried through shuffles instead of the reason text.
+COUNTED, SHORT, BAD = 0, 1, 2
+
 # Declared layout of the landed register-log table.
 PURCHASE_LINES_SCHEMA = StructType(
     [
@@ -44,63 +47,100 @@ PURCHASE_LINES_SCHEMA = StructType(
     ]
 )
 
+PURCHASE_COLUMNS = [
+    "file_name", "line_no", "sale_date", "sale_time", "store", "category", "amount", "payment", "received_at",
+]
+
 
-def _field(i: int):
+def _field(i: int) -> Column:
     return F.get(F.col("_p"), i)
 
 
 def parse_register_lines(
     lines: DataFrame, keep: tuple[str, ...] = (), key: tuple[str, ...] = tuple(LINE_KEY)
 ) -> DataFrame:
-    """Fields and validity of every line; ``reason`` is NULL for a counted line.
-
-    Output: ``*key, *keep, sale_date, sale_time, store, category,
-    amount_text, amount, payment, n_fields, reason``. ``amount_text`` and
-    ``category`` are stripped of U+0000..U+0020; date, time, store and payment
-    are as written. ``payment`` is NULL when the line has only five fields.
+    """Fields and validity of every line.
+
+    Output: ``*key, *keep, sale_date, sale_time, store, category, amount_text,
+    amount, payment, n_fields, status``. ``amount_text`` and ``category`` are
+    stripped of U+0000..U+0020; date, time, store and payment are as written;
+    ``payment`` is NULL when the line has only five fields. ``status`` is
+    :data:`COUNTED`, :data:`SHORT` (fewer than five fields) or :data:`BAD`
+    (amount not a Java double); :func:`reason` turns it into text.
+
+    Filter on ``status`` after a shuffle where possible: Catalyst pushes a
+    filter below the projection that computes it, which would run the split
+    and the number parse a second time.
     """
-    parts = records.split_fields("line", "\t", 7)
-    p = _field
     key = tuple(k for k in key if k in lines.columns)
+    parts = records.split_fields("line", "\t", 7)
     parsed = lines.select(*key, *keep, parts.alias("_p")).select(
         *key,
         *keep,
-        p(0).alias("sale_date"),
-        p(1).alias("sale_time"),
-        p(2).alias("store"),
-        java_trim(p(3)).alias("category"),
-        java_trim(p(4)).alias("amount_text"),
-        java_double(p(4)).alias("amount"),
-        F.when(F.size("_p") >= 6, p(5)).alias("payment"),
+        _field(0).alias("sale_date"),
+        _field(1).alias("sale_time"),
+        _field(2).alias("store"),
+        java_trim(_field(3)).alias("category"),
+        java_trim(_field(4)).alias("amount_text"),
+        java_double(_field(4)).alias("amount"),
+        F.when(F.size("_p") >= 6, _field(5)).alias("payment"),
         F.size("_p").alias("n_fields"),
     )
-    reason = F.when(F.col("n_fields") < 5, F.lit(TOO_FEW_FIELDS)).when(
-        F.col("amount").isNull(), F.lit(BAD_AMOUNT)
-    )
-    return parsed.withColumn("reason", reason)
+    status = F.when(F.col("n_fields") < 5, F.lit(SHORT)).when(F.col("amount").isNull(), F.lit(BAD))
+    return parsed.withColumn("status", F.coalesce(status, F.lit(COUNTED)).cast("tinyint"))
+
+
+def reason(status: Column | str = "status") -> Column:
+    """The rejection reason for a status code; NULL for a counted line."""
+    s = F.col(status) if isinstance(status, str) else status
+    return F.when(s == SHORT, F.lit(TOO_FEW_FIELDS)).when(s == BAD, F.lit(BAD_AMOUNT))
 
 
 def counted_lines(
     lines: DataFrame, keep: tuple[str, ...] = (), key: tuple[str, ...] = tuple(LINE_KEY)
 ) -> DataFrame:
     """The lines the totals count, parsed (see :func:`parse_register_lines`)."""
-    return parse_register_lines(lines, keep, key).where(F.col("reason").isNull())
+    return parse_register_lines(lines, keep, key).where(F.col("status") == COUNTED)
 
 
 def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return strip_line_bom(read_table(spark, tables_dir, "purchase_lines"))
+    return strip_line_bom(spread_input(read_table(spark, tables_dir, "purchase_lines")))
+
 
+def _unique(spark: SparkSession, tables_dir: str, *cols: Column | str) -> DataFrame:
+    """Parsed lines narrowed to ``cols`` and ``status``, one row per distinct line.
+
+    The dedup shuffle carries only these few columns, never the raw text.
+    """
+    landed = _landed(spark, tables_dir)
+    raw = tuple(c for c in cols if isinstance(c, str) and c in landed.columns and c not in LINE_KEY)
+    parsed = parse_register_lines(landed, keep=raw)
+    return dedupe_lines(parsed.select(*LINE_KEY, *cols, "status"))
 
-def _counted_unique(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
-    """Counted lines, narrowed to ``cols``, one row per distinct line."""
-    counted = counted_lines(_landed(spark, tables_dir))
-    return counted.select(*LINE_KEY, *cols).dropDuplicates(LINE_KEY)
+
+def _counted_unique(spark: SparkSession, tables_dir: str, *cols: Column | str) -> DataFrame:
+    return _unique(spark, tables_dir, *cols).where(F.col("status") == COUNTED)
 
 
 def total_by(counted: DataFrame, field: str, out: str | None = None) -> DataFrame:
     """Double sum of ``amount`` per ``field`` (NaN and opposite infinities give NaN)."""
-    out_df = aggregates.sum_by_key(counted.withColumn(field, java_trim(field)), field, "amount")
-    return out_df.withColumnRenamed(field, out) if out else out_df
+    totals = aggregates.sum_by_key(counted, field, "amount")
+    return totals.withColumnRenamed(field, out) if out else totals
+
+
+def total_where(parsed: DataFrame, field: str, value: Column, counts: Column) -> DataFrame:
+    """Sum of ``value`` per ``field`` over rows where ``counts`` holds.
+
+    A conditional aggregate rather than a filter, so that the parse feeding
+    ``counts`` is not pushed down and run twice; groups with no counted row
+    are dropped.
+    """
+    return (
+        parsed.groupBy(field)
+        .agg(F.sum(F.when(counts, value)).alias("total"), F.count(F.when(counts, 1)).alias("_n"))
+        .where(F.col("_n") > 0)
+        .drop("_n")
+    )
 
 
 # Table-level plans: each takes the folder holding purchase_lines.parquet.
@@ -110,14 +150,12 @@ def project_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines with five or more fields: ``file_name, line_no, category, amount_text``."""
     lines = _landed(spark, tables_dir)
     projected = records.project_fields(lines, {"category": 3, "amount_text": 4}, min_fields=5)
-    return projected.dropDuplicates(LINE_KEY)
+    return dedupe_lines(projected)
 
 
 def drop_non_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Projected lines whose amount parses: ``file_name, line_no, category, amount``."""
-    lines = _landed(spark, tables_dir)
-    projected = records.project_fields(lines, {"category": 3, "amount_text": 4}, min_fields=5)
-    return records.drop_non_numeric(projected, "amount_text", "amount").dropDuplicates(LINE_KEY)
+    return _counted_unique(spark, tables_dir, "category", "amount").drop("status")
 
 
 def sales_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,7 +165,7 @@ def sales_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sales_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Double sum of the amount per store (field 2, trimmed)."""
-    return total_by(_counted_unique(spark, tables_dir, "store", "amount"), "store")
+    return total_by(_counted_unique(spark, tables_dir, java_trim("store").alias("store"), "amount"), "store")
 
 
 def sales_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,13 +173,13 @@ def sales_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The date written in the line decides, so late lines join their own day.
     """
-    return total_by(_counted_unique(spark, tables_dir, "sale_date", "amount"), "sale_date", "day")
+    return total_by(_counted_unique(spark, tables_dir, java_trim("sale_date").alias("day"), "amount"), "day")
 
 
 def sales_by_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Double sum of the amount per payment field, for lines with six or more fields."""
-    counted = _counted_unique(spark, tables_dir, "payment", "amount").where(F.col("payment").isNotNull())
-    return total_by(counted, "payment")
+    unique = _counted_unique(spark, tables_dir, java_trim("payment").alias("payment"), "amount")
+    return total_by(unique.where(F.col("payment").isNotNull()), "payment")
 
 
 def category_cents(counted: DataFrame) -> DataFrame:
@@ -166,42 +204,73 @@ def sales_whole_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     return category_whole_units(_counted_unique(spark, tables_dir, "category", "amount"))
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
+def rejected_lines(parsed: DataFrame) -> DataFrame:
     """Lines the totals drop, with the reason: ``file_name, line_no, line, reason``."""
-    parsed = parse_register_lines(lines, keep=("line",))
-    return parsed.where(F.col("reason").isNotNull()).select(*LINE_KEY, "line", "reason")
+    rejected = parsed.where(F.col("status") != COUNTED)
+    return rejected.select(*LINE_KEY, "line", reason().alias("reason"))
 
 
 def rejected_purchase_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine of the distinct lines that the totals silently drop."""
-    return rejected_lines(_landed(spark, tables_dir)).dropDuplicates(LINE_KEY)
+    return rejected_lines(_unique(spark, tables_dir, "line"))
 
 
-def load_report(lines: DataFrame) -> DataFrame:
+def load_report(parsed: DataFrame) -> DataFrame:
     """Per file: lines read, counted and rejected by reason, and the landing time."""
-    parsed = parse_register_lines(lines, keep=("received_at",))
-    per_line = parsed.select(*LINE_KEY, "received_at", "reason").dropDuplicates(LINE_KEY)
-    reason = F.col("reason")
-    return per_line.groupBy("file_name").agg(
+    status = F.col("status")
+    return parsed.groupBy("file_name").agg(
         F.max("received_at").alias("received_at"),
         F.count(F.lit(1)).alias("n_lines"),
-        F.count(F.when(reason.isNull(), 1)).alias("n_counted"),
-        F.count(F.when(reason == TOO_FEW_FIELDS, 1)).alias("n_too_few_fields"),
-        F.count(F.when(reason == BAD_AMOUNT, 1)).alias("n_bad_amount"),
+        F.count(F.when(status == COUNTED, 1)).alias("n_counted"),
+        F.count(F.when(status == SHORT, 1)).alias("n_too_few_fields"),
+        F.count(F.when(status == BAD, 1)).alias("n_bad_amount"),
     )
 
 
 def purchase_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load check per landed file of the register-log table."""
-    return load_report(_landed(spark, tables_dir))
+    return load_report(_unique(spark, tables_dir, "received_at"))
 
 
 def purchase_log_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whitespace tokens over the raw register lines, malformed lines included."""
-    lines = _landed(spark, tables_dir).select(*LINE_KEY, "line").dropDuplicates(LINE_KEY)
+    lines = dedupe_lines(_landed(spark, tables_dir).select(*LINE_KEY, "line"))
     return aggregates.word_count(lines, "line")
 
 
+def load_purchase_log(spark: SparkSession, source: str, target_dir: str) -> DataFrame:
+    """Load a landed register-log table into a typed purchases table.
+
+    ``source`` is read with the declared :data:`PURCHASE_LINES_SCHEMA`, not an
+    inferred one. Each distinct ``(file_name, line_no)`` lands once: counted
+    lines in ``<target_dir>/purchases``, the others with their reason in
+    ``<target_dir>/quarantine``. Both tables are replaced as a whole, so a
+    rerun or a restart after a failure leaves the same two tables. The parsed
+    lines are checkpointed first (to ``spark.checkpoint.dir``), so both tables
+    come from one parse and one dedup, and a lost executor does not send the
+    second write back to the raw input.
+    """
+    checkpoint_root(spark)
+    landed = strip_line_bom(spark.read.schema(PURCHASE_LINES_SCHEMA).parquet(source))
+    parsed = parse_register_lines(landed, keep=("line", "received_at"))
+    cols = [c for c in PURCHASE_COLUMNS if c not in LINE_KEY]
+    unique = dedupe_lines(parsed.select(*LINE_KEY, *cols, "line", "status")).checkpoint(eager=True)
+    unique.where(F.col("status") == COUNTED).select(*PURCHASE_COLUMNS).write.mode("overwrite").parquet(
+        f"{target_dir}/purchases"
+    )
+    rejected = unique.where(F.col("status") != COUNTED)
+    rejected.select(*LINE_KEY, "line", reason().alias("reason"), "received_at").write.mode("overwrite").parquet(
+        f"{target_dir}/quarantine"
+    )
+    return spark.read.parquet(f"{target_dir}/purchases")
+
+
+def purchase_log_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the register-log table into purchases and quarantine tables; return purchases."""
+    target = work_folder(spark, "purchases-load")
+    return load_purchase_log(spark, f"{tables_dir.rstrip('/')}/purchase_lines.parquet", target)
+
+
 # DuckDB statements stating what the plans above return, over the tables
 # registered as views under their own names; the tests compare against them.
 
@@ -309,40 +378,6 @@ GROUP BY word
 """
 
 
-def load_purchase_log(spark: SparkSession, source: str, target_dir: str) -> DataFrame:
-    """Load a landed register-log table into a typed purchases table.
-
-    ``source`` is read with the declared :data:`PURCHASE_LINES_SCHEMA`, not an
-    inferred one. Each distinct ``(file_name, line_no)`` lands once: counted
-    lines in ``<target_dir>/purchases``, the others with their reason in
-    ``<target_dir>/quarantine``. Both tables are replaced as a whole, so a
-    rerun or a restart after a failure leaves the same two tables. The parsed
-    lines are written to the checkpoint folder first, so both tables come from
-    one parse and one dedup rather than two.
-    """
-    checkpoint_root(spark)
-    landed = strip_line_bom(spark.read.schema(PURCHASE_LINES_SCHEMA).parquet(source))
-    parsed = parse_register_lines(landed, keep=("line", "received_at")).dropDuplicates(LINE_KEY)
-    parsed = parsed.checkpoint(eager=True)
-    parsed.where(F.col("reason").isNull()).select(*PURCHASE_COLUMNS).write.mode("overwrite").parquet(
-        f"{target_dir}/purchases"
-    )
-    parsed.where(F.col("reason").isNotNull()).select(*LINE_KEY, "line", "reason", "received_at").write.mode(
-        "overwrite"
-    ).parquet(f"{target_dir}/quarantine")
-    return spark.read.parquet(f"{target_dir}/purchases")
-
-
-PURCHASE_COLUMNS = [
-    "file_name", "line_no", "sale_date", "sale_time", "store", "category", "amount", "payment", "received_at",
-]
-
-
-def purchase_log_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the register-log table into purchases and quarantine tables; return purchases."""
-    target = work_folder(spark, "purchases-load")
-    return load_purchase_log(spark, f"{tables_dir.rstrip('/')}/purchase_lines.parquet", target)
-
 
 PURCHASE_LOG_TO_TABLE_SQL = REGISTER_LINES_SQL + """
 SELECT file_name, line_no, sale_date, sale_time, store, category, amount, payment, received_at

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.operators import aggregates, records
-from keyfold.sources.tables import LINE_KEY, distinct_lines, read_table
+from keyfold.sources.tables import LINE_KEY, distinct_lines, read_table, spread_input
 
 
 def text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct free-text lines, BOM dropped: ``file_name, line_no, line``."""
-    return distinct_lines(read_table(spark, tables_dir, "text_lines").select(*LINE_KEY, "line"))
+    return distinct_lines(spread_input(read_table(spark, tables_dir, "text_lines")).select(*LINE_KEY, "line"))
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def explode_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(word, n)`` over the texts of the documents table; line breaks separate tokens."""
-    docs = read_table(spark, tables_dir, "documents").select("text")
+    docs = spread_input(read_table(spark, tables_dir, "documents")).select("text")
     return aggregates.word_count(docs, "text")
 
 
@@ -65,7 +65,7 @@ def line_offsets(df: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 def document_line_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of every stored document with their byte offset in the document."""
-    return line_offsets(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return line_offsets(spread_input(read_table(spark, tables_dir, "documents")).select("doc_id", "text"))
 
 
 # DuckDB statements stating what the plans above return, over the tables

@@ -8,6 +8,8 @@ turn it into the lines a file reader would have seen.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from keyfold.functions.text import drop_bom
 
@@ -19,6 +21,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spread a freshly read table over all cores if it has fewer splits than cores.
+
+    A file that cannot be split (one parquet row group, a compressed text
+    file) is read by one task, and everything before the first shuffle would
+    run in that task. In that case the rows are dealt round-robin over the
+    default parallelism first. A large input already has more splits than
+    cores, so this adds no shuffle there. Call it only on a plain scan: the
+    split count comes from planning the scan, which runs nothing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def strip_line_bom(df: DataFrame) -> DataFrame:
     """Remove the byte-order mark that can open line 1 of a file."""
     return df.withColumn("line", drop_bom("line", "line_no"))
@@ -35,6 +53,18 @@ def distinct_lines(df: DataFrame) -> DataFrame:
     return strip_line_bom(dedupe_lines(df))
 
 
-def dedupe_lines(df: DataFrame) -> DataFrame:
-    """Drop redelivered copies of a line; one shuffle on the line key."""
-    return df.dropDuplicates(LINE_KEY)
+def dedupe_lines(df: DataFrame, key: list[str] | None = None) -> DataFrame:
+    """Drop redelivered copies of a line; one shuffle on the line key.
+
+    Copies agree in every column, so grouping by the key plus every text
+    column splits no group; the fixed-width columns are then carried with
+    ``first``. That keeps the dedup a hash aggregate (text in an aggregation
+    buffer would force a sort-based one) with a map-side partial step.
+    """
+    key = list(key or LINE_KEY)
+    text = [f.name for f in df.schema.fields if f.name not in key and isinstance(f.dataType, StringType)]
+    rest = [c for c in df.columns if c not in key and c not in text]
+    if not rest:
+        return df.select(*key, *text).distinct().select(*df.columns)
+    grouped = df.groupBy(*key, *text).agg(*[F.first(c).alias(c) for c in rest])
+    return grouped.select(*df.columns)
