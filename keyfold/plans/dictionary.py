@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keyfold.operators import aggregates, records
-from keyfold.sources.tables import LINE_KEY, read_table, strip_line_bom
+from keyfold.sources.tables import LINE_KEY, dedupe_lines, read_table, spread_input, strip_line_bom
 
 
 def merge_pairs(pairs: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
@@ -32,8 +32,8 @@ def dictionary_items(lines: DataFrame) -> DataFrame:
 
 
 def _distinct_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = strip_line_bom(read_table(spark, tables_dir, "dictionary_lines"))
-    return dictionary_items(lines).dropDuplicates(LINE_KEY)
+    lines = strip_line_bom(spread_input(read_table(spark, tables_dir, "dictionary_lines")))
+    return dedupe_lines(dictionary_items(lines))
 
 
 def merge_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
