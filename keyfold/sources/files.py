@@ -94,13 +94,18 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     in_split = Window.partitionBy("path", "block").orderBy("seq").rowsBetween(
         Window.unboundedPreceding, -1
     )
+    recs_in = recs
     recs = recs.select(
         "*",
         F.coalesce(F.sum("rec_bytes").over(in_split), F.lit(0)).alias("bytes_before"),
         F.coalesce(F.sum("n_pieces").over(in_split), F.lit(0)).alias("lines_before"),
     )
 
-    splits = recs.groupBy("path", "block").agg(
+    # Split totals come from a second, light read of the same files (byte
+    # lengths and line counts only, combined map-side): the two branches need
+    # different columns, so they cannot share one exchange, and caching every
+    # line to avoid the second read would cost a full extra write.
+    splits = recs_in.groupBy("path", "block").agg(
         F.sum("rec_bytes").alias("split_bytes"),
         F.sum("n_pieces").alias("split_lines"),
         F.first("size").alias("size"),
