@@ -271,6 +271,60 @@ def purchase_log_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_purchase_log(spark, f"{tables_dir.rstrip('/')}/purchase_lines.parquet", target)
 
 
+
+def business_date(file_name: Column | str) -> Column:
+    """The business date a landed file belongs to: its ``yyyy-MM-dd`` folder.
+
+    Landed register logs sit at ``landing/<business date>/<file>``; a name
+    without such a folder gives NULL.
+    """
+    c = F.col(file_name) if isinstance(file_name, str) else file_name
+    text = F.regexp_extract(c, r"(?:^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]*$", 1)
+    return F.try_to_timestamp(F.nullif(text, F.lit("")), F.lit("yyyy-MM-dd")).cast("date")
+
+
+def register_file_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: business date, landing time, delay and line count.
+
+    ``delay_hours`` counts from the end of the business day (midnight UTC after
+    it) to ``received_at``, so late loads stand out. One row per file.
+    """
+    lines = dedupe_lines(_landed(spark, tables_dir).select(*LINE_KEY, "received_at"))
+    per_file = lines.groupBy("file_name").agg(
+        F.max("received_at").alias("received_at"), F.count(F.lit(1)).alias("n_lines")
+    )
+    day = business_date("file_name")
+    day_end_hours = (F.unix_date(day) + 1) * F.lit(24.0)
+    return per_file.select(
+        "file_name",
+        day.alias("business_date"),
+        "received_at",
+        (F.unix_micros("received_at") / F.lit(3.6e9) - day_end_hours).alias("delay_hours"),
+        "n_lines",
+    )
+
+
+def late_register_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counted lines dated before their file's business date.
+
+    Columns: ``file_name, line_no, business_date, sale_date, days_late,
+    category, amount``. The date field must read as ``yyyy-MM-dd``; such lines
+    still count toward the day they name (see :func:`sales_by_day`).
+    """
+    unique = _counted_unique(spark, tables_dir, java_trim("sale_date").alias("day"), "category", "amount")
+    dated = unique.select(
+        *LINE_KEY,
+        business_date("file_name").alias("business_date"),
+        F.try_to_timestamp("day", F.lit("yyyy-MM-dd")).cast("date").alias("sale_date"),
+        "category",
+        "amount",
+    )
+    late = dated.where(F.col("sale_date") < F.col("business_date"))
+    return late.select(
+        *LINE_KEY, "business_date", "sale_date",
+        F.datediff("business_date", "sale_date").alias("days_late"), "category", "amount",
+    )
+
 # DuckDB statements stating what the plans above return, over the tables
 # registered as views under their own names; the tests compare against them.
 
@@ -383,3 +437,26 @@ PURCHASE_LOG_TO_TABLE_SQL = REGISTER_LINES_SQL + """
 SELECT file_name, line_no, sale_date, sale_time, store, category, amount, payment, received_at
 FROM pc WHERE reason IS NULL
 """
+
+_BUSINESS_DATE_SQL = (
+    "TRY_CAST(try_strptime(regexp_extract(file_name, '(?:^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]*$', 1), '%Y-%m-%d') AS DATE)"
+)
+
+REGISTER_FILE_LATENCY_SQL = REGISTER_LINES_SQL + f"""
+SELECT file_name, {_BUSINESS_DATE_SQL} AS business_date, max(received_at) AS received_at,
+       epoch_us(max(received_at)) / 3.6e9
+         - (date_diff('day', DATE '1970-01-01', {_BUSINESS_DATE_SQL}) + 1) * 24.0 AS delay_hours,
+       count(*) AS n_lines
+FROM pc GROUP BY file_name
+"""
+
+LATE_REGISTER_LINES_SQL = REGISTER_LINES_SQL.rstrip() + f""", late AS (
+  SELECT file_name, line_no, {_BUSINESS_DATE_SQL} AS business_date,
+         TRY_CAST(try_strptime(trim(sale_date, {JAVA_TRIM_SET_SQL}), '%Y-%m-%d') AS DATE) AS sale_date,
+         category, amount
+  FROM pc WHERE reason IS NULL
+)
+SELECT file_name, line_no, business_date, sale_date,
+       CAST(date_diff('day', sale_date, business_date) AS INTEGER) AS days_late, category, amount
+FROM late WHERE sale_date < business_date
+"""

@@ -104,8 +104,19 @@ def write_sorted(
     name order, form one sorted sequence. ``single_file`` merges the sorted
     ranges into one file; use it only where one file is what is asked for.
     """
-    check_not_input(path, list(df.inputFiles()) + list(inputs or []))
-    ordered = df.orderBy(*(sort_by or [key]))
+    write_ordered(df.orderBy(*(sort_by or [key])), path, key, value, single_file, inputs)
+
+
+def write_ordered(
+    ordered: DataFrame,
+    path: str,
+    key: str = "key",
+    value: str = "value",
+    single_file: bool = False,
+    inputs: list[str] | None = None,
+) -> None:
+    """Export an already ordered DataFrame, keeping its order (see :func:`write_sorted`)."""
+    check_not_input(path, list(ordered.inputFiles()) + list(inputs or []))
     if single_file:
         ordered = ordered.coalesce(1)
     _lines(ordered, key, value).write.mode("overwrite").text(path)

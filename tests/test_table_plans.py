@@ -22,6 +22,8 @@ CASES = [
     (purchases.rejected_purchase_lines, purchases.REJECTED_PURCHASE_LINES_SQL),
     (purchases.purchase_load_report, purchases.PURCHASE_LOAD_REPORT_SQL),
     (purchases.purchase_log_word_count, purchases.PURCHASE_LOG_WORD_COUNT_SQL),
+    (purchases.register_file_latency, purchases.REGISTER_FILE_LATENCY_SQL),
+    (purchases.late_register_lines, purchases.LATE_REGISTER_LINES_SQL),
     (dictionary.merge_dictionary, dictionary.MERGE_DICTIONARY_SQL),
     (dictionary.explode_list, dictionary.EXPLODE_LIST_SQL),
     (dictionary.concat_by_key, dictionary.CONCAT_BY_KEY_SQL),
