@@ -50,9 +50,7 @@ def category_sales_export(spark: SparkSession, args: Sequence[str]) -> DataFrame
     Totals are double sums, printed the Java way (``1.25E7``, ``NaN``).
     """
     source, target = _paths("category-sales", args)
-    parsed = purchases.parse_register_lines(_numbered(spark, source))
-    counts = F.col("status") == purchases.COUNTED
-    totals = purchases.total_where(parsed, "category", F.col("amount"), counts)
+    totals = purchases.category_totals(_numbered(spark, source))
     export.write_sorted(totals, target, "category", "total", inputs=[source])
     return _typed(spark, target, "category", "total", "double")
 
@@ -60,8 +58,7 @@ def category_sales_export(spark: SparkSession, args: Sequence[str]) -> DataFrame
 def category_whole_units_export(spark: SparkSession, args: Sequence[str]) -> DataFrame:
     """Register logs to whole-unit category totals, sorted by category."""
     source, target = _paths("category-whole-units", args)
-    counted = purchases.counted_lines(_numbered(spark, source))
-    totals = purchases.category_whole_units(counted)
+    totals = purchases.category_totals(_numbered(spark, source), "whole_units")
     export.write_sorted(totals, target, "category", "total", inputs=[source])
     return _typed(spark, target, "category", "total", "double")
 

@@ -160,7 +160,7 @@ def drop_non_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sales_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Double sum of the amount per category over the counted lines."""
-    return total_by(_counted_unique(spark, tables_dir, "category", "amount"), "category")
+    return category_totals(_landed(spark, tables_dir))
 
 
 def sales_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,26 +182,56 @@ def sales_by_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return total_by(unique.where(F.col("payment").isNotNull()), "payment")
 
 
-def category_cents(counted: DataFrame) -> DataFrame:
-    """Exact cent totals per category, leaving out NaN and infinite amounts."""
-    finite = counted.where(is_finite("amount"))
-    return aggregates.exact_sum_by_key(finite, "category", to_cents("amount"))
+ROUNDINGS = (None, "cents", "whole_units")
 
 
-def category_whole_units(counted: DataFrame) -> DataFrame:
-    """Exact totals of amounts cut toward zero, leaving out NaN and infinities."""
-    finite = counted.where(is_finite("amount"))
-    return aggregates.exact_sum_by_key(finite, "category", whole_units("amount"))
+def _rounded(amount: Column, rounding: str | None) -> tuple[Column, Column]:
+    """The value to add for a counted amount, and whether the amount takes part."""
+    if rounding is None:
+        return amount, F.lit(True)
+    if rounding == "cents":
+        return to_cents(amount), is_finite(amount)
+    if rounding == "whole_units":
+        return whole_units(amount), is_finite(amount)
+    raise ValueError(f"rounding must be one of {ROUNDINGS}")
+
+
+def category_totals(lines: DataFrame, rounding: str | None = None, by: str = "category") -> DataFrame:
+    """Totals per category (or per ``by`` field) of a DataFrame of register lines.
+
+    ``lines`` holds a ``line`` column and, where copies of a line may be
+    delivered more than once, ``file_name`` and ``line_no``; copies then count
+    once. ``rounding`` picks the sum:
+
+    * ``None``: double sum of the amounts (NaN or opposite infinities give NaN);
+    * ``"cents"``: each amount's shortest decimal text rounded to cents, half
+      away from zero, summed exactly and returned as the nearest double;
+    * ``"whole_units"``: each amount cut toward zero, summed exactly.
+
+    The exact sums leave out NaN and infinite amounts and do not depend on
+    partitioning. Output: ``<by>, total``.
+    """
+    parsed = parse_register_lines(lines)
+    keyed = all(c in lines.columns for c in LINE_KEY)
+    if keyed:
+        unique = dedupe_lines(parsed.select(*LINE_KEY, by, "amount", "status"))
+        value, takes_part = _rounded(F.col("amount"), rounding)
+        counted = unique.where((F.col("status") == COUNTED) & takes_part)
+        totals = counted.groupBy(by).agg(F.sum(value).alias("total"))
+    else:
+        value, takes_part = _rounded(F.col("amount"), rounding)
+        totals = total_where(parsed, by, value, (F.col("status") == COUNTED) & takes_part)
+    return totals.withColumn("total", F.col("total").cast("double"))
 
 
 def sales_by_category_cents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category totals summed exactly in cents, independent of partitioning."""
-    return category_cents(_counted_unique(spark, tables_dir, "category", "amount"))
+    return category_totals(_landed(spark, tables_dir), "cents")
 
 
 def sales_whole_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category totals with each amount first cut toward zero to whole units."""
-    return category_whole_units(_counted_unique(spark, tables_dir, "category", "amount"))
+    return category_totals(_landed(spark, tables_dir), "whole_units")
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
