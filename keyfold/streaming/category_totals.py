@@ -19,16 +19,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keyfold.plans.purchases import PURCHASE_LINES_SCHEMA, counted_lines
+from keyfold.plans.purchases import COUNTED, PURCHASE_LINES_SCHEMA, parse_register_lines
 from keyfold.session import work_folder
 from keyfold.sources.tables import LINE_KEY, strip_line_bom
 from keyfold.streaming import upsert
 
 
 def category_totals(lines: DataFrame) -> DataFrame:
-    """The streaming aggregate: ``category, total`` over distinct counted lines."""
-    counted = counted_lines(strip_line_bom(lines)).select(*LINE_KEY, "category", "amount")
-    return counted.dropDuplicates(LINE_KEY).groupBy("category").agg(F.sum("amount").alias("total"))
+    """The streaming aggregate: ``category, total`` over distinct counted lines.
+
+    Copies are dropped before the status filter, so the filter cannot be
+    pushed below the parse (which would run it twice).
+    """
+    parsed = parse_register_lines(strip_line_bom(lines)).select(*LINE_KEY, "category", "amount", "status")
+    counted = parsed.dropDuplicates(LINE_KEY).where(F.col("status") == COUNTED)
+    return counted.groupBy("category").agg(F.sum("amount").alias("total"))
 
 
 def start_category_totals(
