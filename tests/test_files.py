@@ -157,3 +157,24 @@ def test_custom_job_identity_and_word_count(spark, scratch, text_dir):
         map_schema="key string, value bigint", out_schema="key string, value bigint",
     )
     assert dict((r.key, int(r.value)) for r in counted.collect())["ab"] == 1
+
+
+def test_purchases_load_rerun_leaves_same_tables(spark, scratch):
+    from helpers import line_table
+    from keyfold.plans import purchases
+
+    # Register lines made up for the test, every row delivered twice.
+    landed = {"landing/2017-01-01/s1.tsv": ["d\tt\ts\tTea\t1.5\tCash", "d\tt\ts\tTea\tn/a", ""]}
+    source = line_table(os.path.join(scratch, "tables"), "purchase_lines", landed, copies=2, with_received=True)
+    target = os.path.join(scratch, "load")
+    first = sorted(map(tuple, purchases.load_purchase_log(spark, source, target).collect()))
+    second = sorted(map(tuple, purchases.load_purchase_log(spark, source, target).collect()))
+    assert first == second and len(first) == 1
+    assert first[0][:8] == ("landing/2017-01-01/s1.tsv", 1, "d", "t", "s", "Tea", 1.5, "Cash")
+    quarantine = sorted((r.line_no, r.reason) for r in spark.read.parquet(f"{target}/quarantine").collect())
+    assert quarantine == [(2, "bad_amount"), (3, "too_few_fields")]
+
+
+def test_command_line_rejects_bad_arguments(spark, text_dir):
+    assert jobs.main(["no-such-job", text_dir, text_dir]) == -1
+    assert jobs.main(["word-count", text_dir]) == -1
