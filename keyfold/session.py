@@ -8,13 +8,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings a job session wants: adaptive execution (coalesces small shuffle
-# partitions, splits skewed ones, switches joins at run time), UTC, Arrow.
+# partitions, splits skewed ones, switches a join to broadcast only once the
+# measured size of a side is small), UTC, Arrow, and
+# streaming state in RocksDB on local disk rather than on the heap, since the
+# streaming jobs remember every line key they have counted.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
