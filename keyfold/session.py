@@ -41,8 +41,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     and set; on a cluster the setting must be given, since a machine-local
     folder is not visible to the executors.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote client has no SparkContext; only the setting can name the folder.
+        if configured:
+            return configured.rstrip("/")
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster") from None
+    current = sc.getCheckpointDir() or configured
     if current:
         return current.rstrip("/")
     if not sc.master.startswith("local"):

@@ -31,10 +31,14 @@ def spread_input(df: DataFrame) -> DataFrame:
     cores, so this adds no shuffle there. Call it only on a plain scan: the
     split count comes from planning the scan, which runs nothing.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (remote clients) cannot see the
+        # split count; leave the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def strip_line_bom(df: DataFrame) -> DataFrame:
