@@ -15,7 +15,9 @@ shuffle; only the distinct items of one headword are then gathered together.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from keyfold.functions.text import java_trim
 from keyfold.operators import aggregates, records
 from keyfold.sources.tables import LINE_KEY, dedupe_lines, read_table, spread_input, strip_line_bom
 
@@ -52,6 +54,45 @@ def concat_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aggregates.concat_by_key(part, "p_type", "p_brand", out="value_list")
 
 
+
+def headword_stats(pairs: DataFrame) -> DataFrame:
+    """Per headword: lines, files, items and distinct items, to find entries that need review.
+
+    ``pairs`` holds distinct lines as ``file_name, line_no, key, value``. Every
+    count is a two-level aggregate (per headword and file, per headword and
+    item, then per headword), each combining map-side, so a headword on a
+    large share of the lines adds only partial rows to each shuffle.
+    Output: ``headword, n_lines, n_files, n_items, n_distinct_items``; a line
+    whose list has no item still counts as a line.
+    """
+    lines = pairs.select(
+        "file_name",
+        java_trim("key").alias("headword"),
+        F.size(records.split_list("value", ",")).alias("n_items"),
+    )
+    per_file = lines.groupBy("headword", "file_name").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.sum("n_items").alias("n_items")
+    )
+    counts = per_file.groupBy("headword").agg(
+        F.sum("n_lines").alias("n_lines"),
+        F.count(F.lit(1)).alias("n_files"),
+        F.sum("n_items").alias("n_items"),
+    )
+    items = records.explode_list(pairs, "key", "value", ",", keep=())
+    distinct_items = (
+        items.groupBy("headword", "item").agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("headword").agg(F.count(F.lit(1)).alias("n_distinct_items"))
+    )
+    return counts.join(distinct_items, "headword", "left").select(
+        "headword", "n_lines", "n_files", "n_items",
+        F.coalesce("n_distinct_items", F.lit(0)).cast("bigint").alias("n_distinct_items"),
+    )
+
+
+def dictionary_headword_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review statistics per headword over the distinct word-list lines."""
+    return headword_stats(_distinct_pairs(spark, tables_dir))
+
 # DuckDB statements stating what the plans above return, over the tables
 # registered as views under their own names; the tests compare against them.
 
@@ -88,3 +129,17 @@ CONCAT_BY_KEY_SQL = """
 SELECT p_type, '|' || string_agg(coalesce(p_brand, ''), '|' ORDER BY coalesce(p_brand, '')) AS value_list
 FROM part GROUP BY p_type
 """
+
+DICTIONARY_HEADWORD_STATS_SQL = DICTIONARY_ITEMS_SQL.rstrip() + f""", ln AS (
+  SELECT file_name, line_no, trim(k, {_TRIM_SQL}) AS headword,
+         len(CASE WHEN v = '' THEN [''] WHEN rtrim(v, ',') = '' THEN []::VARCHAR[]
+                  ELSE string_split(rtrim(v, ','), ',') END) AS n_items
+  FROM kv
+), di AS (
+  SELECT headword, count(DISTINCT item) AS n_distinct_items FROM it GROUP BY headword
+)
+SELECT ln.headword, count(*) AS n_lines, count(DISTINCT file_name) AS n_files, sum(n_items) AS n_items,
+       coalesce(any_value(di.n_distinct_items), 0) AS n_distinct_items
+FROM ln LEFT JOIN di ON ln.headword = di.headword
+GROUP BY ln.headword
+"""

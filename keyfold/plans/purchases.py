@@ -302,6 +302,15 @@ def purchase_log_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
+def sales_by_category_and_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Double sum of the amount per category and date field (field 0, trimmed text).
+
+    The usual daily breakdown of the category totals; late lines join the day
+    they name. Output: ``category, day, total``.
+    """
+    unique = _counted_unique(spark, tables_dir, "category", java_trim("sale_date").alias("day"), "amount")
+    return unique.groupBy("category", "day").agg(F.sum("amount").alias("total"))
+
 def business_date(file_name: Column | str) -> Column:
     """The business date a landed file belongs to: its ``yyyy-MM-dd`` folder.
 
@@ -490,3 +499,8 @@ SELECT file_name, line_no, business_date, sale_date,
        CAST(date_diff('day', sale_date, business_date) AS INTEGER) AS days_late, category, amount
 FROM late WHERE sale_date < business_date
 """
+
+SALES_BY_CATEGORY_AND_DAY_SQL = REGISTER_LINES_SQL + f"""
+SELECT category, trim(sale_date, {JAVA_TRIM_SET_SQL}) AS day, sum(amount) AS total
+FROM pc WHERE reason IS NULL GROUP BY 1, 2
+"""
