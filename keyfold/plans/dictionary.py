@@ -58,19 +58,22 @@ def concat_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 def headword_stats(pairs: DataFrame) -> DataFrame:
     """Per headword: lines, files, items and distinct items, to find entries that need review.
 
-    ``pairs`` holds distinct lines as ``file_name, line_no, key, value``. Every
-    count is a two-level aggregate (per headword and file, per headword and
-    item, then per headword), each combining map-side, so a headword on a
-    large share of the lines adds only partial rows to each shuffle.
-    Output: ``headword, n_lines, n_files, n_items, n_distinct_items``; a line
-    whose list has no item still counts as a line.
+    ``pairs`` holds distinct lines as ``file_name, line_no, key, value``. Each
+    line becomes one row per item (one row with no item if its list is
+    empty), and both branches below start from that same plan, so Spark reads
+    and dedupes the lines once and reuses the shuffle. Every count is a
+    two-level aggregate combining map-side, so a headword on a large share of
+    the lines adds only partial rows to each shuffle. Output: ``headword,
+    n_lines, n_files, n_items, n_distinct_items``.
     """
-    lines = pairs.select(
+    items = pairs.select(
         "file_name",
+        "line_no",
         java_trim("key").alias("headword"),
-        F.size(records.split_list("value", ",")).alias("n_items"),
+        F.explode_outer(records.split_list("value", ",")).alias("item"),
     )
-    per_file = lines.groupBy("headword", "file_name").agg(
+    per_line = items.groupBy("headword", "file_name", "line_no").agg(F.count("item").alias("n_items"))
+    per_file = per_line.groupBy("headword", "file_name").agg(
         F.count(F.lit(1)).alias("n_lines"), F.sum("n_items").alias("n_items")
     )
     counts = per_file.groupBy("headword").agg(
@@ -78,14 +81,12 @@ def headword_stats(pairs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_files"),
         F.sum("n_items").alias("n_items"),
     )
-    items = records.explode_list(pairs, "key", "value", ",", keep=())
     distinct_items = (
         items.groupBy("headword", "item").agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("headword").agg(F.count(F.lit(1)).alias("n_distinct_items"))
+        .groupBy("headword").agg(F.count("item").alias("n_distinct_items"))
     )
-    return counts.join(distinct_items, "headword", "left").select(
-        "headword", "n_lines", "n_files", "n_items",
-        F.coalesce("n_distinct_items", F.lit(0)).cast("bigint").alias("n_distinct_items"),
+    return counts.join(distinct_items, "headword").select(
+        "headword", "n_lines", "n_files", "n_items", F.col("n_distinct_items").cast("bigint")
     )
 
 
