@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from keyfold.functions.text import java_trim
 from keyfold.operators import aggregates, records
+from keyfold.plans.purchases import JAVA_TRIM_SET_SQL
 from keyfold.sources.tables import LINE_KEY, dedupe_lines, read_table, spread_input, strip_line_bom
 
 
@@ -97,8 +98,7 @@ def dictionary_headword_stats(spark: SparkSession, tables_dir: str) -> DataFrame
 # DuckDB statements stating what the plans above return, over the tables
 # registered as views under their own names; the tests compare against them.
 
-# Characters U+0000..U+0020 as a DuckDB string expression (Java's trim set).
-_TRIM_SQL = "||".join(f"chr({i})" for i in range(0x21))
+_TRIM_SQL = JAVA_TRIM_SET_SQL
 
 DICTIONARY_ITEMS_SQL = f"""
 WITH dl AS (
