@@ -61,3 +61,13 @@ def test_replayed_batch_is_idempotent(spark, scratch):
     upsert.upsert(change, 1, table, ["category"])
     got = sorted(tuple(r) for r in upsert.read_current(spark, table).collect())
     assert got == [("a", 1.0), ("b", 5.0), ("c", 1.0)]
+
+
+def test_command_line_runs_once(spark, scratch):
+    from keyfold.streaming import run
+
+    source, out, ckpt = (os.path.join(scratch, n) for n in ("source", "out", "ckpt"))
+    _deliver(os.path.join(data_dir("sf0.001"), "text_lines.parquet"), source, 0, 4)
+    assert run.main(["token-counts", source, out, ckpt, "--once", "--max-files", "2"]) == 0
+    got = [tuple(r) for r in upsert.read_current(spark, out).collect()]
+    assert_same_rows(got, [tuple(r) for r in text.word_count(spark, data_dir("sf0.001")).collect()])
