@@ -52,17 +52,37 @@ def read_current_or_empty(spark: SparkSession, table_dir: str, schema: str) -> D
     return spark.createDataFrame([], schema) if current is None else current
 
 
+def _version_path(table_dir: str, version: int) -> str:
+    return f"{table_dir.rstrip('/')}/{VERSION}={version}"
+
+
+def _previous(spark: SparkSession, table_dir: str, batch_id: int) -> DataFrame | None:
+    """The version the batch builds on.
+
+    Micro-batch ids are consecutive and every batch writes a version, so it
+    is normally ``batch_id - 1``, read straight from its folder without
+    listing the others; only when that folder is missing (the first batch, or
+    a table started by another query) are the versions listed.
+    """
+    if batch_id > 0:
+        try:
+            return spark.read.parquet(_version_path(table_dir, batch_id - 1))
+        except AnalysisException:
+            pass
+    return read_current(spark, table_dir, below=batch_id)
+
+
 def upsert(batch: DataFrame, batch_id: int, table_dir: str, key: Sequence[str]) -> None:
     """Replace the rows of the keys in ``batch`` and add its new keys."""
     spark = batch.sparkSession
-    current = read_current(spark, table_dir, below=batch_id)
+    current = _previous(spark, table_dir, batch_id)
     if current is None:
         merged = batch
     else:
         touched = batch.select(*key).distinct()
         cond = [current[k].eqNullSafe(touched[k]) for k in key]
         merged = current.join(touched, cond, "left_anti").unionByName(batch)
-    merged.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/{VERSION}={batch_id}")
+    merged.write.mode("overwrite").parquet(_version_path(table_dir, batch_id))
 
 
 def upsert_writer(table_dir: str, key: Sequence[str]):
