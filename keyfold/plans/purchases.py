@@ -147,10 +147,19 @@ def total_where(parsed: DataFrame, field: str, value: Column, counts: Column) ->
 
 
 def project_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines with five or more fields: ``file_name, line_no, category, amount_text``."""
-    lines = _landed(spark, tables_dir)
-    projected = records.project_fields(lines, {"category": 3, "amount_text": 4}, min_fields=5)
-    return dedupe_lines(projected)
+    """Lines with five or more fields: ``file_name, line_no, category, amount_text``.
+
+    The field count rides through the dedup and is filtered after it, so the
+    split runs once per line.
+    """
+    unique = _unique_fields(spark, tables_dir, "category", "amount_text", "n_fields")
+    return unique.where(F.col("n_fields") >= 5).select(*LINE_KEY, "category", "amount_text")
+
+
+def _unique_fields(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
+    """Parsed fields ``cols`` of the distinct lines, without validity."""
+    parsed = parse_register_lines(_landed(spark, tables_dir))
+    return dedupe_lines(parsed.select(*LINE_KEY, *cols))
 
 
 def drop_non_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
