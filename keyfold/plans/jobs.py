@@ -50,7 +50,7 @@ def category_sales_export(spark: SparkSession, args: Sequence[str]) -> DataFrame
     Totals are double sums, printed the Java way (``1.25E7``, ``NaN``).
     """
     source, target = _paths("category-sales", args)
-    totals = purchases.category_totals(_numbered(spark, source))
+    totals = purchases.category_totals(_register_lines(spark, source))
     export.write_sorted(totals, target, "category", "total", inputs=[source])
     return _typed(spark, target, "category", "total", "double")
 
@@ -58,7 +58,7 @@ def category_sales_export(spark: SparkSession, args: Sequence[str]) -> DataFrame
 def category_whole_units_export(spark: SparkSession, args: Sequence[str]) -> DataFrame:
     """Register logs to whole-unit category totals, sorted by category."""
     source, target = _paths("category-whole-units", args)
-    totals = purchases.category_totals(_numbered(spark, source), "whole_units")
+    totals = purchases.category_totals(_register_lines(spark, source), "whole_units")
     export.write_sorted(totals, target, "category", "total", inputs=[source])
     return _typed(spark, target, "category", "total", "double")
 
@@ -70,7 +70,7 @@ def category_map_only_export(spark: SparkSession, args: Sequence[str]) -> DataFr
     by the task that read it.
     """
     source, target = _paths("category-map-only", args)
-    counted = purchases.counted_lines(_numbered(spark, source))
+    counted = purchases.counted_lines(_register_lines(spark, source))
     export.replace_output(counted, target, "category", "amount", inputs=[source])
     return _typed(spark, target, "category", "amount", "double")
 
@@ -137,7 +137,7 @@ def custom_job_export(
     return export.read_back(spark, target, "key", "value")
 
 
-def _numbered(spark: SparkSession, source: str) -> DataFrame:
+def _register_lines(spark: SparkSession, source: str) -> DataFrame:
     """Lines of a folder as the register-log parser takes them."""
     return files.read_lines(spark, source)
 

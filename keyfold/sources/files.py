@@ -74,7 +74,9 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     from prefix sums at two levels: a window over the records of one split
     (bounded by the split size) and a window over the few splits of one file.
     A byte-order mark is dropped by the reader; it is recovered by comparing
-    the file size with the bytes of its records.
+    the file size with the bytes of its records. Offsets are those of plain
+    files: a compressed file is read whole as one split, its offsets count
+    decompressed bytes, and its byte-order mark cannot be recovered that way.
     """
     raw = _reader(spark, lineSep="\n").text(folder).select(
         F.col("_metadata.file_path").alias("path"),
