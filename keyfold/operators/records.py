@@ -37,6 +37,10 @@ def project_fields(
 
     ``fields`` maps an output name to a zero-based field index. Picked fields
     are stripped of U+0000..U+0020 at both ends unless ``trim`` is false.
+
+    Catalyst pushes the field-count filter below the projection, so the split
+    runs in both. Where a shuffle follows anyway (a dedup), carry the count
+    through it and filter afterwards instead, as the register-log plans do.
     """
     reach = max(max(fields.values()) + 2, min_fields)
     parts = split_fields(col, sep, reach)
