@@ -81,3 +81,58 @@ def test_number_grammar_matches_java(spark, values):
         assert (parsed is not None) == py_is_double(s), s
         if parsed is not None and "x" not in s.lower() and "N" not in s and "I" not in s:
             assert parsed == float(py_trim(s).rstrip("dDfF")), s
+
+
+def py_numbered_lines(data: bytes) -> list[tuple[int, int, str]]:
+    """Lines of a file as a line reader splits them: (line_no, byte_offset, text).
+
+    LF, CR LF and a lone CR end a line; a leading byte-order mark is not part
+    of line 1, which is at offset 0, but its bytes count toward later lines.
+    """
+    bom = 3 if data.startswith("﻿".encode()) else 0
+    out, i, start = [], bom, bom
+    while i < len(data):
+        if data[i] in (0x0A, 0x0D):
+            out.append((start, data[start:i]))
+            i += 2 if data[i] == 0x0D and data[i + 1:i + 2] == b"\n" else 1
+            start = i
+        else:
+            i += 1
+    if start < len(data):
+        out.append((start, data[start:]))
+    return [(n, 0 if n == 1 else off, text.decode()) for n, (off, text) in enumerate(out, 1)]
+
+
+file_lines = st.lists(
+    st.tuples(st.text(alphabet="ab é\t,", max_size=30), st.sampled_from(["\n", "\r\n", "\r"])),
+    max_size=25,
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(file_lines, st.booleans(), st.booleans()), min_size=1, max_size=4))
+def test_line_offsets_match_a_plain_reader(spark, files_spec):
+    import os
+    import tempfile
+
+    from keyfold.sources.files import read_numbered_lines
+
+    folder = tempfile.mkdtemp(prefix="keyfold-test-offsets-")
+    want = []
+    for k, (lines, bom, open_end) in enumerate(files_spec):
+        text = "".join(t + end for t, end in lines)
+        if open_end and lines:
+            text = text[: -len(lines[-1][1])]
+        data = (("﻿" if bom else "") + text).encode()
+        name = f"f{k}.txt"
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(data)
+        want += [(name, *row) for row in py_numbered_lines(data)]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        got = [tuple(r) for r in read_numbered_lines(spark, folder).collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert sorted(got) == sorted(want)
