@@ -290,7 +290,7 @@ def load_purchase_log(spark: SparkSession, source: str, target_dir: str) -> Data
     second write back to the raw input.
     """
     checkpoint_root(spark)
-    landed = strip_line_bom(spark.read.schema(PURCHASE_LINES_SCHEMA).parquet(source))
+    landed = strip_line_bom(spread_input(spark.read.schema(PURCHASE_LINES_SCHEMA).parquet(source)))
     parsed = parse_register_lines(landed, keep=("line", "received_at"))
     cols = [c for c in PURCHASE_COLUMNS if c not in LINE_KEY]
     unique = dedupe_lines(parsed.select(*LINE_KEY, *cols, "line", "status")).checkpoint(eager=True)
