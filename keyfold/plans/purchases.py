@@ -14,7 +14,7 @@ lines adds one partial row per task, not one row per line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     LongType,
@@ -320,6 +320,21 @@ def sales_by_category_and_day(spark: SparkSession, tables_dir: str) -> DataFrame
     unique = _counted_unique(spark, tables_dir, "category", java_trim("sale_date").alias("day"), "amount")
     return unique.groupBy("category", "day").agg(F.sum("amount").alias("total"))
 
+def store_category_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals per store and category, with each store's share of the category.
+
+    ``share`` is the store's total over the category's total across all
+    stores (NULL when that total is zero). The window runs over the already
+    aggregated ``(store, category)`` rows, one partition per category, so its
+    size is the number of stores, never the number of lines.
+    Output: ``store, category, total, share``.
+    """
+    unique = _counted_unique(spark, tables_dir, java_trim("store").alias("store"), "category", "amount")
+    cells = unique.groupBy("store", "category").agg(F.sum("amount").alias("total"))
+    category_total = F.sum("total").over(Window.partitionBy("category"))
+    share = F.when(category_total != 0, F.col("total") / category_total)
+    return cells.select("store", "category", "total", share.alias("share"))
+
 def business_date(file_name: Column | str) -> Column:
     """The business date a landed file belongs to: its ``yyyy-MM-dd`` folder.
 
@@ -513,3 +528,13 @@ SALES_BY_CATEGORY_AND_DAY_SQL = REGISTER_LINES_SQL + f"""
 SELECT category, trim(sale_date, {JAVA_TRIM_SET_SQL}) AS day, sum(amount) AS total
 FROM pc WHERE reason IS NULL GROUP BY 1, 2
 """
+
+STORE_CATEGORY_MATRIX_SQL = REGISTER_LINES_SQL.rstrip() + f""", cells AS (
+  SELECT trim(store, {JAVA_TRIM_SET_SQL}) AS store, category, sum(amount) AS total
+  FROM pc WHERE reason IS NULL GROUP BY 1, 2
+)
+SELECT store, category, total,
+       CASE WHEN sum(total) OVER (PARTITION BY category) != 0
+            THEN total / sum(total) OVER (PARTITION BY category) END AS share
+FROM cells
+"""

@@ -25,6 +25,7 @@ CASES = [
     (purchases.register_file_latency, purchases.REGISTER_FILE_LATENCY_SQL),
     (purchases.late_register_lines, purchases.LATE_REGISTER_LINES_SQL),
     (purchases.sales_by_category_and_day, purchases.SALES_BY_CATEGORY_AND_DAY_SQL),
+    (purchases.store_category_matrix, purchases.STORE_CATEGORY_MATRIX_SQL),
     (dictionary.dictionary_headword_stats, dictionary.DICTIONARY_HEADWORD_STATS_SQL),
     (dictionary.merge_dictionary, dictionary.MERGE_DICTIONARY_SQL),
     (dictionary.explode_list, dictionary.EXPLODE_LIST_SQL),
