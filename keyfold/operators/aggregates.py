@@ -29,8 +29,8 @@ def exact_sum_by_key(df: DataFrame, key: str, value: Column, out: str = "total")
 
 
 def pipe_join(pairs: Column, sep: str = "|") -> Column:
-    """``|v1|v2...`` from a sorted array of ``(value, n)`` structs, each value n times."""
-    repeated = F.flatten(F.transform(pairs, lambda s: F.array_repeat(s["v"], s["n"].cast("int"))))
+    """``|v1|v2...`` from a sorted array of ``(_v, _n)`` structs, each value ``_n`` times."""
+    repeated = F.flatten(F.transform(pairs, lambda s: F.array_repeat(s["_v"], s["_n"].cast("int"))))
     return F.concat(F.lit(sep), F.array_join(repeated, sep))
 
 
@@ -42,12 +42,12 @@ def concat_by_key(df: DataFrame, key: str, value: str, out: str = "value_list",
     inside values are not escaped.
     """
     pairs = (
-        df.select(F.col(key), F.coalesce(F.col(value).cast("string"), F.lit("")).alias("v"))
-        .groupBy(key, "v")
-        .agg(F.count(F.lit(1)).alias("n"))
+        df.select(F.col(key), F.coalesce(F.col(value).cast("string"), F.lit("")).alias("_v"))
+        .groupBy(key, "_v")
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
     return pairs.groupBy(key).agg(
-        pipe_join(F.sort_array(F.collect_list(F.struct("v", "n"))), sep).alias(out)
+        pipe_join(F.sort_array(F.collect_list(F.struct("_v", "_n"))), sep).alias(out)
     )
 
 

@@ -137,3 +137,11 @@ def test_document_line_offsets(spark):
 
 def test_odd_tables_exist():
     assert os.path.isdir(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+
+
+def test_concat_by_key_any_column_names(spark):
+    from keyfold.operators.aggregates import concat_by_key
+
+    df = spark.createDataFrame([("k", "b"), ("k", None), ("k", "a"), (None, "x"), ("k", "a")], "v string, n string")
+    got = sorted((r[0] or "", r[1]) for r in concat_by_key(df, "v", "n").collect())
+    assert got == [("", "|x"), ("k", "||a|a|b")]
