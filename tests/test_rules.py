@@ -135,7 +135,7 @@ def test_document_line_offsets(spark):
     assert sorted(got) == [(1, 0, "ab\r"), (1, 4, "é"), (1, 7, ""), (1, 8, "last"), (1, 13, ""), (2, 0, "")]
 
 
-def test_odd_tables_exist():
+def test_data_folder_is_given():
     assert os.path.isdir(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 
