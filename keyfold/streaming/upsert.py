@@ -7,7 +7,8 @@ the batch touches, plus the batch's rows. Readers take the highest version.
 A micro-batch may run twice (a restart replays the last uncommitted batch).
 The rows handed to :func:`upsert` are the current full values of the touched
 keys, not increments, and a replay rewrites the same version from the same
-previous one, so applying a batch twice leaves the same table.
+previous one, so applying a batch twice leaves the same table. The writer
+keeps the newest versions it wrote and prunes older ones it wrote itself.
 """
 
 from __future__ import annotations
@@ -85,11 +86,32 @@ def upsert(batch: DataFrame, batch_id: int, table_dir: str, key: Sequence[str])
     merged.write.mode("overwrite").parquet(_version_path(table_dir, batch_id))
 
 
-def upsert_writer(table_dir: str, key: Sequence[str]):
-    """A ``foreachBatch`` function upserting each micro-batch into ``table_dir``."""
+def _remove_folder(path: str) -> None:
+    """Delete a folder through pyarrow's filesystems; skip stores it cannot open."""
+    try:
+        import pyarrow.fs as pafs
+
+        fs, inner = pafs.FileSystem.from_uri(path)
+        fs.delete_dir(inner)
+    except Exception:
+        return
+
+
+def upsert_writer(table_dir: str, key: Sequence[str], keep_versions: int = 2):
+    """A ``foreachBatch`` function upserting each micro-batch into ``table_dir``.
+
+    Versions this writer wrote itself in this run are pruned once
+    ``keep_versions`` newer ones exist, so a long-running stream does not pile
+    up copies of its table; versions from earlier runs are left alone.
+    """
+    written: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         upsert(batch, batch_id, table_dir, key)
+        if batch_id not in written:
+            written.append(batch_id)
+        while len(written) > keep_versions:
+            _remove_folder(_version_path(table_dir, written.pop(0)))
 
     return write
 

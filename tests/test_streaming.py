@@ -71,3 +71,15 @@ def test_command_line_runs_once(spark, scratch):
     assert run.main(["token-counts", source, out, ckpt, "--once", "--max-files", "2"]) == 0
     got = [tuple(r) for r in upsert.read_current(spark, out).collect()]
     assert_same_rows(got, [tuple(r) for r in text.word_count(spark, data_dir("sf0.001")).collect()])
+
+
+def test_writer_prunes_its_own_old_versions(spark, scratch):
+    table = os.path.join(scratch, "t")
+    old = spark.createDataFrame([("z", 9.0)], "category string, total double")
+    upsert.upsert(old, 0, table, ["category"])
+    write = upsert.upsert_writer(table, ["category"], keep_versions=2)
+    for batch_id in range(1, 6):
+        write(spark.createDataFrame([(f"k{batch_id}", float(batch_id))], "category string, total double"), batch_id)
+    assert sorted(os.listdir(table)) == ["version=0", "version=4", "version=5"]
+    got = sorted(tuple(r) for r in upsert.read_current(spark, table).collect())
+    assert got == [("k1", 1.0), ("k2", 2.0), ("k3", 3.0), ("k4", 4.0), ("k5", 5.0), ("z", 9.0)]
