@@ -178,3 +178,10 @@ def test_purchases_load_rerun_leaves_same_tables(spark, scratch):
 def test_command_line_rejects_bad_arguments(spark, text_dir):
     assert jobs.main(["no-such-job", text_dir, text_dir]) == -1
     assert jobs.main(["word-count", text_dir]) == -1
+
+
+def test_command_line_runs_a_job(spark, scratch, text_dir):
+    out = os.path.join(scratch, "cli-out")
+    assert jobs.main(["word-count", text_dir, out]) == 0
+    lines = "".join(open(p, encoding="utf-8").read() for p in part_files(out)).splitlines()
+    assert sorted(lines) == sorted(["ab\t1", "é\t1", "last\t1", "xyz\t1", "q\t1", "one\t1", "two\t1", "three\t1"])
