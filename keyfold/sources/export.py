@@ -101,8 +101,9 @@ def write_sorted(
     """Export lines in ascending byte order of ``sort_by`` (default: the key).
 
     The sort is a range-partitioned parallel sort, so the part files, taken in
-    name order, form one sorted sequence. ``single_file`` merges the sorted
-    ranges into one file; use it only where one file is what is asked for.
+    name order, form one sorted sequence. ``single_file`` writes one file
+    instead: the ranges are still cut in parallel, but one task then sorts and
+    writes them all, so use it only where one file is what is asked for.
     """
     write_ordered(df.orderBy(*(sort_by or [key])), path, key, value, single_file, inputs)
 
