@@ -29,6 +29,24 @@ Mapper = Callable[[Any, Any], Iterable[tuple]]
 Reducer = Callable[[Any, Iterator[Any]], Iterable[tuple]]
 
 
+def _ship_by_value() -> None:
+    """Send keyfold's own functions to the Python workers inside each task.
+
+    The functions these operators hand to Spark refer to helpers of this
+    package (and the library's example callbacks live in it too). Pickling
+    the package by value lets workers run them without keyfold installed or
+    on their path; a user's own callbacks follow the usual rule and must be
+    importable there or defined in ``__main__``.
+    """
+    import keyfold
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(keyfold)
+
+
+_ship_by_value()
+
+
 def _schema(schema: StructType | str, df: DataFrame) -> StructType:
     if isinstance(schema, StructType):
         return schema

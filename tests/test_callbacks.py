@@ -55,3 +55,29 @@ def test_template_cases(spark):
         map_schema="key string, value bigint", out_schema="key string, value double",
     )
     assert sorted(map(tuple, got.collect())) == [("cat", 2.0), ("dog", 1.0)]
+
+
+def test_callbacks_run_where_workers_cannot_import_the_package(scratch):
+    """A driver started outside the source tree still runs callback jobs."""
+    import os
+    import subprocess
+    import sys
+    import textwrap
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = textwrap.dedent(f"""
+        import sys
+        sys.path.insert(0, {repo!r})
+        from pyspark.sql import SparkSession
+        from keyfold.operators import custom
+        from keyfold.plans import callbacks
+        spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+        df = spark.createDataFrame([(1, "a b a")], "key long, value string")
+        out = custom.map_reduce(df, callbacks.token_mapper, callbacks.sum_reducer,
+                                "key string, value bigint", "key string, value bigint")
+        print(sorted(map(tuple, out.collect())))
+    """)
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", script], cwd=scratch, env=env, capture_output=True, text=True,
+                          timeout=300)
+    assert "[('a', 2), ('b', 1)]" in done.stdout, done.stderr[-2000:]
