@@ -185,3 +185,11 @@ def test_command_line_runs_a_job(spark, scratch, text_dir):
     assert jobs.main(["word-count", text_dir, out]) == 0
     lines = "".join(open(p, encoding="utf-8").read() for p in part_files(out)).splitlines()
     assert sorted(lines) == sorted(["ab\t1", "é\t1", "last\t1", "xyz\t1", "q\t1", "one\t1", "two\t1", "three\t1"])
+
+
+def test_file_names_with_special_characters(spark, scratch):
+    folder = write_files(os.path.join(scratch, "odd names"), {"a b+c%d é.txt": b"x\n", "sub dir/q#1.txt": b"y\n"})
+    got = sorted(tuple(r) for r in files.read_lines(spark, folder).collect())
+    assert got == [("a b+c%d é.txt", "x"), ("sub dir/q#1.txt", "y")]
+    offsets = sorted((r.file_name, r.byte_offset) for r in files.read_numbered_lines(spark, folder).collect())
+    assert offsets == [("a b+c%d é.txt", 0), ("sub dir/q#1.txt", 0)]
