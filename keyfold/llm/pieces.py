@@ -13,7 +13,11 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
+from math import inf
 from operator import itemgetter
+from os.path import commonprefix
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,99 +27,134 @@ SPACE = "▁"
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 KNOWN_WORDS = 300_000
 BYTE_SCORE = -1e6
-COST = itemgetter(0)
+COST = IDS = itemgetter(0)
+SCORE, GAP = itemgetter(1), itemgetter(2)
 Path = tuple[float, tuple[int, ...]]
 
 
+class Word(NamedTuple):
+    """The best segmentation of a word, how much worse the second is, and all that are known."""
+
+    ids: tuple[int, ...]
+    score: float
+    gap: float
+    paths: list[Path]
+
+
+class Segmentation(NamedTuple):
+    """A text's words, and for those that don't take their best path, the number of the one they take."""
+
+    words: list[Word]
+    change: dict[int, int]
+
+    def ids(self) -> list[int]:
+        parts = list(map(IDS, self.words))
+        for at, path in self.change.items():
+            parts[at] = self.words[at].paths[path][1]
+        return list(chain.from_iterable(parts))
+
+
 class Vocabulary:
-    """The pieces of a SentencePiece model file with byte fallback: scores, ids and special ids."""
+    """The pieces of a SentencePiece model file with byte fallback, and the words met so far."""
 
-    def __init__(self, model: bytes) -> None:
+    def __init__(self, model: bytes, count: int = 1) -> None:
         from sentencepiece import SentencePieceProcessor
 
         source = SentencePieceProcessor(model_proto=model)
         ids = range(source.get_piece_size())
         self.text = [source.id_to_piece(i) for i in ids]
         self.bytes = {int(self.text[i][3:5], 16): i for i in ids if source.is_byte(i)}
-        special = {i for i in ids if source.is_control(i) or source.is_unknown(i) or source.is_byte(i)}
-        self.pieces = {self.text[i]: (i, source.get_score(i)) for i in ids if i not in special}
         self.byte_of = {i: value for value, i in self.bytes.items()}
-        self.skipped = special - set(self.byte_of)
-        # every beginning of a piece, so that a search can stop early; empty where it is no piece itself
-        self.prefixes = {text[:end]: () for text in self.pieces for end in range(1, len(text))} | self.pieces
-        self.known: dict[str, list[Path]] = {}
-
-    def edges(self, word: str, start: int) -> list[tuple[int, float, int | None]]:
-        """End, score and id of every piece of `word` from `start`; no id for a character in bytes."""
-        get, found = self.prefixes.get, []
-        for end in range(start + 1, len(word) + 1):
+        special = {i for i in ids if source.is_control(i) or source.is_unknown(i)}
+        pieces = {self.text[i]: (i, source.get_score(i)) for i in ids if i not in special and i not in self.byte_of}
+        # every ending of a piece, so that a search can stop early; empty where it is no piece itself
+        self.endings = {text[start:]: () for text in pieces for start in range(1, len(text))} | pieces
+        self.special = special
+        self.count = count
+        self.known: dict[str, Word] = {}
+
+    def edges(self, word: str, end: int) -> list[tuple[int, float, int | None]]:
+        """Start, score and id of every piece of `word` up to `end`; no id for a character in bytes."""
+        get, found = self.endings.get, []
+        for start in range(end - 1, -1, -1):
             piece = get(word[start:end])
             if piece is None:
                 break
             if piece:
-                found.append((end, piece[1], piece[0]))
-        if not found or found[0][0] != start + 1:
-            found.append((start + 1, len(word[start].encode()) * BYTE_SCORE, None))
+                found.append((start, piece[1], piece[0]))
+        if not found or found[0][0] != end - 1:
+            found.append((end - 1, len(word[end - 1].encode()) * BYTE_SCORE, None))
         return found
 
     def ids(self, word: str, start: int, piece: int | None) -> tuple[int, ...]:
         return (piece,) if piece is not None else tuple(self.bytes[b] for b in word[start].encode())
 
-    def best(self, word: str, count: int) -> list[Path]:
-        """The `count` best segmentations of a word, best first."""
-        ahead, into = [0.0], [[] for _ in word]
-        for start in range(len(word)):
-            cost = -ahead[start]
-            for end, score, piece in self.edges(word, start):
-                into[end - 1].append((cost - score, start, score, piece))
-            # at most the best `count` pieces into a position can be part of the best `count` paths
-            ranked = into[start]
-            if len(ranked) > 1:
-                ranked.sort(key=COST)
-                del ranked[count:]
-            ahead.append(-ranked[0][0])
-        queue, out, order = [(-ahead[-1], 0, len(word), 0.0, ())], [], 0
-        while queue:
-            _, _, end, done, ids = heapq.heappop(queue)
+    def learn(self, words: set[str]) -> None:
+        """Find the best segmentations of new words; in sorted order they share most of the forward pass."""
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        ahead, into, last = [0.0], [], ""
+        for word in sorted(words):
+            shared = len(commonprefix((last, word)))
+            del ahead[shared + 1 :], into[shared:]
+            for end in range(shared + 1, len(word) + 1):
+                ranked = [(-score - ahead[start], start, score, piece) for start, score, piece in self.edges(word, end)]
+                if len(ranked) > 1:
+                    # only the best `count` pieces into a position can be part of the best `count` paths
+                    ranked.sort(key=COST)
+                    del ranked[self.count :]
+                into.append(ranked)
+                ahead.append(-ranked[0][0])
+            paths = self.search(word, into)
+            gap = paths[0][0] - paths[1][0] if len(paths) > 1 else inf
+            self.known[word] = Word(paths[0][1], paths[0][0], gap, paths)
+            last = word
+
+    def search(self, word: str, into: list[list[tuple]]) -> list[Path]:
+        """A* from the end of the word; `into` has the ranked pieces that end at each position."""
+        end, done, ids, queue, out, order = len(word), 0.0, (), [], [], 0
+        while True:
             while end:
-                # follow the best piece at once: nothing in the queue can come before it
-                for cost, start, score, piece in into[end - 1][1:]:
+                # the best piece comes first: nothing in the queue can be ahead of it
+                best, *others = into[end - 1]
+                for cost, start, score, piece in others:
                     order += 1
-                    heapq.heappush(queue, (cost - done, order, start, done + score, self.ids(word, start, piece) + ids))
-                _, start, score, piece = into[end - 1][0]
-                end, done, ids = start, done + score, self.ids(word, start, piece) + ids
+                    heapq.heappush(queue, (cost - done, order, start, done + score, piece, ids))
+                _, end, score, piece = best
+                done += score
+                ids = ((piece,) if piece is not None else self.ids(word, end, piece)) + ids
             out.append((done, ids))
-            if len(out) == count:
-                break
-        if len(self.known) >= KNOWN_WORDS:
-            self.known.clear()
-        self.known[word] = out
+            if len(out) == self.count or not queue:
+                return out
+            _, _, end, done, piece, ids = heapq.heappop(queue)
+            ids = self.ids(word, end, piece) + ids
+
+    def encode(self, texts: list[str | None]) -> list[list[tuple[float, Segmentation]]]:
+        """The `count` best segmentations of each whole text, best first."""
+        words = [WORD.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+        out = []
+        for first in range(0, len(words), 100):
+            part = words[first : first + 100]
+            self.learn(set().union(*part).difference(self.known))
+            out += [self.combine(list(map(self.known.__getitem__, of_text))) for of_text in part]
         return out
 
-    def encode(self, text: str, count: int) -> list[Path]:
-        """The `count` best segmentations of a whole text, best first."""
-        if not text:
-            return [(0.0, ())]
-        known, words = self.known, WORD.findall(SPACE + text.replace(" ", SPACE))
-        choices = [known.get(word) or self.best(word, count) for word in words]
-        best = sum(paths[0][0] for paths in choices)
-        if count == 1:
-            return [(best, tuple(i for paths in choices for i in paths[0][1]))]
-        # what each change from a word's best path costs; the cheapest few words are enough for `count`
-        costs = [(paths[0][0] - paths[1][0], at) for at, paths in enumerate(choices) if len(paths) > 1]
-        costs = heapq.nsmallest(count - 1, costs)
-        found = [(0.0, {})]
-        for _, at in costs:
-            grown = [(cost + choices[at][0][0] - score, {**change, at: k} if k else change)
-                     for cost, change in found for k, (score, _) in enumerate(choices[at])]
-            found = heapq.nsmallest(count, grown, key=lambda item: item[0])
-        return [(best - cost, tuple(i for at, paths in enumerate(choices) for i in paths[change.get(at, 0)][1]))
-                for cost, change in found]
+    def combine(self, words: list[Word]) -> list[tuple[float, Segmentation]]:
+        best = sum(map(SCORE, words))
+        # other segmentations change the words in which that costs least
+        changed = heapq.nsmallest(self.count - 1, zip(map(GAP, words), range(len(words))))
+        found: list[tuple[float, dict[int, int]]] = [(0.0, {})]
+        for gap, at in changed:
+            if gap < inf:
+                grown = [(cost + words[at].score - score, {**change, at: k} if k else change)
+                         for cost, change in found for k, (score, _) in enumerate(words[at].paths)]
+                found = heapq.nsmallest(self.count, grown, key=COST)
+        return [(best - cost, Segmentation(words, change)) for cost, change in found]
 
     def decode(self, ids: list[int]) -> str:
         """The text of piece ids; control pieces are left out, broken UTF-8 becomes U+FFFD."""
         raw = b"".join(
-            bytes([self.byte_of[i]]) if i in self.byte_of else self.text[i].encode() for i in ids if i not in self.skipped
+            bytes([self.byte_of[i]]) if i in self.byte_of else self.text[i].encode() for i in ids if i not in self.special
         )
         return raw.decode(errors="replace").replace(SPACE, " ").removeprefix(" ")
 
@@ -137,12 +176,12 @@ def encode_texts(docs: DataFrame, model: str | None = None, count: int = 2) -> D
     at = docs.columns.index("text")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(content)
+        vocabulary = Vocabulary(content, count)
         for batch in batches:
             for first in range(0, len(batch), 500):
                 part = batch.slice(first, 500)
-                found = [vocabulary.encode(text or "", count) for text in part.column(at).to_pylist()]
-                pieces = pa.array([paths[0][1] for paths in found], pa.list_(pa.int32()))
+                found = vocabulary.encode(part.column(at).to_pylist())
+                pieces = pa.array([paths[0][1].ids() for paths in found], pa.list_(pa.int32()))
                 scores = pa.array([[score for score, _ in paths] for paths in found], pa.list_(pa.float64()))
                 yield pa.RecordBatch.from_arrays([*part.columns, pieces, scores], [*part.schema.names, "pieces", "scores"])
 

@@ -5,32 +5,32 @@ import random
 from keyfold.llm.pieces import SPACE, Vocabulary, decode_pieces, default_model, encode_texts
 
 
-def vocabulary():
+def vocabulary(count):
     with open(default_model(), "rb") as file:
-        return Vocabulary(file.read())
+        return Vocabulary(file.read(), count)
 
 
 def all_paths(known, text):
-    def rest(start):
-        if start == len(text):
+    def rest(end):
+        if not end:
             yield 0.0, ()
         else:
-            for end, score, piece in known.edges(text, start):
-                for after, path in rest(end):
-                    yield score + after, known.ids(text, start, piece) + path
+            for start, score, piece in known.edges(text, end):
+                for before, path in rest(start):
+                    yield before + score, path + known.ids(text, start, piece)
 
-    return sorted(rest(0), key=lambda path: -path[0])
+    return sorted(rest(len(text)), key=lambda path: -path[0])
 
 
 def test_best_of_all_segmentations():
-    known = vocabulary()
-    for text in ("a", "hello", "the cat", "  two é", "aaa bb", "日本 x", "\x00a\n"):
-        paths = all_paths(known, (SPACE + text.replace(" ", SPACE)))
-        for count in (1, 2, 5):
-            known.known.clear()
-            got = known.encode(text, count)
-            assert [score for score, _ in got] == [score for score, _ in paths[:count]]
-            assert len({ids for _, ids in got}) == len(got) and {*got} <= {*paths}
+    texts = ["a", "hello", "help", "the cat", "  two é", "aaa bb", "日本 x", "\x00a\n"]
+    for count in (1, 2, 5):
+        known = vocabulary(count)
+        for text, found in zip(texts, known.encode(texts)):
+            paths = all_paths(known, SPACE + text.replace(" ", SPACE))
+            assert [score for score, _ in found] == [score for score, _ in paths[:count]]
+            ids = {tuple(path.ids()) for _, path in found}
+            assert len(ids) == len(found) and ids <= {path for _, path in paths}
 
 
 def test_round_trip(spark):
