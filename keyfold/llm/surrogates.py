@@ -18,9 +18,10 @@ MAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{
 IP = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)"
 PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
 CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
-TITLE = r"\b(?:Mr|Mrs|Ms|Mister|Herr|Frau|Monsieur|Madame|Señor|Señora|господин|госпожа)\b\.? "
-NAME = rf"(?<={TITLE})\p{{Lu}}[\p{{L}}'-]++(?: \p{{Lu}}[\p{{L}}'-]++)?"
+TITLE = r"(?:Mrs?|Ms|Mister|Herr|Frau|Monsieur|Madame|Señora?|господин|госпожа)\.? "
+NAME = rf"(?=\p{{Lu}})(?<=\b{TITLE})\p{{Lu}}[\p{{L}}'-]++(?: \p{{Lu}}[\p{{L}}'-]++)?"
 ENTITY = "|".join((MAIL, IP, PHONE, CARD, NAME))
+HINT = rf"[0-9@]|{TITLE}"
 FEMALE = r"(?:Mrs|Ms|Frau|Madame|Señora|госпожа)\.? $"
 
 #: Letters and digits move within their own line.
@@ -47,8 +48,8 @@ def _let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _digest(key: str, *parts: Column | str) -> Column:
-    return F.sha2(F.concat_ws("\x1f", F.lit(key), *[F.lit(p) if isinstance(p, str) else p for p in parts]), 256)
+def _digest(key: Column, *parts: Column | str) -> Column:
+    return F.sha2(F.concat_ws("\x1f", key, *[F.lit(p) if isinstance(p, str) else p for p in parts]), 256)
 
 
 def _number(digest: Column, at: Column | int = 0) -> Column:
@@ -75,7 +76,7 @@ def _swapped(halves: Column, move) -> Column:
     return _let(halves, lambda h: F.struct(h.b.alias("a"), move(h).alias("b")))
 
 
-def permuted(text: Column, key: str) -> Column:
+def permuted(text: Column, key: Column) -> Column:
     """A keyed permutation of all texts with the same kinds of characters in the same places."""
     size = F.floor(F.length(text) / 2).cast("int")
     halves = F.struct(F.substring(text, F.lit(1), size).alias("a"), F.substring(text, size + 1, F.length(text)).alias("b"))
@@ -91,13 +92,7 @@ def _luhn(digits: Column) -> Column:
     return (10 - F.aggregate(F.transform(values, twice), F.lit(0), lambda x, y: x + y) % 10) % 10
 
 
-def _card(text: Column, key: str) -> Column:
-    """Digits permuted; a number passes the card checksum if and only if the given one does."""
-    body, last = F.left(text, F.length(text) - 1), F.right(text, F.lit(1)).cast("int")
-    return _let(permuted(body, key), lambda new: F.concat(new, ((last - _luhn(body) + _luhn(new) + 10) % 10).cast("string")))
-
-
-def _ip(text: Column, key: str) -> Column:
+def _ip(text: Column, key: Column) -> Column:
     parts = F.transform(F.split(text, r"\."), lambda part: part.cast("int"))
     halves = F.struct((parts[0] * 256 + parts[1]).cast("long").alias("a"), (parts[2] * 256 + parts[3]).cast("long").alias("b"))
     for turn in ("1", "2", "3", "4"):
@@ -116,7 +111,7 @@ def _name_parts(name: Column, before: Column) -> Column:
     return F.transform(words, lambda word, at: F.struct(kind(at).alias("kind"), word.alias("word")))
 
 
-def _chosen(parts: Column, key: str) -> Column:
+def _chosen(parts: Column, key: Column) -> Column:
     """A stand-in for each distinct name word of a document; one that is taken is passed over."""
     pools = F.create_map(*[F.lit(x) for (script, kind), names in NAMES.items() for x in (f"{script} {kind}", names)])
 
@@ -143,31 +138,37 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     with a second key. Characters of other scripts stay as they are in mail addresses. A null text has null
     `entities`; an existing column of that name is replaced.
     """
-    found = F.regexp_extract_all("text", F.lit(f"({ENTITY})"), 1)
     docs = docs.drop("entities", "_pieces", "_found", "_new", "_names")
-    columns = docs.columns
-    docs = docs.withColumns({"_pieces": F.split("text", ENTITY), "_found": found})
+    columns, hint, none = docs.columns, F.col("text").rlike(HINT), F.expr("cast(array() as array<string>)")
+    docs = docs.withColumns({
+        "_pieces": F.when(hint, F.split("text", ENTITY)).otherwise(F.array("text")),
+        "_found": F.when(hint, F.regexp_extract_all("text", F.lit(f"({ENTITY})"), 1)).when(~hint, none),
+    })
 
     def kind(value: Column) -> Column:
         return (F.when(value.contains("@"), "mail").when(value.startswith("+"), "phone")
                 .when(value.rlike(r"^\d+\.\d+\.\d+\.\d+$"), "ip").when(value.rlike(r"^\d"), "card").otherwise("name"))
 
-    def values(key: str) -> Column:
+    def surrogates(key: Column) -> Column:
         def surrogate(value: Column, at: Column) -> Column:
-            code = F.regexp_extract(value, r"^\+\d+", 0)
-            parts = _name_parts(value, F.get("_pieces", at))
+            type_, parts = kind(value), _name_parts(value, F.get("_pieces", at))
             name = lambda p: F.filter("_names", lambda n: (n.kind == p.kind) & (n.word == p.word))[0]["stand_in"]
-            return (F.when(kind(value) == "mail", F.concat(permuted(value, key), F.lit(".example")))
-                    .when(kind(value) == "phone", F.concat(code, permuted(F.substring(value, F.length(code) + 1, F.length(value)), key)))
-                    .when(kind(value) == "ip", _ip(value, key)).when(kind(value) == "card", _card(value, key))
-                    .otherwise(F.array_join(F.transform(parts, name), " ")))
+            # a phone number keeps its country code; a card number gets its last digit from the others
+            code = F.regexp_extract(value, r"^\+\d+", 0)
+            size = F.length(value) - F.length(code) - F.when(type_ == "card", 1).otherwise(0)
+            body = F.substring(value, F.length(code) + 1, size)
+            check = lambda new: ((F.right(value, F.lit(1)).try_cast("int") - _luhn(body) + _luhn(new) + 10) % 10).cast("string")
+            end = lambda new: F.when(type_ == "mail", ".example").when(type_ == "card", check(new)).otherwise("")
+            moved = _let(permuted(body, key), lambda new: F.concat(code, new, end(new)))
+            return F.when(type_ == "ip", _ip(value, key)).when(type_ == "name", F.array_join(F.transform(parts, name), " ")).otherwise(moved)
 
         return F.transform("_found", surrogate)
 
-    names = F.filter(F.transform("_found", lambda v, at: F.when(kind(v) == "name", _name_parts(v, F.get("_pieces", at)))), lambda p: p.isNotNull())
-    docs = docs.withColumn("_names", _chosen(F.flatten(names), key))
-    again = lambda new: F.when(F.arrays_overlap(new, "_found"), values(key + "\x1f2")).otherwise(new)
-    docs = docs.withColumn("_new", F.when(F.size("_found") > 0, _let(values(key), again)).otherwise(F.col("_found")))
+    names = F.transform("_found", lambda v, at: F.when(kind(v) == "name", _name_parts(v, F.get("_pieces", at))))
+    docs = docs.withColumn("_names", _chosen(F.flatten(F.filter(names, lambda p: p.isNotNull())), F.lit(key)))
+    keys = F.array(F.lit(key), F.lit(key + "\x1f2"))
+    retry = lambda new, key: F.when(F.arrays_overlap(new, "_found"), surrogates(key)).otherwise(new)
+    docs = docs.withColumn("_new", F.aggregate(keys, F.col("_found"), retry))
     start = lambda at: sum(
         F.aggregate(F.slice(c, F.lit(1), n), F.lit(0), lambda total, x: total + F.length(x)) for c, n in (("_pieces", at + 1), ("_new", at))
     )

@@ -64,4 +64,4 @@ def test_surrogates(spark):
 
 def test_permutation_has_no_collisions(spark):
     numbers = spark.range(0, 10_000).select(F.lpad(F.col("id").cast("string"), 4, "0").alias("n"))
-    assert numbers.select(permuted(F.col("n"), "k").alias("m")).filter("m rlike '^[0-9]{4}$'").distinct().count() == 10_000
+    assert numbers.select(permuted(F.col("n"), F.lit("k")).alias("m")).filter("m rlike '^[0-9]{4}$'").distinct().count() == 10_000
