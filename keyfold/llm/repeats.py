@@ -244,8 +244,8 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             spans.append([{"start": a, "stop": b} for a, b in zip(first, last)])
             kept.append(b"".join(text[a:b] for a, b in zip([0, *last], [*first, len(text)])))
         kind = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
-        columns = [batch.column("doc_id"), pa.array(spans, kind), pa.array(kept, pa.binary())]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "spans", "kept"])
+        columns = [batch.column("doc"), pa.array(spans, kind), pa.array(kept, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["doc", "spans", "kept"])
 
 
 def remove_repeats(docs: DataFrame, length: int = 100, largest_group: int = 50_000) -> DataFrame:
@@ -261,31 +261,48 @@ def remove_repeats(docs: DataFrame, length: int = 100, largest_group: int = 50_0
     that very many texts continue differently) every string of the group is hashed instead, and its
     first place is found by an aggregation that combines before its shuffle.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    docs = docs.withColumns({"doc": F.coalesce("doc_id", F.lit(NO_ID)), "version": F.hash("text")})
-    segments = docs.select("doc", "version", "text").mapInArrow(lambda rows: _cut(rows, length), SEGMENT)
+    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
+    docs = docs.select(doc.alias("doc"), F.hash("text").alias("version"), "text")
+    segments = docs.mapInArrow(lambda rows: _cut(rows, length), SEGMENT)
     segments = segments.repartition("gram").sortWithinPartitions("gram", "code", "doc", "start")
     kinds = "gram long, doc long, version int, start int, strings int, open boolean"
-    found = saved(segments.mapInArrow(lambda rows: _compare(rows, length), kinds))
-
-    cases = found.filter("open")
+    found = segments.mapInArrow(lambda rows: _compare(rows, length), kinds)
+    # one row per document, with places packed into numbers, is all that has to be kept
+    place = F.shiftleft(F.col("start").cast("long"), 32) + F.col("strings")
+    found = found.groupBy("doc", "version").agg(
+        F.collect_list(F.when(~F.col("open"), place)).alias("again"),
+        F.collect_list(F.when(F.col("open"), place)).alias("places"),
+        F.collect_list(F.when(F.col("open"), F.col("gram"))).alias("grams"),
+    )
+    found = saved(found)
+
+    cases = found.filter(F.size("places") > 0).select("doc", "version", F.inline(F.arrays_zip("grams", "places")).alias("gram", "place"))
     large = cases.groupBy("gram").count().filter(F.col("count") > largest_group).select("gram", F.lit(True).alias("large"))
-    cases = cases.groupBy("doc", "version").agg(F.collect_list(F.struct("gram", "start", "strings")).alias("cases"))
-    texts = docs.select("doc", "version", "text").distinct().join(cases.hint("shuffle_hash"), ["doc", "version"])
-    kinds = "gram long, doc long, version int, start int, strings int, text binary"
-    texts = texts.mapInArrow(lambda rows: _texts_of(rows, length), kinds)
-    texts = saved(texts.join(large, "gram", "left"))
-    groups = texts.filter("large is null").drop("large").repartition("gram").sortWithinPartitions("gram")
-    later = groups.mapInArrow(lambda rows: _sort_groups(rows, length), INTERVAL)
+    cases = cases.join(large, "gram", "left")
+    start, strings = F.shiftright("place", 32).cast("int"), F.col("place").bitwiseAND(F.lit((1 << 31) - 1)).cast("int")
+    case = F.struct("gram", start.alias("start"), strings.alias("strings"))
 
-    strings = texts.filter("large").drop("large")
-    strings = strings.mapInArrow(lambda rows: _strings(rows, length), "code long, doc long, version int, start int")
-    first = strings.groupBy("code").agg(F.min(F.struct("doc", "start")).alias("first"))
-    others = strings.join(first, "code").filter(F.struct("doc", "start") > F.col("first"))
-    stop = (F.col("start") + length).alias("stop")
-    later = later.union(others.select("doc", "version", "start", stop))
-
-    known = found.filter("not open").select("doc", "version", "start", (F.col("start") + F.col("strings") + length - 1).alias("stop"))
-    cuts = known.union(later).groupBy("doc", "version").agg(F.collect_list(F.struct("start", "stop")).alias("cuts"))
-    marked = docs.join(cuts.hint("shuffle_hash"), ["doc", "version"], "left").select("doc_id", "text", "cuts")
-    return marked.mapInArrow(_remove, "doc_id long, spans array<struct<start int, stop int>>, kept binary")
+    def texts(cases: DataFrame) -> DataFrame:
+        cases = cases.groupBy("doc", "version").agg(F.collect_list(case).alias("cases"))
+        kinds = "gram long, doc long, version int, start int, strings int, text binary"
+        return docs.join(cases.hint("shuffle_hash"), ["doc", "version"]).mapInArrow(lambda rows: _texts_of(rows, length), kinds)
+
+    groups = texts(cases.filter("large is null")).repartition("gram").sortWithinPartitions("gram")
+    later = groups.mapInArrow(lambda rows: _sort_groups(rows, length), INTERVAL)
+    hashed = texts(cases.filter("large"))
+    hashed = hashed.mapInArrow(lambda rows: _strings(rows, length), "code long, doc long, version int, start int")
+    first = hashed.groupBy("code").agg(F.min(F.struct("doc", "start")).alias("first"))
+    others = hashed.join(first, "code").filter(F.struct("doc", "start") > F.col("first"))
+    later = later.union(others.select("doc", "version", "start", (F.col("start") + length).alias("stop")))
+
+    cuts = later.groupBy("doc", "version").agg(F.collect_list(F.struct("start", "stop")).alias("later"))
+    span = lambda p: F.struct(
+        F.shiftright(p, 32).cast("int").alias("start"),
+        (F.shiftright(p, 32) + p.bitwiseAND(F.lit((1 << 31) - 1)) + length - 1).cast("int").alias("stop"),
+    )
+    none = F.expr("cast(array() as array<struct<start int, stop int>>)")
+    cuts = found.select("doc", "version", F.transform("again", span).alias("known")).join(cuts, ["doc", "version"], "left")
+    cuts = cuts.select("doc", "version", F.concat("known", F.coalesce("later", none)).alias("cuts"))
+    marked = docs.join(cuts.hint("shuffle_hash"), ["doc", "version"], "left")
+    kept = marked.mapInArrow(_remove, "doc long, spans array<struct<start int, stop int>>, kept binary")
+    return kept.select(F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), "spans", "kept")
