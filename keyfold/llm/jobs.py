@@ -28,7 +28,9 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Every string in `documents` that might be a secret, with its place and the forest's verdict."""
     found = scan_secrets(_table(spark, folder, "documents"))
-    return found.select("doc_id", F.inline("findings").alias("candidate", "start", "probability", "is_secret"))
+    # an outer `inline` brings no filter on the array, which would work it out a second time
+    found = found.select("doc_id", F.inline_outer("findings").alias("candidate", "start", "probability", "is_secret"))
+    return found.filter("candidate is not null")
 
 
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:

@@ -91,8 +91,6 @@ class Vocabulary:
 
     def learn(self, words: set[str]) -> None:
         """Find the best segmentations of new words; in sorted order they share most of the forward pass."""
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
         ahead, into, last = [0.0], [], ""
         for word in sorted(words):
             shared = len(commonprefix((last, word)))
@@ -135,6 +133,8 @@ class Vocabulary:
         out = []
         for first in range(0, len(words), 100):
             part = words[first : first + 100]
+            if len(self.known) > KNOWN_WORDS:
+                self.known.clear()
             self.learn(set().union(*part).difference(self.known))
             out += [self.combine(list(map(self.known.__getitem__, of_text))) for of_text in part]
         return out

@@ -30,8 +30,8 @@ def _runs(text: Column) -> Column:
 
 def common_words(docs: DataFrame, number: int = 150) -> list[str]:
     """The `number` most frequent words of three ASCII letters or more: the dictionary of the scan."""
-    words = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit("[a-z]{3,}"), 0)).alias("word"))
-    return [r.word for r in words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(number).collect()]
+    words = docs.select(F.explode_outer(F.regexp_extract_all(F.lower("text"), F.lit("[a-z]{3,}"), 0)).alias("word"))
+    return [r.word for r in words.groupBy("word").count().filter("word is not null").orderBy(F.desc("count"), "word").limit(number).collect()]
 
 
 def find_candidates(docs: DataFrame, dictionary: list[str]) -> DataFrame:
@@ -106,7 +106,9 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, sample: int
     some = docs.join(F.broadcast(ids), "doc_id", "left_semi")
     dictionary = common_words(some)
     if labelled is None:
-        labelled = seed_labels(find_candidates(some, dictionary).select(F.inline("candidates")))
+        # an outer `inline` brings no filter on the array, which would work it out a second time
+        candidates = find_candidates(some, dictionary).select(F.inline_outer("candidates"))
+        labelled = seed_labels(candidates.filter("text is not null"))
     forest = train_forest(labelled)
     start = "aggregate(slice(pieces, 1, i + 1), 0, (n, p) -> n + length(p)) + aggregate(slice(candidates, 1, i), 0, (n, p) -> n + length(p.text))"
     finding = f"named_struct('text', c.text, 'start', {start}, 'probability', {forest})"

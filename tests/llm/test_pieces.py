@@ -42,3 +42,9 @@ def test_round_trip(spark):
     back = decode_pieces(encoded).collect()
     assert {r.doc_id: r.text for r in back} == {i: text or "" for i, text in enumerate(texts)}
     assert encode_texts(table.limit(0)).count() == 0
+
+
+def test_forgets_words_between_texts(monkeypatch):
+    monkeypatch.setattr("keyfold.llm.pieces.KNOWN_WORDS", 3)
+    known, texts = vocabulary(1), ["one two three four five"] * 150 + ["two six"] * 150
+    assert [known.decode(found[0][1].ids()) for found in known.encode(texts)] == texts
