@@ -38,7 +38,7 @@ def drop_bom(line: Column | str, line_no: Column | str | None = None) -> Column:
     has_bom = line.startswith(BYTE_ORDER_MARK)
     if line_no is not None:
         has_bom = has_bom & (_col(line_no) == 1)
-    return F.when(has_bom, F.substring(line, 2, 1 << 30)).otherwise(line)
+    return F.when(has_bom, F.substr(line, F.lit(2))).otherwise(line)
 
 
 def java_split(c: Column | str, sep: str, limit: int = -1) -> Column:
@@ -74,7 +74,7 @@ def cut_first(c: Column | str, sep: str = "\t") -> tuple[Column, Column]:
     c = _col(c)
     pos = F.instr(c, sep)
     key = F.when(pos == 0, c).otherwise(F.substring(c, F.lit(1), pos - 1))
-    value = F.when(pos == 0, F.lit("")).otherwise(F.substring(c, pos + 1, F.lit(1 << 30)))
+    value = F.when(pos == 0, F.lit("")).otherwise(F.substr(c, pos + 1))
     return key, value
 
 

@@ -17,6 +17,7 @@ keys to a few rows per task.
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
@@ -117,16 +118,19 @@ def combine_partitions(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups: dict[Any, list] = {}
+        moved: list[tuple] = []  # rows that the combiner gave another key
         for batch in batches:
             for k, v in zip(batch.column(key).to_pylist(), batch.column(value).to_pylist()):
                 vs = groups.setdefault(k, [])
                 vs.append(v)
                 if len(vs) >= max_values:
-                    groups[k] = [r[1] for r in combiner(k, iter(vs))]
+                    folded = [tuple(r) for r in combiner(k, iter(vs))]
+                    groups[k] = [r[1] for r in folded if r[0] == k]
+                    moved += [r for r in folded if r[0] != k]
             if len(groups) >= max_keys:
-                yield _batch(flush(groups), names, arrow_schema)
-                groups = {}
-        rows = flush(groups)
+                yield _batch(flush(groups) + moved, names, arrow_schema)
+                groups, moved = {}, []
+        rows = flush(groups) + moved
         if rows:
             yield _batch(rows, names, arrow_schema)
 
@@ -161,7 +165,9 @@ def reduce_groups(
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Any, Any]]:
         for batch in batches:
-            yield from zip(batch.column(key).to_pylist(), batch.column(value).to_pylist())
+            # one NaN object for all NaN keys: equal to itself by identity, so they form one group
+            keys = (math.nan if k != k else k for k in batch.column(key).to_pylist())
+            yield from zip(keys, batch.column(value).to_pylist())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple] = []

@@ -14,11 +14,3 @@ def sort_by_key(df: DataFrame, key: str = "key") -> DataFrame:
     runs in parallel and partition ``i`` holds the ``i``-th range.
     """
     return df.orderBy(F.col(key).asc_nulls_first())
-
-
-def order_lines(df: DataFrame) -> DataFrame:
-    """Lines in ascending byte offset, ties by the line's bytes.
-
-    Offsets restart in every file, so lines of different files interleave.
-    """
-    return df.orderBy(F.col("byte_offset").asc(), F.col("line").asc())

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from keyfold.functions.text import java_trim
 from keyfold.operators import aggregates, records
 from keyfold.plans.purchases import JAVA_TRIM_SET_SQL
-from keyfold.sources.tables import LINE_KEY, dedupe_lines, read_table, spread_input, strip_line_bom
+from keyfold.sources.tables import LINE_KEY, dedupe_lines, read_table, strip_line_bom
 
 
 def merge_pairs(pairs: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
@@ -35,7 +35,7 @@ def dictionary_items(lines: DataFrame) -> DataFrame:
 
 
 def _distinct_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = strip_line_bom(spread_input(read_table(spark, tables_dir, "dictionary_lines")))
+    lines = strip_line_bom(read_table(spark, tables_dir, "dictionary_lines"))
     return dedupe_lines(dictionary_items(lines))
 
 

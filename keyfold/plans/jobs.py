@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.functions.text import cut_first
-from keyfold.operators import aggregates, custom, ordering
+from keyfold.operators import aggregates, custom
 from keyfold.plans import dictionary, purchases
 from keyfold.sources import export, files
 
@@ -100,7 +100,8 @@ def index_lines(spark: SparkSession, args: Sequence[str]) -> DataFrame:
     """
     source, target = _paths("index-lines", args)
     lines = files.read_numbered_lines(spark, source)
-    export.write_ordered(ordering.order_lines(lines), target, "byte_offset", "line", single_file=True, inputs=[source])
+    order = ["byte_offset", "line"]
+    export.write_sorted(lines, target, *order, sort_by=order, single_file=True, inputs=[source])
     return numbered_output(spark, target, "byte_offset", "line", "bigint")
 
 

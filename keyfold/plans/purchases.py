@@ -28,7 +28,7 @@ from keyfold.functions.numbers import is_finite, java_double, to_cents, whole_un
 from keyfold.functions.text import java_trim
 from keyfold.operators import aggregates, records
 from keyfold.session import checkpoint_root, work_folder
-from keyfold.sources.tables import LINE_KEY, dedupe_lines, read_table, spread_input, strip_line_bom
+from keyfold.sources.tables import LINE_KEY, dedupe_lines, read_table, strip_line_bom
 
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_AMOUNT = "bad_amount"
@@ -104,7 +104,7 @@ def counted_lines(
 
 
 def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return strip_line_bom(spread_input(read_table(spark, tables_dir, "purchase_lines")))
+    return strip_line_bom(read_table(spark, tables_dir, "purchase_lines"))
 
 
 def _unique(spark: SparkSession, tables_dir: str, *cols: Column | str) -> DataFrame:
@@ -128,21 +128,6 @@ def total_by(counted: DataFrame, field: str, out: str | None = None) -> DataFram
     return totals.withColumnRenamed(field, out) if out else totals
 
 
-def total_where(parsed: DataFrame, field: str, value: Column, counts: Column) -> DataFrame:
-    """Sum of ``value`` per ``field`` over rows where ``counts`` holds.
-
-    A conditional aggregate rather than a filter, so that the parse feeding
-    ``counts`` is not pushed down and run twice; groups with no counted row
-    are dropped.
-    """
-    return (
-        parsed.groupBy(field)
-        .agg(F.sum(F.when(counts, value)).alias("total"), F.count(F.when(counts, 1)).alias("_n"))
-        .where(F.col("_n") > 0)
-        .drop("_n")
-    )
-
-
 # Table-level plans: each takes the folder holding purchase_lines.parquet.
 
 
@@ -194,15 +179,22 @@ def sales_by_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
 ROUNDINGS = (None, "cents", "whole_units")
 
 
-def _rounded(amount: Column, rounding: str | None) -> tuple[Column, Column]:
-    """The value to add for a counted amount, and whether the amount takes part."""
+# Decimal sums have room for 10^12 amounts below this; larger ones are whole
+# numbers already and are added as doubles.
+LARGE_AMOUNT = 1e24
+
+
+def _total(amount: Column, rounding: str | None) -> Column:
+    """The aggregate that adds up counted amounts; NULL amounts take no part."""
     if rounding is None:
-        return amount, F.lit(True)
-    if rounding == "cents":
-        return to_cents(amount), is_finite(amount)
-    if rounding == "whole_units":
-        return whole_units(amount), is_finite(amount)
-    raise ValueError(f"rounding must be one of {ROUNDINGS}")
+        return F.sum(amount)
+    if rounding not in ROUNDINGS:
+        raise ValueError(f"rounding must be one of {ROUNDINGS}")
+    amount = F.when(is_finite(amount), amount)
+    large = F.abs(amount) >= LARGE_AMOUNT
+    exact = F.sum(F.when(~large, to_cents(amount) if rounding == "cents" else whole_units(amount))).cast("double")
+    beyond = F.sum(F.when(large, amount))
+    return F.when(beyond.isNull(), exact).otherwise(beyond + F.coalesce(exact, F.lit(0.0)))
 
 
 def category_totals(lines: DataFrame, rounding: str | None = None, by: str = "category") -> DataFrame:
@@ -218,19 +210,18 @@ def category_totals(lines: DataFrame, rounding: str | None = None, by: str = "ca
     * ``"whole_units"``: each amount cut toward zero, summed exactly.
 
     The exact sums leave out NaN and infinite amounts and do not depend on
-    partitioning. Output: ``<by>, total``.
+    partitioning, except that amounts from 1e24 on are added as doubles. Output: ``<by>, total``.
     """
     parsed = parse_register_lines(lines)
-    keyed = all(c in lines.columns for c in LINE_KEY)
-    if keyed:
-        unique = dedupe_lines(parsed.select(*LINE_KEY, by, "amount", "status"))
-        value, takes_part = _rounded(F.col("amount"), rounding)
-        counted = unique.where((F.col("status") == COUNTED) & takes_part)
-        totals = counted.groupBy(by).agg(F.sum(value).alias("total"))
-    else:
-        value, takes_part = _rounded(F.col("amount"), rounding)
-        totals = total_where(parsed, by, value, (F.col("status") == COUNTED) & takes_part)
-    return totals.withColumn("total", F.col("total").cast("double"))
+    if all(c in lines.columns for c in LINE_KEY):
+        parsed = dedupe_lines(parsed.select(*LINE_KEY, by, "amount", "status"))
+    # a conditional aggregate rather than a filter, which would be pushed down and run the parse twice
+    takes_part = F.col("status") == COUNTED
+    if rounding is not None:
+        takes_part &= is_finite("amount")
+    amount = F.when(takes_part, F.col("amount"))
+    totals = parsed.groupBy(by).agg(_total(amount, rounding).alias("total"), F.count(amount).alias("_n"))
+    return totals.where(F.col("_n") > 0).drop("_n")
 
 
 def sales_by_category_cents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,7 +242,10 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 def rejected_purchase_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine of the distinct lines that the totals silently drop."""
-    return rejected_lines(_unique(spark, tables_dir, "line"))
+    parsed = parse_register_lines(_landed(spark, tables_dir), keep=("line",))
+    # through `inline` the parsed row is worked out once, and the filter stays below the shuffle
+    parsed = parsed.select(F.inline(F.array(F.struct(*LINE_KEY, "line", "status"))))
+    return rejected_lines(dedupe_lines(parsed.where(F.col("status") != COUNTED)))
 
 
 def load_report(parsed: DataFrame) -> DataFrame:
@@ -290,7 +284,7 @@ def load_purchase_log(spark: SparkSession, source: str, target_dir: str) -> Data
     second write back to the raw input.
     """
     checkpoint_root(spark)
-    landed = strip_line_bom(spread_input(spark.read.schema(PURCHASE_LINES_SCHEMA).parquet(source)))
+    landed = strip_line_bom(spark.read.schema(PURCHASE_LINES_SCHEMA).parquet(source))
     parsed = parse_register_lines(landed, keep=("line", "received_at"))
     cols = [c for c in PURCHASE_COLUMNS if c not in LINE_KEY]
     unique = dedupe_lines(parsed.select(*LINE_KEY, *cols, "line", "status")).checkpoint(eager=True)

@@ -8,16 +8,20 @@ tenth of all tokens) adds one partial row per task to the shuffle.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from keyfold.operators import aggregates, records
-from keyfold.sources.tables import LINE_KEY, distinct_lines, read_table, spread_input
+from keyfold.sources.tables import LINE_KEY, distinct_lines, read_table
 
 
 def text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct free-text lines, BOM dropped: ``file_name, line_no, line``."""
-    return distinct_lines(spread_input(read_table(spark, tables_dir, "text_lines")).select(*LINE_KEY, "line"))
+    return distinct_lines(read_table(spark, tables_dir, "text_lines").select(*LINE_KEY, "line"))
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,35 +41,38 @@ def explode_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(word, n)`` over the texts of the documents table; line breaks separate tokens."""
-    docs = spread_input(read_table(spark, tables_dir, "documents")).select("text")
+    docs = read_table(spark, tables_dir, "documents").select("text")
     return aggregates.word_count(docs, "text")
 
 
 def line_offsets(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each text cut at every LF: ``id, byte_offset, line``.
 
-    Every piece is kept, empty ones too; CR stays inside its piece. Offsets
-    are prefix sums of ``bytes + 1`` computed inside the row with array
-    functions, so no shuffle is needed and one text is handled by one task.
+    Every piece is kept, empty ones too; CR stays inside its piece. An offset is
+    the running sum of ``bytes + 1`` of the pieces before it, taken over a
+    whole Arrow batch, so the time is linear in the number of lines.
     """
-    pieces = F.split(F.col(text_col), "\n", -1)
-    running = F.aggregate(
-        pieces,
-        F.array(F.lit(0).cast("bigint")),
-        lambda acc, p: F.concat(acc, F.array(F.element_at(acc, -1) + F.octet_length(p) + 1)),
-    )
-    offsets = F.slice(running, 1, F.size(pieces))
-    zipped = F.arrays_zip(pieces.alias("line"), offsets.alias("byte_offset"))
-    return (
-        df.where(F.col(text_col).isNotNull())
-        .select(F.col(id_col), F.explode(zipped).alias("z"))
-        .select(id_col, F.col("z.byte_offset").cast("bigint").alias("byte_offset"), F.col("z.line").alias("line"))
-    )
+    docs = df.where(F.col(text_col).isNotNull()).select(id_col, text_col)
+    schema = StructType([docs.schema[id_col], StructField("byte_offset", LongType()), StructField("line", StringType())])
+
+    def cut(batches):
+        for batch in batches:
+            for first in range(0, len(batch), 500):
+                ids, texts = batch.slice(first, 500).columns
+                pieces = pc.split_pattern(texts, "\n")
+                lines, row = pieces.flatten(), pc.list_parent_indices(pieces).to_numpy()
+                ends = np.cumsum(pc.binary_length(lines).to_numpy().astype(np.int64) + 1)
+                starts = np.concatenate([[0], ends[:-1]])
+                text_starts = starts[np.searchsorted(row, np.arange(len(ids)))]
+                columns = [ids.take(pa.array(row)), pa.array(starts - text_starts[row]), lines]
+                yield pa.RecordBatch.from_arrays(columns, [id_col, "byte_offset", "line"])
+
+    return docs.mapInArrow(cut, schema)
 
 
 def document_line_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of every stored document with their byte offset in the document."""
-    return line_offsets(spread_input(read_table(spark, tables_dir, "documents")).select("doc_id", "text"))
+    return line_offsets(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
 
 
 # DuckDB statements stating what the plans above return, over the tables

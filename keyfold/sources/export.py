@@ -102,24 +102,12 @@ def write_sorted(
 
     The sort is a range-partitioned parallel sort, so the part files, taken in
     name order, form one sorted sequence. ``single_file`` writes one file
-    instead: the ranges are still cut in parallel, but one task then sorts and
-    writes them all, so use it only where one file is what is asked for.
+    instead: one task then sorts and writes all lines, so use it only where one
+    file is what is asked for.
     """
-    write_ordered(df.orderBy(*(sort_by or [key])), path, key, value, single_file, inputs)
-
-
-def write_ordered(
-    ordered: DataFrame,
-    path: str,
-    key: str = "key",
-    value: str = "value",
-    single_file: bool = False,
-    inputs: list[str] | None = None,
-) -> None:
-    """Export an already ordered DataFrame, keeping its order (see :func:`write_sorted`)."""
-    check_not_input(path, list(ordered.inputFiles()) + list(inputs or []))
-    if single_file:
-        ordered = ordered.coalesce(1)
+    check_not_input(path, list(df.inputFiles()) + list(inputs or []))
+    order = sort_by or [key]
+    ordered = df.repartition(1).sortWithinPartitions(*order) if single_file else df.orderBy(*order)
     _lines(ordered, key, value).write.mode("overwrite").text(path)
 
 

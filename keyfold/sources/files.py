@@ -32,7 +32,7 @@ def relative_name(file_path: Column, folder: str) -> Column:
     decoded = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
     marker = _folder_path(folder)
     start = F.instr(decoded, marker) + len(marker)
-    return F.substring(decoded, start, F.lit(1 << 30))
+    return F.substr(decoded, start)
 
 
 def _reader(spark: SparkSession, **options: str):

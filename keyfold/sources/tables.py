@@ -21,26 +21,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread_input(df: DataFrame) -> DataFrame:
-    """Spread a freshly read table over all cores if it has fewer splits than cores.
-
-    A file that cannot be split (one parquet row group, a compressed text
-    file) is read by one task, and everything before the first shuffle would
-    run in that task. In that case the rows are dealt round-robin over the
-    default parallelism first. A large input already has more splits than
-    cores, so this adds no shuffle there. Call it only on a plain scan: the
-    split count comes from planning the scan, which runs nothing.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (remote clients) cannot see the
-        # split count; leave the scan as it is.
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 def strip_line_bom(df: DataFrame) -> DataFrame:
     """Remove the byte-order mark that can open line 1 of a file."""
     return df.withColumn("line", drop_bom("line", "line_no"))

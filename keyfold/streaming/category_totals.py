@@ -41,12 +41,12 @@ def start_category_totals(
     source: str,
     table_dir: str,
     checkpoint: str,
-    glob: str | None = None,
+    table: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Stream the register-log parquet files in ``source`` into ``table_dir``."""
-    lines = upsert.read_source(spark, source, PURCHASE_LINES_SCHEMA, glob, max_files_per_trigger)
+    lines = upsert.read_source(spark, source, PURCHASE_LINES_SCHEMA, table, max_files_per_trigger)
     return upsert.start(category_totals(lines), table_dir, checkpoint, ["category"], available_now)
 
 
@@ -54,7 +54,7 @@ def category_sales_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the stream over the register-log table until caught up; return the totals."""
     work = work_folder(spark, "category-totals")
     query = start_category_totals(
-        spark, tables_dir, f"{work}/totals", f"{work}/checkpoint", glob="purchase_lines.parquet"
+        spark, tables_dir, f"{work}/totals", f"{work}/checkpoint", table="purchase_lines.parquet"
     )
     query.awaitTermination()
     return upsert.read_current_or_empty(spark, f"{work}/totals", "category string, total double")

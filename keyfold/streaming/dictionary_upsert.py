@@ -34,12 +34,12 @@ def start_dictionary_upsert(
     source: str,
     table_dir: str,
     checkpoint: str,
-    glob: str | None = None,
+    table: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Stream the word-list parquet files in ``source`` into ``table_dir``."""
-    lines = upsert.read_source(spark, source, TEXT_LINES_SCHEMA, glob, max_files_per_trigger)
+    lines = upsert.read_source(spark, source, TEXT_LINES_SCHEMA, table, max_files_per_trigger)
     return upsert.start(merged_translations(lines), table_dir, checkpoint, ["headword"], available_now)
 
 
@@ -47,7 +47,7 @@ def dictionary_merge_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the upsert stream over the word-list table until caught up; return the table."""
     work = work_folder(spark, "dictionary-upsert")
     query = start_dictionary_upsert(
-        spark, tables_dir, f"{work}/merged", f"{work}/checkpoint", glob="dictionary_lines.parquet"
+        spark, tables_dir, f"{work}/merged", f"{work}/checkpoint", table="dictionary_lines.parquet"
     )
     query.awaitTermination()
     return upsert.read_current_or_empty(spark, f"{work}/merged", "headword string, translations string")

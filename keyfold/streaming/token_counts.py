@@ -39,18 +39,18 @@ def start_token_counts(
     source: str,
     table_dir: str,
     checkpoint: str,
-    glob: str | None = None,
+    table: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Stream the text-line parquet files in ``source`` into ``table_dir``."""
-    lines = upsert.read_source(spark, source, TEXT_LINES_SCHEMA, glob, max_files_per_trigger)
+    lines = upsert.read_source(spark, source, TEXT_LINES_SCHEMA, table, max_files_per_trigger)
     return upsert.start(token_counts(lines), table_dir, checkpoint, ["word"], available_now)
 
 
 def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the stream over the free-text table until caught up; return the counts."""
     work = work_folder(spark, "token-counts")
-    query = start_token_counts(spark, tables_dir, f"{work}/counts", f"{work}/checkpoint", glob="text_lines.parquet")
+    query = start_token_counts(spark, tables_dir, f"{work}/counts", f"{work}/checkpoint", table="text_lines.parquet")
     query.awaitTermination()
     return upsert.read_current_or_empty(spark, f"{work}/counts", "word string, n bigint")

@@ -117,15 +117,14 @@ def upsert_writer(table_dir: str, key: Sequence[str], keep_versions: int = 2):
 
 
 def read_source(
-    spark: SparkSession, folder: str, schema, glob: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, schema, table: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A parquet folder as a stream; ``glob`` picks files by name."""
+    """A parquet folder as a stream; ``table`` picks one table in it, a file or a folder of part files."""
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # a stream can't start from a single file, but from a pattern that matches it
+    return reader.parquet(f"{folder}/{table[:-1]}[{table[-1]}]" if table else folder)
 
 
 def start(
