@@ -164,7 +164,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     joined = joined.select("key", "id", F.coalesce("component", "id").alias("component"))
     mixed = joined.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     mixed = joined.join(mixed.filter("low < high").select("key"), "key", "left_semi")
-    mixed = saved(mixed.join(sketches, "id"))
+    mixed = mixed.join(sketches, "id")
     apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.id") < F.col("y.id"))
     apart &= F.col("x.component") != F.col("y.component")
     rest = mixed.alias("x").join(mixed.alias("y"), apart & _near("x", "y", percent))
