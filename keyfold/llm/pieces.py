@@ -4,7 +4,8 @@ A segmentation's score is the sum of its pieces' scores. A forward pass over the
 the best score up to every position. These scores are exact heuristics for an A* search from the end of
 the text: a partial path is ranked by its own score plus the best that can stand before it, so complete
 paths come out best first. No piece holds a space after another character, so each word with the spaces
-before it is a lattice of its own, and a text's best segmentations combine those of its words.
+before it is a lattice of its own, and a text's best segmentations combine those of its words. Where no
+piece joins letters with other characters, punctuation is a word of its own too.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 from math import inf
 from operator import itemgetter
@@ -54,6 +55,16 @@ class Segmentation(NamedTuple):
         return list(chain.from_iterable(parts))
 
 
+def word_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """What texts are cut into, so that no piece crosses a cut: runs of letters and of others, if that holds."""
+    letters = "".join(sorted(char for char in set().union(*pieces) if char.isalpha()))
+    if letters:
+        runs = re.compile(f"{SPACE}*[{letters}]+|{SPACE}*[^{letters}{SPACE}]+|{SPACE}+")
+        if all(map(runs.fullmatch, pieces)):
+            return runs
+    return WORD
+
+
 class Vocabulary:
     """The pieces of a SentencePiece model file with byte fallback, and the words met so far."""
 
@@ -69,21 +80,28 @@ class Vocabulary:
         pieces = {self.text[i]: (i, source.get_score(i)) for i in ids if i not in special and i not in self.byte_of}
         # every ending of a piece, so that a search can stop early; empty where it is no piece itself
         self.endings = {text[start:]: () for text in pieces for start in range(1, len(text))} | pieces
+        self.word = word_pattern(pieces)
         self.special = special
         self.count = count
         self.known: dict[str, Word] = {}
 
-    def edges(self, word: str, end: int) -> list[tuple[int, float, int | None]]:
-        """Start, score and id of every piece of `word` up to `end`; no id for a character in bytes."""
-        get, found = self.endings.get, []
-        for start in range(end - 1, -1, -1):
+    def edges(self, word: str, end: int, ahead: list[float]) -> list[tuple[float, int, float, int | None]]:
+        """Cost, start, score and id of every piece of `word` up to `end`; no id for a character in bytes.
+
+        The cost counts the piece and the best score `ahead` of it.
+        """
+        get, found, start = self.endings.get, [], end - 1
+        while start >= 0:
             piece = get(word[start:end])
             if piece is None:
                 break
             if piece:
-                found.append((start, piece[1], piece[0]))
-        if not found or found[0][0] != end - 1:
-            found.append((end - 1, len(word[end - 1].encode()) * BYTE_SCORE, None))
+                number, score = piece
+                found.append((-score - ahead[start], start, score, number))
+            start -= 1
+        if not found or found[0][1] != end - 1:
+            score = len(word[end - 1].encode()) * BYTE_SCORE
+            found.append((-score - ahead[end - 1], end - 1, score, None))
         return found
 
     def ids(self, word: str, start: int, piece: int | None) -> tuple[int, ...]:
@@ -96,7 +114,7 @@ class Vocabulary:
             shared = len(commonprefix((last, word)))
             del ahead[shared + 1 :], into[shared:]
             for end in range(shared + 1, len(word) + 1):
-                ranked = [(-score - ahead[start], start, score, piece) for start, score, piece in self.edges(word, end)]
+                ranked = self.edges(word, end, ahead)
                 if len(ranked) > 1:
                     # only the best `count` pieces into a position can be part of the best `count` paths
                     ranked.sort(key=COST)
@@ -129,7 +147,7 @@ class Vocabulary:
 
     def encode(self, texts: list[str | None]) -> list[list[tuple[float, Segmentation]]]:
         """The `count` best segmentations of each whole text, best first."""
-        words = [WORD.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+        words = [self.word.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
         out = []
         for first in range(0, len(words), 100):
             part = words[first : first + 100]

@@ -15,7 +15,7 @@ def all_paths(known, text):
         if not end:
             yield 0.0, ()
         else:
-            for start, score, piece in known.edges(text, end):
+            for _, start, score, piece in known.edges(text, end, [0.0] * end):
                 for before, path in rest(start):
                     yield before + score, path + known.ids(text, start, piece)
 
