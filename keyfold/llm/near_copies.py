@@ -6,6 +6,9 @@ they don't share. A Jaccard similarity bounds that number by the sizes of the tw
 cut into more pieces than shingles may differ, a similar pair agrees on a whole piece: pieces are
 therefore the join keys. Documents of similar size use the same cut (a size band), and a document near
 the lower edge of its band also takes the cuts of the bands its smaller partners are in.
+
+Pairs that agree on a piece are first compared by a sketch of fixed size. A long text fills that one up,
+so pairs that pass are compared by sketches that grow with the text, and only then by their shingles.
 """
 
 from __future__ import annotations
@@ -69,15 +72,31 @@ def _shingle_sets(texts: w.Texts, size: int) -> Iterator[np.ndarray]:
         yield np.unique(code[cuts[i] : cuts[i + 1]])
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """A sketch with a place or more for each shingle, as bytes; the number of places is a power of two."""
+    places = 1 << max(6, len(shingles).bit_length())
+    found = np.bincount((shingles & np.uint64(places - 1)).astype(np.int64), minlength=places)
+    return np.packbits((found & 1).astype(bool))
+
+
+def differences(x: np.ndarray, y: np.ndarray) -> int:
+    """Places in which two such sketches differ, after the longer one is folded to the other's length."""
+    while len(x) != len(y):
+        x, y = (x, y) if len(x) > len(y) else (y, x)
+        x = x[: len(x) // 2] ^ x[len(x) // 2 :]
+    return int(np.unpackbits(x ^ y).sum())
+
+
 def _signatures(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in w.slices(batch.column(1)):
-            count, code, sketches, keys = [], [], [], []
+            count, code, sketches, parities, keys = [], [], [], [], []
             for shingles in _shingle_sets(texts, size):
                 count.append(len(shingles))
                 code.append(np.bitwise_xor.reduce(w.mix(shingles)) if len(shingles) else np.uint64(0))
                 places = np.bincount((shingles & np.uint64(1023)).astype(np.int64), minlength=1024)
                 sketches.append(np.packbits((places & 1).astype(bool)).view(np.int64))
+                parities.append(parity(shingles).tobytes())
                 keys.append(piece_keys(shingles, percent) if len(shingles) else shingles)
             bounds = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
@@ -86,9 +105,10 @@ def _signatures(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> I
                     pa.array(count, pa.int64()),
                     pa.array(np.array(code, np.uint64).view(np.int64)),
                     *(pa.array(column) for column in np.array(sketches).T.copy()),
+                    pa.array(parities, pa.binary()),
                     pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(keys).view(np.int64))),
                 ],
-                ["doc_id", "n_shingles", "code", *SKETCH, "keys"],
+                ["doc_id", "n_shingles", "code", *SKETCH, "parity", "keys"],
             )
 
 
@@ -111,8 +131,20 @@ def _verified(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Re
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
-def _similar(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+def _close(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keep = []
+        for total, left, right in zip(batch.column(2).to_pylist(), batch.column(3), batch.column(4)):
+            apart = differences(np.frombuffer(left.as_buffer(), np.uint8), np.frombuffer(right.as_buffer(), np.uint8))
+            keep.append(apart * (100 + percent) <= total * (100 - percent))
+        yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+
+
+def _similar(docs: DataFrame, parities: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of `pairs(a, b)` whose shingle sets are really that similar."""
+    pairs = pairs.join(parities.toDF("a", "n", "x"), "a").join(parities.toDF("b", "m", "y"), "b")
+    pairs = pairs.select("a", "b", F.col("n") + F.col("m"), "x", "y")
+    pairs = saved(pairs.mapInArrow(lambda rows: _close(rows, percent), "a long, b long"))
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = docs.join(ids, "doc_id", "left_semi").select("doc_id", "text")
     sets = saved(sets.mapInArrow(lambda rows: _sets(rows, size), "id long, shingles binary"))
@@ -145,11 +177,12 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     kinds = "doc_id long, n_shingles long, code long, " + "".join(f"{s} long, " for s in SKETCH)
-    signed = saved(docs.mapInArrow(lambda rows: _signatures(rows, size, percent), kinds + "keys array<long>"))
+    signed = saved(docs.mapInArrow(lambda rows: _signatures(rows, size, percent), kinds + "parity binary, keys array<long>"))
     members = signed.select("doc_id", "n_shingles", "code")
     sets = members.filter("n_shingles > 0").groupBy("n_shingles", "code").agg(F.min("doc_id").alias("id"))
     own = signed.join(sets.withColumn("doc_id", F.col("id")), ["doc_id", "n_shingles", "code"], "left_semi")
     sketches = own.select(F.col("doc_id").alias("id"), "n_shingles", *SKETCH)
+    parities = own.select("doc_id", "n_shingles", "parity")
 
     pieces = own.select(F.col("doc_id").alias("id"), F.explode("keys").alias("key"))
     shared = pieces.groupBy("key").agg(F.min("id").alias("head"), F.max("id").alias("last")).filter("head < last")
@@ -158,7 +191,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     stars = groups.filter("id > head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
     stars = stars.join(sketches.alias("x"), F.col("a") == F.col("x.id"))
     stars = stars.join(sketches.alias("y"), (F.col("b") == F.col("y.id")) & _near("x", "y", percent))
-    links = saved(_similar(docs, saved(stars.select("a", "b")), size, percent))
+    links = saved(_similar(docs, parities, stars.select("a", "b"), size, percent))
 
     joined = groups.join(components(links), F.col("id") == F.col("node"), "left")
     joined = joined.select("key", "id", F.coalesce("component", "id").alias("component"))
@@ -168,8 +201,8 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.id") < F.col("y.id"))
     apart &= F.col("x.component") != F.col("y.component")
     rest = mixed.alias("x").join(mixed.alias("y"), apart & _near("x", "y", percent))
-    rest = saved(rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
-    links = links.union(_similar(docs, rest, size, percent))
+    rest = rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+    links = links.union(_similar(docs, parities, rest, size, percent))
 
     named = sets.join(components(links), F.col("id") == F.col("node"), "left")
     named = named.select("n_shingles", "code", F.coalesce("component", "id").alias("component_id"))

@@ -2,10 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from keyfold.llm.near_copies import near_copies
+from keyfold.llm.near_copies import differences, near_copies, parity
 
 
 def by_hand(rows, size, percent):
@@ -46,6 +47,13 @@ def test_matches_all_pairs(spark, size, percent):
     assert sorted(map(tuple, got.collect())) == by_hand(rows, size, percent)
 
 
+@pytest.mark.parametrize(("common", "left", "right"), [(0, 0, 1), (60, 1, 9), (4000, 50, 200), (900, 0, 7000), (0, 5000, 5000)])
+def test_sketches_bound_the_difference(common, left, right):
+    items = np.random.default_rng(3).integers(0, 1 << 63, common + left + right, dtype=np.uint64)
+    apart = differences(parity(items[: common + left]), parity(np.delete(items, slice(common, common + left))))
+    assert (left + right) / 5 <= apart <= left + right
+
+
 def test_odd_tables(spark):
     rows = [(7, "a b c d e f", 1), (7, "a b c d e f", 2), (None, "a b c d e f", 3), (None, None, 4), (3, "x y", 5)]
     table = spark.createDataFrame(rows, "doc_id long, text string, component_id int").withColumn("a", F.lit(1))
