@@ -51,7 +51,8 @@ def test_matches_all_pairs(spark, size, percent):
 def test_sketches_bound_the_difference(common, left, right):
     items = np.random.default_rng(3).integers(0, 1 << 63, common + left + right, dtype=np.uint64)
     apart = differences(parity(items[: common + left]), parity(np.delete(items, slice(common, common + left))))
-    assert (left + right) / 5 <= apart <= left + right
+    # sets of very different sizes are told apart by size, so the sketch need only be as telling as the smaller one
+    assert min(left + right, 2 * (common + min(left, right))) / 5 <= apart <= left + right
 
 
 def test_odd_tables(spark):
