@@ -19,7 +19,7 @@ def judge_severity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     texts), learned from `labels(doc_id, toxic)`. A document is toxic if grade 1 or more is likelier than
     grade 0. Null and empty texts are clean. Without labels of both kinds the three columns are null.
     """
-    model = train(docs, labels, "toxic", power=0.5, split_top=True)
+    model = train(docs, labels, "toxic", power=0.5, split_top=True, stems=True)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -123,6 +123,20 @@ def split(texts: Texts, inside: np.ndarray, lower: bool = True) -> Words:
     return Words(start, end, code, np.searchsorted(start, bounds))
 
 
+def beginnings(texts: Texts, words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the first `size` characters of all words that have so many, and the cuts between texts."""
+    data = texts.data
+    first = np.flatnonzero((data & 0xC0) != 0x80)
+    at = np.searchsorted(first, words.start) + size
+    stop = np.append(first, np.full(size + 1, len(data)))[at]
+    long = (stop <= words.end) & (at <= len(first))
+    start, stop = words.start[long], stop[long]
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_CODES[_LOWER][data] * powers(_BASE, len(data)), out=total[1:])
+    code = mix((total[stop] - total[start]) * powers(_INVERSE, len(data) + 1)[start] + np.uint64(size))
+    return code, np.concatenate([[0], np.cumsum(long)])[words.cuts]
+
+
 def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of `size` consecutive words, and the cuts between texts.
 

@@ -3,6 +3,9 @@
 import random
 import re
 
+import pyarrow as pa
+
+from keyfold.llm import words as w
 from keyfold.llm.quality import COUNTS, judge_quality
 from keyfold.llm.severity import judge_severity
 
@@ -59,6 +62,31 @@ def test_held_out_accuracy(spark):
     assert toxic.filter("severity < 0 or severity > 2 or grade not in (0, 1, 2)").count() == 0
 
 
+def test_inflected_insults(spark):
+    """The made-up insults share a stem, and clean texts may hold that stem alone."""
+    rng = random.Random(7)
+    vocabulary = ["".join(rng.choices("abcdefgé", k=rng.randrange(2, 9))) for _ in range(800)]
+    rows = []
+    for i in range(1200):
+        words = rng.choices(vocabulary, k=rng.randrange(100, 300))
+        for _ in range(3 if i % 8 == 0 else 0):
+            words[rng.randrange(len(words))] = "gédabec" + "".join(rng.choices("abcdefg", k=3))
+        if i % 8 == 1:
+            words[0] = "gédabec"
+        rows.append((i, " ".join(words), int(i % 8 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = judge_severity(table.drop("toxic"), table.filter("doc_id < 800").select("doc_id", "toxic")).filter("toxic and doc_id >= 800")
+    found = {r.doc_id for r in found.collect()}
+    assert len([i for i in found if i % 8 == 0]) >= 45 and len([i for i in found if i % 8]) <= 5
+
+
+def test_beginnings():
+    column = pa.array(["Gébcd gébcde", "", "ab géb", "日本語日本"])
+    texts = next(w.slices(column))
+    code, cuts = w.beginnings(texts, w.split(texts, w.PLAIN), 5)
+    assert cuts.tolist() == [0, 2, 2, 2, 3] and code[0] == code[1] != code[2]
+
+
 def test_severity_without_labels(spark):
     table = spark.createDataFrame([(None, "a"), (1, None)], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 1), (None, 0), (2, None)], "doc_id long, toxic int")
