@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keyfold.llm.licenses import scan_licenses
 from keyfold.llm.near_copies import near_copies
 from keyfold.llm.phrase_index import find_benchmarks
-from keyfold.llm.pieces import encode_texts
+from keyfold.llm.pieces import decode_pieces, encode_texts
 from keyfold.llm.quality import COUNTS, judge_quality
 from keyfold.llm.repeats import remove_repeats
 from keyfold.llm.secret_scan import redact_secrets, scan_secrets
@@ -71,8 +71,10 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Token ids of each document, and the scores of its two best segmentations."""
-    return encode_texts(_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+    """Token ids of each document, the scores of its two best segmentations, and whether the ids give its text back."""
+    encoded = encode_texts(_table(spark, folder, "documents").select("doc_id", "text"))
+    restored = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return decode_pieces(encoded, name="decoded").withColumn("restored", restored).drop("text", "decoded")
 
 
 def pseudonymized(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
-"""SentencePiece encoding and decoding, with the best N segmentations.
+"""SentencePiece encoding and decoding, with the scores of the best N segmentations.
 
-A segmentation's score is the sum of its pieces' scores. A forward pass over the lattice of pieces finds
+The ids are SentencePiece's own. The scores of a model that merges pairs (BPE) are only the order of its
+merges, so there the log frequency of each piece in the corpus takes their place. A segmentation's score is the sum of its pieces' scores. A forward pass over the lattice of pieces finds
 the best score up to every position. These scores are exact heuristics for an A* search from the end of
 the text: a partial path is ranked by its own score plus the best that can stand before it, so complete
 paths come out best first. No piece holds a space after another character, so each word with the spaces
@@ -18,12 +19,17 @@ from itertools import chain
 from math import inf
 from operator import itemgetter
 from os.path import commonprefix
-from typing import NamedTuple
+from typing import TYPE_CHECKING, NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+if TYPE_CHECKING:
+    from sentencepiece import SentencePieceProcessor
+
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 KNOWN_WORDS = 300_000
@@ -65,19 +71,54 @@ def word_pattern(pieces: Iterable[str]) -> re.Pattern:
     return WORD
 
 
+def processor(model: bytes) -> SentencePieceProcessor:
+    from sentencepiece import SentencePieceProcessor
+
+    return SentencePieceProcessor(model_proto=model)
+
+
+def merges_pairs(model: bytes) -> bool:
+    """Whether the model has no scores that segmentations could be ranked by."""
+    try:
+        processor(model).nbest_encode("a", nbest_size=2)
+    except RuntimeError:
+        return True
+    return False
+
+
+def log_frequencies(docs: DataFrame, model: bytes) -> list[float]:
+    """The log share of each piece among those of all texts; one that never occurs counts as half a time."""
+    size = processor(model).get_piece_size()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        source, total = processor(model), np.zeros(size, np.int64)
+        for batch in batches:
+            for first in range(0, len(batch), 500):
+                texts = [text or "" for text in batch.column(0).slice(first, 500).to_pylist()]
+                for ids in source.encode(texts, num_threads=1):
+                    np.add.at(total, ids, 1)
+        there = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(there), pa.array(total[there])], ["piece", "number"])
+
+    found = docs.select("text").mapInArrow(count, "piece long, number long").groupBy("piece").agg(F.sum("number").alias("number"))
+    number = np.full(size, 0.5)
+    for row in found.collect():
+        number[row.piece] = row.number
+    return np.log(number / number.sum()).tolist()
+
+
 class Vocabulary:
     """The pieces of a SentencePiece model file with byte fallback, and the words met so far."""
 
-    def __init__(self, model: bytes, count: int = 1) -> None:
-        from sentencepiece import SentencePieceProcessor
-
-        source = SentencePieceProcessor(model_proto=model)
+    def __init__(self, model: bytes, count: int = 1, scores: list[float] | None = None) -> None:
+        self.source = source = processor(model)
         ids = range(source.get_piece_size())
         self.text = [source.id_to_piece(i) for i in ids]
         self.bytes = {int(self.text[i][3:5], 16): i for i in ids if source.is_byte(i)}
         self.byte_of = {i: value for value, i in self.bytes.items()}
         special = {i for i in ids if source.is_control(i) or source.is_unknown(i)}
-        pieces = {self.text[i]: (i, source.get_score(i)) for i in ids if i not in special and i not in self.byte_of}
+        scores = scores or [source.get_score(i) for i in ids]
+        pieces = {self.text[i]: (i, scores[i]) for i in ids if i not in special and i not in self.byte_of}
         # every ending of a piece, so that a search can stop early; empty where it is no piece itself
         self.endings = {text[start:]: () for text in pieces for start in range(1, len(text))} | pieces
         self.word = word_pattern(pieces)
@@ -182,9 +223,11 @@ def default_model() -> str:
 
 
 def encode_texts(docs: DataFrame, model: str | None = None, count: int = 2) -> DataFrame:
-    """The rows of `docs` with `pieces`, the ids of the best segmentation of `text`, and `scores`.
+    """The rows of `docs` with `pieces`, the ids that SentencePiece gives `text`, and `scores`.
 
     `scores` has the scores of the best `count` segmentations, best first; fewer if a text has no more.
+    For a model that merges pairs they are log frequencies counted over all of `docs`, which is read once
+    more for that, and the merges don't always give the segmentation that scores best.
     `model` is the path of a SentencePiece model file on the driver (a file of the folder TOKENIZER_DIR
     by default). Null and empty texts have no pieces. Existing columns of those names are replaced.
     """
@@ -192,14 +235,16 @@ def encode_texts(docs: DataFrame, model: str | None = None, count: int = 2) -> D
         content = file.read()
     docs = docs.drop("pieces", "scores")
     at = docs.columns.index("text")
+    ranks = log_frequencies(docs, content) if merges_pairs(content) else None
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(content, count)
+        vocabulary = Vocabulary(content, count, ranks)
         for batch in batches:
             for first in range(0, len(batch), 500):
                 part = batch.slice(first, 500)
-                found = vocabulary.encode(part.column(at).to_pylist())
-                pieces = pa.array([paths[0][1].ids() for paths in found], pa.list_(pa.int32()))
+                texts = part.column(at).to_pylist()
+                found = vocabulary.encode(texts)
+                pieces = pa.array(vocabulary.source.encode([text or "" for text in texts], num_threads=1), pa.list_(pa.int32()))
                 scores = pa.array([[score for score, _ in paths] for paths in found], pa.list_(pa.float64()))
                 yield pa.RecordBatch.from_arrays([*part.columns, pieces, scores], [*part.schema.names, "pieces", "scores"])
 
@@ -207,17 +252,17 @@ def encode_texts(docs: DataFrame, model: str | None = None, count: int = 2) -> D
     return docs.mapInArrow(encode, T.StructType([*docs.schema.fields, *added]))
 
 
-def decode_pieces(encoded: DataFrame, model: str | None = None) -> DataFrame:
-    """The rows of `encoded` with `text` read back from `pieces`; null pieces give a null text."""
+def decode_pieces(encoded: DataFrame, model: str | None = None, name: str = "text") -> DataFrame:
+    """The rows of `encoded` with a text read back from `pieces`, as column `name`; null pieces give a null text."""
     with open(model or default_model(), "rb") as file:
         content = file.read()
-    encoded = encoded.drop("text")
+    encoded = encoded.drop(name)
     at = encoded.columns.index("pieces")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(content)
         for batch in batches:
             texts = [None if ids is None else vocabulary.decode(ids) for ids in batch.column(at).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, name])
 
-    return encoded.mapInArrow(decode, T.StructType([*encoded.schema.fields, T.StructField("text", T.StringType())]))
+    return encoded.mapInArrow(decode, T.StructType([*encoded.schema.fields, T.StructField(name, T.StringType())]))

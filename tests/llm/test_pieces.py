@@ -2,7 +2,11 @@
 
 import random
 
-from keyfold.llm.pieces import SPACE, Vocabulary, decode_pieces, default_model, encode_texts
+from conftest import data_dir
+from sentencepiece import SentencePieceProcessor
+
+from keyfold.llm.jobs import piece_ids
+from keyfold.llm.pieces import SPACE, Vocabulary, decode_pieces, default_model, encode_texts, log_frequencies
 
 
 def vocabulary(count):
@@ -44,6 +48,28 @@ def test_round_trip(spark):
     assert encode_texts(table.limit(0)).count() == 0
 
 
+def test_ids_of_the_model(spark):
+    texts = ["and the other thing", "  understanding and  misunderstanding, 1234 times", "naïve 日本語 🙂\n", "", None]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = encode_texts(table).orderBy("doc_id").collect()
+    source = SentencePieceProcessor(model_file=default_model())
+    assert [r.pieces for r in rows] == [source.encode(text or "") for text in texts]
+    assert source.id_to_piece(rows[0].pieces[0]) == "▁and"
+    assert all(sorted(r.scores, reverse=True) == r.scores for r in rows)
+
+
+def test_frequent_pieces_score_best(spark):
+    with open(default_model(), "rb") as file:
+        model = file.read()
+    table = spark.createDataFrame([("and the and",)] * 50 + [(None,)], "text string").repartition(3)
+    known = Vocabulary(model, 1, log_frequencies(table, model))
+    assert [known.text[i] for i in known.encode(["and the"])[0][0][1].ids()] == ["▁and", "▁the"]
+
+
+def test_job_reads_its_ids_back(spark):
+    assert piece_ids(spark, data_dir("odd")).filter("restored is not true").count() == 0
+
+
 def test_forgets_words_between_texts(monkeypatch):
     monkeypatch.setattr("keyfold.llm.pieces.KNOWN_WORDS", 3)
     known, texts = vocabulary(1), ["one two three four five"] * 150 + ["two six"] * 150
