@@ -147,6 +147,11 @@ BASE = [
     ("reserved", "reserved", "all rights reserved", 10, 0.5),
 ]
 
+#: The expression after an SPDX tag ends with its line. `NONE` and `NOASSERTION` name no license.
+SPDX = re.compile(r"spdx-license-identifier:([^\r\n]*)")
+SPDX_TERM = re.compile(r"[ \t(]*([a-z0-9][a-z0-9.:+-]*)(?:[ \t]+with[ \t]+[a-z0-9.-]+)?[ \t)]*((?:or|and)(?=[ \t(]))?")
+NO_LICENSE = {"none", "noassertion"}
+
 _IN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -190,6 +195,24 @@ class Match(NamedTuple):
     end: int
 
 
+def declared(text: str) -> Iterator[Match]:
+    """The identifiers in SPDX tags of a lower-case text, such as `(mit or gpl-2.0-only with x)`.
+
+    The identifier is the label, without what follows a version (`-only`, `-or-later`, `+`).
+    """
+    for tag in SPDX.finditer(text):
+        start, at = tag.start(), tag.start(1)
+        while term := SPDX_TERM.match(text, at, tag.end()):
+            if term[1] not in NO_LICENSE:
+                label = re.sub(r"(-only|-or-later|\+)?[.:-]*$", "", term[1], count=1)
+                # like other matches, it reaches to the next word
+                stop = re.compile(_BETWEEN).match(text, term.end(1))
+                yield Match(Rule(label, "spdx", "", 50, 1.0, False), start, stop.end() if stop else term.end(1))
+            start = at = term.end()
+            if not term[2]:
+                break
+
+
 def unsuppressed(matches: list[Match]) -> list[Match]:
     """Matches, base ones aside, that don't lie inside one of higher priority or a longer one."""
     kept: list[Match] = []
@@ -207,7 +230,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     non-ASCII characters; A-Z count as a-z. Null and empty texts have no words and no matches.
     """
     ordered = rules()
-    names = sorted({rule.keyword for rule in ordered})
+    names = sorted({rule.keyword for rule in ordered} | {"spdx"})
     keyword = pa.array(names)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,6 +251,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
                     # one character per byte keeps places in step; bytes beyond ASCII stay word characters
                     plain = data.decode("latin-1") + " "
                     hits = [Match(ordered[r], *m.span()) for r in due for m in compiled[r].finditer(plain)]
+                    hits += declared(plain)
                     starts = (found.start[found.cuts[i] : found.cuts[i + 1]] - texts.bounds[i]).tolist()
                     for rule, start, stop in sorted(unsuppressed(hits), key=lambda m: m.start):
                         matches[i].append({

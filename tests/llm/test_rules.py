@@ -31,6 +31,22 @@ def test_license_labels(spark):
     assert len(rules()) > 200
 
 
+def test_spdx_tags(spark):
+    cases = {
+        "// SPDX-License-Identifier: MIT\nint main": ["mit"],
+        "# SPDX-License-Identifier: Apache-2.0": ["apache-2.0"],
+        "/* SPDX-License-Identifier: MPL-2.0 */": ["mpl-2.0"],
+        "<!-- SPDX-License-Identifier: EPL-2.0 -->": ["epl-2.0"],
+        "SPDX-License-Identifier: ISC\r\nor MIT": ["isc"],
+        "SPDX-License-Identifier: BSD-3-Clause": ["bsd-3-clause"],
+        "SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT-0": ["gpl-2.0", "mit-0"],
+        "SPDX-License-Identifier: LGPL-2.1+": ["lgpl-2.1"],
+        "SPDX-License-Identifier: NOASSERTION": [],
+    }
+    for (text, labels), matches in zip(cases.items(), found(spark, cases)):
+        assert sorted(m.label for m in matches) == labels, text
+
+
 def test_base_phrases(spark):
     rng = random.Random(1)
     texts = ["".join(rng.choice(["CC", "by", "all", "rights", "reserved", "é", "general", "public", "license", "x"])
