@@ -16,9 +16,15 @@ from pyspark.sql import functions as F
 
 from keyfold.llm.components import saved
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+"
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?:eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+(?:\.[A-Za-z0-9_-]++)?|[A-Za-z0-9+/_=-]{16,}+)"
+#: Keys that their form gives away: cloud, code host, chat and payment keys, and JSON web tokens.
+KEY = (r"^(?:(?:AKIA|ASIA)[0-9A-Z]{16}|AIza[A-Za-z0-9_-]{35}|gh[pousr]_[A-Za-z0-9]{36,}|github_pat_[A-Za-z0-9_]{60,}|glpat-[A-Za-z0-9_-]{20,}"
+       r"|xox[abeoprs]-[A-Za-z0-9-]{10,}|[rs]k_live_[A-Za-z0-9]{16,}|npm_[A-Za-z0-9]{36}|eyJ[A-Za-z0-9_-]+\..*)$")
 NAMED = r"(?i)(token|secret|passw(or)?d|pwd|api.?key|access.?key|auth|credential|private.?key)\w*\W{0,6}$"
-HARMLESS = r"(?i)(example|sample|dummy|placeholder|checksum|sha\d*|md5|commit|uuid|test|mock|fixture)"
+HARMLESS = r"(?i)(?<![a-z])(example|sample|dummy|placeholder|checksum|sha\d*|md5|commit|uuid|test|mock|fixture)s?(?![a-z])"
+#: Mail addresses and domains, whole or cut off: their words say nothing about a secret beside them.
+ADDRESS = r"[\w.%+-]*+@[\w.-]*+|(?<![\w-])(?:[\w-]++\.)++[A-Za-z]{2,}+"
+NEAR = 40
 TREES, DEPTH = 12, 5
 
 
@@ -38,20 +44,27 @@ def find_candidates(docs: DataFrame, dictionary: list[str]) -> DataFrame:
     """`docs` with `pieces`, the text between candidates, and `candidates` with the features of each one.
 
     Features: length, kinds of characters in turn and share of digits, share of letters that dictionary
-    words cover, whether the document's `source` looks like a test or an example, and whether the words
-    before name a secret or the words around speak of something harmless.
+    words cover, whether the document's `source` looks like a test or an example, whether the words before
+    name a secret, whether the words around speak of something harmless, and whether the candidate has the
+    form of a known kind of key.
     """
     covered = "|".join(sorted(dictionary, key=lambda word: (-len(word), word))) or "(?!)"
     source = F.coalesce(F.col("source").cast("string"), F.lit("")) if "source" in docs.columns else F.lit("")
 
     def candidate(text: Column, at: Column) -> Column:
         size = F.length(text).cast("double")
-        before, after = F.right(F.get("pieces", at), F.lit(40)), F.left(F.get("pieces", at + 1), F.lit(40))
+        left, right = F.get("pieces", at), F.get("pieces", at + 1)
+        before, after = F.right(left, F.lit(NEAR)), F.left(right, F.lit(NEAR))
+        # a word that the limit may have cut is left out
+        around = F.concat(
+            F.when(F.length(left) > NEAR, F.regexp_replace(before, "^[A-Za-z]++", "")).otherwise(before), F.lit(" "),
+            F.when(F.length(right) > NEAR, F.regexp_replace(after, "(?<![A-Za-z])[A-Za-z]++$", "")).otherwise(after),
+        )
         features = [
             size, _runs(text) / size, F.length(F.regexp_replace(text, "[^0-9]", "")) / size,
             1 - F.length(F.regexp_replace(F.lower(text), covered, "")) / size,
             F.col("source_path").rlike(HARMLESS).cast("double"), before.rlike(NAMED).cast("double"),
-            F.concat(before, F.lit(" "), after).rlike(HARMLESS).cast("double"),
+            F.regexp_replace(around, ADDRESS, "").rlike(HARMLESS).cast("double"), text.rlike(KEY).cast("double"),
         ]
         return F.struct(text.alias("text"), F.array(*features).alias("features"))
 
@@ -62,9 +75,9 @@ def find_candidates(docs: DataFrame, dictionary: list[str]) -> DataFrame:
 
 
 def seed_labels(candidates: DataFrame) -> DataFrame:
-    """First labels for `candidates(text, features)`: a mixed string right after a secret's name is a secret."""
+    """First labels for `candidates(text, features)`: a known kind of key, or a mixed string right after a secret's name."""
     mixed = F.col("text").rlike("[0-9]") & F.col("text").rlike("[A-Za-z]") & (F.col("features")[3] < 0.5)
-    is_secret = (F.col("features")[5] == 1) & (F.col("features")[6] == 0) & mixed
+    is_secret = (F.col("features")[6] == 0) & ((F.col("features")[7] == 1) | (F.col("features")[5] == 1) & mixed)
     return candidates.withColumn("label", is_secret.cast("double"))
 
 
@@ -95,8 +108,9 @@ def train_forest(labelled: DataFrame) -> str:
 def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, sample: int = 20_000) -> DataFrame:
     """`docs` with `pieces` and `findings`, an array of `text, start, probability, is_secret`.
 
-    A candidate is a run of 16 or more letters, digits and `+/_=-`; `start` counts characters from 0. It is
-    a secret if at least half of the forest says so. The forest learns from `labelled(features, label)`
+    A candidate is a run of 16 or more letters, digits and `+/_=-`, or a JSON web token; `start` counts
+    characters from 0. It is a secret if at least half of the forest says so, or if it has the form of a known
+    kind of key and nothing harmless beside it. The forest learns from `labelled(features, label)`
     findings, or from first labels in a sample of `sample` documents (those with the smallest hashes of
     their ids), which also gives the dictionary. A null text has null `findings`. Existing columns of the
     two names are replaced.
@@ -109,7 +123,8 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, sample: int
         # an outer `inline` brings no filter on the array, which would work it out a second time
         candidates = find_candidates(some, dictionary).select(F.inline_outer("candidates"))
         labelled = seed_labels(candidates.filter("text is not null"))
-    forest = train_forest(labelled)
+    # a sample without such keys can't teach the forest about them
+    forest = f"if(c.features[7] = 1D and c.features[6] = 0D, 1D, {train_forest(labelled)})"
     start = "aggregate(slice(pieces, 1, i + 1), 0, (n, p) -> n + length(p)) + aggregate(slice(candidates, 1, i), 0, (n, p) -> n + length(p.text))"
     finding = f"named_struct('text', c.text, 'start', {start}, 'probability', {forest})"
     findings = f"transform(transform(candidates, (c, i) -> {finding}), c -> named_struct('text', c.text, 'start', c.start, 'probability', c.probability, 'is_secret', c.probability >= 0.5D))"

@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from keyfold.llm.secret_scan import redact_secrets, scan_secrets
+from keyfold.llm.secret_scan import find_candidates, redact_secrets, scan_secrets
 from keyfold.llm.surrogates import permuted, replace_personal_data
 
 
@@ -38,6 +38,31 @@ def test_secrets(spark):
     assert redact_secrets(table.limit(0)).count() == 0
 
 
+def test_keys_without_a_name(spark):
+    """All keys are made up."""
+    rng = random.Random(5)
+    some = lambda n: "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", k=n))
+    keys = ["AKIA" + some(16), "ghp_" + some(36), f"eyJ{some(20)}.eyJ{some(30)}.{some(43)}"]
+    rows = made_up_rows()[0] + [(1000 + i, f"use Bearer {key} from now on") for i, key in enumerate(keys)]
+    table = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in redact_secrets(table).filter("doc_id >= 1000").collect()}
+    assert clean == {1000 + i: "use Bearer <SECRET> from now on" for i in range(3)}
+    # with a sample that holds none of them
+    assert redact_secrets(table, sample=1).filter("doc_id >= 1000 and text like '%<SECRET>%'").count() == 3
+
+
+def test_harmless_words(spark):
+    """Only whole words beside the made-up token count, and those of addresses don't."""
+    token = "0123456789abcdef0123"
+    cases = {
+        f"edshat latest token = {token} ": 0, f"a.b@mail6.example.com token = {token} www.example.org": 0,
+        f"x{'y' * 20} contest token = {token} {'z ' * 18}shadow": 0, f"example token = {token}": 1, f"token = {token} (test)": 1,
+    }
+    table = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    rows = find_candidates(table, ["the"]).orderBy("doc_id").collect()
+    assert [r.candidates[-1].features[6] for r in rows] == list(cases.values())
+
+
 def test_surrogates(spark):
     texts = [
         "mail ción.9@mail7.example.com, or +1 (017) 555-7713 or 10.0.255.1. Card 4111111111111111!! 4111 1111 1111 1112",
