@@ -20,6 +20,9 @@ URL_RULES = [
     ("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"),
 ]
 
+#: A run of letters, digits and characters beyond ASCII.
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -122,10 +125,16 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def drop_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without ten consecutive words of a benchmark item."""
+    """Documents without ten consecutive words of a benchmark item.
+
+    An item of fewer words may stand in any text, so it counts only where such items make up over half of it.
+    """
     docs, columns = _identified(docs), docs.columns
-    found = find_benchmarks(docs.select(F.col("_id").alias("doc_id"), "text"), _table(spark, folder, "benchmark"))
-    hits = found.filter("n_hit > 0").select(F.col("doc_id").alias("_id")).distinct()
+    kind = F.when(F.size(F.regexp_extract_all("text", F.lit(WORD), 0)) < 10, "short ").otherwise("long ")
+    items = _table(spark, folder, "benchmark").select(F.concat(kind, F.col("item_id").cast("string")).alias("item_id"), "text")
+    found = find_benchmarks(docs.select(F.col("_id").alias("doc_id"), "text"), items, size=10)
+    copied = F.exists("items", lambda item: item.startswith("long ")) | (F.col("n_hit") * 2 > F.col("n_words"))
+    hits = found.filter((F.col("n_hit") > 0) & copied).select(F.col("doc_id").alias("_id")).distinct()
     return docs.join(hits, "_id", "left_anti").select(*columns)
 
 

@@ -27,3 +27,12 @@ def test_pipeline(spark):
     assert last.columns == [*docs.columns, "pieces", "scores"]
     assert 0 < last.count() < docs.count()
     assert last.filter("text rlike 'token = \"[0-9a-f]{40}'").count() == 0
+
+
+def test_short_benchmark_items(spark, scratch):
+    long = "one two three four five six seven eight nine ten eleven"
+    items = [(1, "Paris"), (2, "the answer is yes"), (3, long)]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    texts = ["We went to Paris in May", "I think the answer is yes, but who knows it", "The answer is: yes!", f"so {long} {'more ' * 30}", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r.doc_id for r in jobs.drop_benchmarks(spark, docs, scratch).collect()) == [0, 1, 4]
