@@ -112,13 +112,13 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, sample: int
     characters from 0. It is a secret if at least half of the forest says so, or if it has the form of a known
     kind of key and nothing harmless beside it. The forest learns from `labelled(features, label)`
     findings, or from first labels in a sample of `sample` documents (those with the smallest hashes of
-    their ids), which also gives the dictionary. A null text has null `findings`. Existing columns of the
+    their ids). The dictionary is counted over all of `docs`. A null text has null `findings`. Existing columns of the
     two names are replaced.
     """
     docs = docs.drop("pieces", "findings", "candidates", "source_path", "found")
     ids = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).distinct()
     some = docs.join(F.broadcast(ids), "doc_id", "left_semi")
-    dictionary = common_words(some)
+    dictionary = common_words(docs)
     if labelled is None:
         # an outer `inline` brings no filter on the array, which would work it out a second time
         candidates = find_candidates(some, dictionary).select(F.inline_outer("candidates"))

@@ -51,6 +51,13 @@ def test_keys_without_a_name(spark):
     assert redact_secrets(table, sample=1).filter("doc_id >= 1000 and text like '%<SECRET>%'").count() == 3
 
 
+def test_dictionary_of_all_documents(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr("keyfold.llm.secret_scan.find_candidates", lambda docs, words: seen.append(words) or find_candidates(docs, words))
+    scan_secrets(spark.createDataFrame([(i, f"word{'abcdef'[i]}") for i in range(6)], "doc_id long, text string"), sample=1)
+    assert seen[-1] == [f"word{c}" for c in "abcdef"]
+
+
 def test_harmless_words(spark):
     """Only whole words beside the made-up token count, and those of addresses don't."""
     token = "0123456789abcdef0123"
