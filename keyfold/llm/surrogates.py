@@ -18,11 +18,22 @@ MAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{
 IP = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)"
 PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
 CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
-TITLE = r"(?:Mrs?|Ms|Mister|Herr|Frau|Monsieur|Madame|Señora?|господин|госпожа)\.? "
-NAME = rf"(?=\p{{Lu}})(?<=\b{TITLE})\p{{Lu}}[\p{{L}}'-]++(?: \p{{Lu}}[\p{{L}}'-]++)?"
-ENTITY = "|".join((MAIL, IP, PHONE, CARD, NAME))
-HINT = rf"[0-9@]|{TITLE}"
-FEMALE = r"(?:Mrs|Ms|Frau|Madame|Señora|госпожа)\.? $"
+#: Without a country code: an area code in brackets or with a leading zero, or three groups as in 555-123-4567.
+NATIONAL = (r"(?<![\w(+./-])(?:\(\d{2,5}\) ?\d{3,4}(?:[ -]?\d{2,4}){0,2}|0\d{2,4}[ /-]\d{3,4}(?:[ -]?\d{2,4}){0,2}"
+            r"|\d{3}[-.]\d{3}[-.]\d{4})(?![-./]?\d)")
+TITLE = (r"(?:Mrs?|Ms|Miss|Mister|Dr|Doctor|Doktor|Prof|Professor|Sir|Herrn?|Frau|Monsieur|Madame|Mademoiselle|Señora?|Señorita|Don|Doña"
+         r"|господин|госпожа|доктор)\.? ")
+WOMEN = ("Alice|Amanda|Amy|Ana|Angela|Anna|Anne|Barbara|Birgit|Camille|Carmen|Carol|Charlotte|Christine|Claire|Claudia|Deborah|Diana|Elena|Elisabeth"
+         "|Elizabeth|Emily|Emma|Eva|Helen|Isabel|Jane|Jennifer|Jessica|Julia|Julie|Karen|Katharina|Laura|Linda|Lisa|Lucía|Margaret|Maria|María|Marie|Mary"
+         "|Monika|Nancy|Nathalie|Nicole|Olivia|Patricia|Petra|Rachel|Sabine|Sandra|Sarah|Sofia|Sophie|Susan|Susanne|Ursula|Анна|Елена|Ирина|Мария|Наталья|Ольга|Татьяна")
+MEN = ("Alexander|Andreas|Andrew|Anthony|Antonio|Brian|Carlos|Charles|Christian|Christopher|Daniel|David|Edward|Eric|Francisco|Frank|François|George|Hans"
+       "|Henry|Jacques|James|Javier|Jean|John|José|Joseph|Juan|Jürgen|Kevin|Klaus|Luis|Manuel|Martin|Matthew|Michael|Michel|Miguel|Nicolas|Paul|Pedro|Peter"
+       "|Philippe|Pierre|Richard|Robert|Ronald|Stefan|Stephen|Steven|Thomas|Timothy|William|Wolfgang|Александр|Алексей|Андрей|Дмитрий|Иван|Михаил|Сергей")
+WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{L}++(?:-\p{Lu}\p{L}++)*+"
+NAME = rf"(?=\p{{Lu}})(?:(?<=\b{TITLE}){WORD}(?: {WORD})?|(?<!\p{{L}})(?:{WOMEN}|{MEN}) {WORD})"
+ENTITY = "|".join((MAIL, IP, PHONE, CARD, NATIONAL, NAME))
+HINT = rf"[0-9@]|{TITLE}|(?:{WOMEN}|{MEN}) \p{{Lu}}"
+FEMALE = r"(?:Mrs|Ms|Miss|Frau|Madame|Mademoiselle|Señora|Señorita|Doña|госпожа)\.? $"
 
 #: Letters and digits move within their own line.
 ALPHABETS = [
@@ -104,7 +115,7 @@ def _ip(text: Column, key: Column) -> Column:
 def _name_parts(name: Column, before: Column) -> Column:
     """The words of a name, each with the kind of names that may stand for it."""
     script = F.when(name.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
-    gender = F.when(before.rlike(FEMALE), "female").otherwise("male")
+    gender = F.when(before.rlike(FEMALE) | name.rlike(f"^(?:{WOMEN}) "), "female").otherwise("male")
     words = F.split(name, " ")
     last = F.size(words) - 1
     kind = lambda at: F.concat_ws(" ", script, F.when(at == last, "family").otherwise(gender))
@@ -132,8 +143,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """`docs` with surrogates in `text`, and `entities`: an array of `type`, `start` and `surrogate`.
 
     Types are `mail`, `ip`, `phone`, `card` and `name` (one or two capitalized words after a title such as
-    `Mrs`). `start` counts characters of the new text from 0. Mail surrogates end in `.example`, phone numbers
-    keep their country code, card numbers their checksum. The same `key` gives the same surrogates in any run.
+    `Mrs`, a common given name with the word after it, and every other mention of these words). `start` counts characters of the new text from 0. Mail surrogates end in `.example`, phone numbers
+    keep their country code or leading zero, card numbers their checksum. The same `key` gives the same surrogates in any run.
     If a surrogate happens to be another value that the document already holds, all its values are permuted
     with a second key. Characters of other scripts stay as they are in mail addresses. A null text has null
     `entities`; an existing column of that name is replaced.
@@ -142,19 +153,19 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     columns, hint, none = docs.columns, F.col("text").rlike(HINT), F.expr("cast(array() as array<string>)")
     docs = docs.withColumns({
         "_pieces": F.when(hint, F.split("text", ENTITY)).otherwise(F.array("text")),
-        "_found": F.when(hint, F.regexp_extract_all("text", F.lit(f"({ENTITY})"), 1)).when(~hint, none),
+        "_found": F.when(hint, F.regexp_extract_all("text", F.lit(ENTITY), 0)).when(~hint, none),
     })
 
     def kind(value: Column) -> Column:
-        return (F.when(value.contains("@"), "mail").when(value.startswith("+"), "phone")
-                .when(value.rlike(r"^\d+\.\d+\.\d+\.\d+$"), "ip").when(value.rlike(r"^\d"), "card").otherwise("name"))
+        return (F.when(value.contains("@"), "mail").when(value.rlike(r"^[+(]"), "phone").when(value.rlike(r"^\d+\.\d+\.\d+\.\d+$"), "ip")
+                .when(value.rlike(r"^(?:\D*\d){13}"), "card").when(value.rlike(r"^\d"), "phone").otherwise("name"))
 
     def surrogates(key: Column) -> Column:
         def surrogate(value: Column, at: Column) -> Column:
             type_, parts = kind(value), _name_parts(value, F.get("_pieces", at))
-            name = lambda p: F.filter("_names", lambda n: (n.kind == p.kind) & (n.word == p.word))[0]["stand_in"]
+            name = lambda p: F.filter("_names", lambda n: n.word == p.word)[0]["stand_in"]
             # a phone number keeps its country code; a card number gets its last digit from the others
-            code = F.regexp_extract(value, r"^\+\d+", 0)
+            code = F.when(type_ == "phone", F.regexp_extract(value, r"^(?:\+\d+|\(?0)", 0)).otherwise("")
             size = F.length(value) - F.length(code) - F.when(type_ == "card", 1).otherwise(0)
             body = F.substring(value, F.length(code) + 1, size)
             check = lambda new: ((F.right(value, F.lit(1)).try_cast("int") - _luhn(body) + _luhn(new) + 10) % 10).cast("string")
@@ -166,6 +177,13 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     names = F.transform("_found", lambda v, at: F.when(kind(v) == "name", _name_parts(v, F.get("_pieces", at))))
     docs = docs.withColumn("_names", _chosen(F.flatten(F.filter(names, lambda p: p.isNotNull())), F.lit(key)))
+    # with the names known, the text is cut again at every mention of one of their words
+    mention = F.concat(F.lit(f"{ENTITY}|(?<!\\p{{L}})(?:"), F.array_join("_names.word", "|"), F.lit(r")(?!\p{L})"))
+    named = F.size("_names") > 0
+    docs = docs.withColumns({
+        "_pieces": F.when(named, F.split("text", mention)).otherwise(F.col("_pieces")),
+        "_found": F.when(named, F.regexp_extract_all("text", mention, 0)).otherwise(F.col("_found")),
+    })
     keys = F.array(F.lit(key), F.lit(key + "\x1f2"))
     retry = lambda new, key: F.when(F.arrays_overlap(new, "_found"), surrogates(key)).otherwise(new)
     docs = docs.withColumn("_new", F.aggregate(keys, F.col("_found"), retry))

@@ -94,6 +94,20 @@ def test_surrogates(spark):
     assert replace_personal_data(table.limit(0), "key").count() == 0
 
 
+def test_names_and_numbers_in_plain_text(spark):
+    """People and numbers are made up."""
+    texts = ["John Smith called Dr Weber at (030) 123 4567.", "Mrs Anna Weber came. Later Weber left, and Anna's bag stayed.",
+             "Call 555-123-4567 or 030/1234567 on 2020-10-12."]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = replace_personal_data(table, "key").orderBy("doc_id").collect()
+    assert [[e.type for e in r.entities] for r in rows] == [["name", "name", "phone"], ["name"] * 3, ["phone"] * 2]
+    assert not re.search("John|Smith|Weber|Anna|123.?4567", " ".join(r.text for r in rows))
+    assert all(r.text[e.start : e.start + len(e.surrogate)] == e.surrogate for r in rows for e in r.entities)
+    first, family = rows[1].entities[0].surrogate.split()
+    assert rows[1].text == f"Mrs {first} {family} came. Later {family} left, and {first}'s bag stayed."
+    assert rows[2].text.endswith(" on 2020-10-12.")
+
+
 def test_permutation_has_no_collisions(spark):
     numbers = spark.range(0, 10_000).select(F.lpad(F.col("id").cast("string"), 4, "0").alias("n"))
     assert numbers.select(permuted(F.col("n"), F.lit("k")).alias("m")).filter("m rlike '^[0-9]{4}$'").distinct().count() == 10_000
