@@ -15,6 +15,8 @@ from keyfold.llm.secret_scan import redact_secrets, scan_secrets
 from keyfold.llm.severity import judge_severity
 from keyfold.llm.surrogates import replace_personal_data
 from keyfold.llm.url_rules import judge_urls
+from keyfold.llm.warc import page_number, read_archives, write_archives
+from keyfold.session import work_folder
 
 URL_RULES = [
     ("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"),
@@ -103,6 +105,17 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, then read the archives back, check every digest and list what they hold."""
+    archives = write_archives(_table(spark, folder, "pages"), work_folder(spark, "archives"))
+    found = read_archives(archives, payloads=False)
+    sound = F.when(F.col("error").isNotNull(), F.raise_error(F.concat("archive", F.lit(": "), "error")).cast("long"))
+    return found.select(
+        sound.otherwise(page_number("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page_number("refers_to").alias("refers_to"),
+    )
+
+
 def _identified(docs: DataFrame) -> DataFrame:
     """`docs` with `_id`: its `doc_id`, or for a row without one a number from its text."""
     by_text = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
