@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyfold.llm.alignment import align_tokens
 from keyfold.llm.licenses import scan_licenses
 from keyfold.llm.near_copies import near_copies
 from keyfold.llm.phrase_index import find_benchmarks
@@ -105,6 +106,12 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer lie over each other in each document."""
+    found = align_tokens(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages, then read the archives back, check every digest and list what they hold."""
     archives = write_archives(_table(spark, folder, "pages"), work_folder(spark, "archives"))
