@@ -30,7 +30,9 @@ from keyfold.llm.tokens import ByteTokens, PieceTokens, tokenizer_file
 PARTS = 64
 #: Runs that are merged, or get their counts, at a time.
 FAN = 16
-BLOCK_BYTES = 8 << 20
+#: Documents that share runs, and those whose tokens are held at once. A longer text comes alone.
+BLOCK_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 BLOCK_ROWS = 1 << 16
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 DOC = "struct<doc_id: bigint, n_a: bigint, n_b: bigint, n_groups: bigint, n_links: bigint, groups_sha256: string>"
@@ -111,12 +113,12 @@ class Aligner:
         return counts, digests, links
 
 
-def _blocks(column: pa.Array) -> Iterator[tuple[int, int]]:
+def _slices(column: pa.Array, size: int) -> Iterator[tuple[int, int]]:
     ends = np.cumsum(pa.compute.binary_length(column.fill_null("")).to_numpy().astype(np.int64))
     start = 0
     while start < len(column):
         done = ends[start - 1] if start else 0
-        stop = min(max(start + 1, int(np.searchsorted(ends, done + BLOCK_BYTES))), start + BLOCK_ROWS)
+        stop = min(max(start + 1, int(np.searchsorted(ends, done + size))), start + BLOCK_ROWS)
         yield start, stop
         start = stop
 
@@ -127,12 +129,20 @@ def _runs(batches: Iterator[pa.RecordBatch], first: bytes, second: bytes) -> Ite
     names = ["doc_id", *COUNTS, "groups_sha256"]
     width = aligner.width
     for batch in batches:
-        for start, stop in _blocks(batch.column(1)):
+        for start, stop in _slices(batch.column(1), BLOCK_BYTES):
             ids, texts = (column.slice(start, stop - start) for column in batch.columns)
-            counts, digests, (doc, a, b) = aligner.align(texts)
-            rows = pa.StructArray.from_arrays([ids, *map(pa.array, counts), pa.array(digests, pa.string())], names)
+            counts, digests, found = [], [], []
+            for low, high in _slices(texts, SLICE_BYTES):
+                numbers, named, (doc, a, b) = aligner.align(texts.slice(low, high - low))
+                counts.append(numbers)
+                digests += named
+                record = (((a % PARTS) * width + a) * width + b) * BLOCK_ROWS + doc + low
+                found.append(np.unique(record, return_counts=True))
+            records, times = map(np.concatenate, zip(*found))
+            order = np.argsort(records, kind="stable")
+            records, times = records[order], times[order].astype(np.uint32)
+            rows = pa.StructArray.from_arrays([ids, *map(pa.array, np.concatenate(counts, axis=1)), pa.array(digests, pa.string())], names)
             block = [(None, None, None, rows)]
-            records, times = np.unique((((a % PARTS) * width + a) * width + b) * BLOCK_ROWS + doc, return_counts=True)
             pairs, at = np.unique(records // BLOCK_ROWS, return_index=True)
             size = np.diff(np.append(at, len(records)))
             part = pairs // (width * width)
@@ -140,7 +150,7 @@ def _runs(batches: Iterator[pa.RecordBatch], first: bytes, second: bytes) -> Ite
                 low, high = np.searchsorted(part, [value, value + 1])
                 inside = slice(at[low], at[high] if high < len(at) else len(records))
                 docs = (records[inside] % BLOCK_ROWS).astype(np.uint16)
-                packed = pack(pairs[low:high], size[low:high]), pack(docs, times[inside].astype(np.uint32))
+                packed = pack(pairs[low:high], size[low:high]), pack(docs, times[inside])
                 block.append((value, *packed, None))
             parts, heads, bodies, tables = zip(*block)
             offsets = pa.array([0] + [len(rows)] * len(block), pa.int32())

@@ -32,6 +32,7 @@ ARCHIVE_BYTES = 1 << 30
 BREAK = b"\r\n"
 #: Payloads that repeat most are looked up in a table of so many rows, which every task gets.
 COMMON = 1000
+MOST_TASKS = 20_000
 PAGE_ID = "urn:page:"
 SAME = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = (
@@ -263,5 +264,4 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
     listed = archives.select("archive").filter("archive is not null")
-    # one task an archive, as far as there are tasks
-    return listed.repartition(F.xxhash64("archive")).mapInArrow(read, RECORD)
+    return listed.repartition(min(max(1, listed.count()), MOST_TASKS)).mapInArrow(read, RECORD)
