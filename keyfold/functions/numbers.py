@@ -20,11 +20,6 @@ JAVA_DOUBLE_PATTERN = (
 )
 
 
-def is_java_double(text: Column | str) -> Column:
-    """True where ``Double.parseDouble`` would accept the text."""
-    return java_trim(text).rlike(JAVA_DOUBLE_PATTERN)
-
-
 def java_double(text: Column | str) -> Column:
     """The value ``Double.parseDouble`` gives, or NULL where it would throw.
 

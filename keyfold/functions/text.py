@@ -61,14 +61,6 @@ def java_split(c: Column | str, sep: str, limit: int = -1) -> Column:
     return F.when(c == "", F.array(F.lit(""))).when(body == "", empty).otherwise(pieces)
 
 
-def java_split_count(c: Column | str, sep: str) -> Column:
-    """Number of items ``String.split(sep)`` yields, without building them."""
-    c = _col(c)
-    body = F.rtrim(c, F.lit(sep))
-    n = F.length(body) - F.length(F.replace(body, F.lit(sep), F.lit(""))) + 1
-    return F.when(c == "", F.lit(1)).when(body == "", F.lit(0)).otherwise(n)
-
-
 def cut_first(c: Column | str, sep: str = "\t") -> tuple[Column, Column]:
     """Cut at the first ``sep``: (before, after); with none, (all, "")."""
     c = _col(c)

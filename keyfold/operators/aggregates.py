@@ -19,15 +19,6 @@ def sum_by_key(df: DataFrame, key: str, value: str, out: str = "total") -> DataF
     return df.groupBy(key).agg(F.sum(value).alias(out))
 
 
-def exact_sum_by_key(df: DataFrame, key: str, value: Column, out: str = "total") -> DataFrame:
-    """Exact decimal sum of ``value`` per key, returned as the nearest double.
-
-    Decimal addition does not depend on the order in which partial sums meet,
-    so the result is the same for any partitioning.
-    """
-    return df.groupBy(key).agg(F.sum(value).cast("double").alias(out))
-
-
 def pipe_join(pairs: Column, sep: str = "|") -> Column:
     """``|v1|v2...`` from a sorted array of ``(_v, _n)`` structs, each value ``_n`` times."""
     repeated = F.flatten(F.transform(pairs, lambda s: F.array_repeat(s["_v"], s["_n"].cast("int"))))

@@ -24,9 +24,10 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from keyfold.functions.numbers import is_finite, java_double, to_cents, whole_units
+from keyfold.functions.numbers import java_double
 from keyfold.functions.text import java_trim
 from keyfold.operators import aggregates, records
+from keyfold.operators.exact import exact_double, exact_sums
 from keyfold.session import checkpoint_root, work_folder
 from keyfold.sources.tables import LINE_KEY, dedupe_lines, read_table, strip_line_bom
 
@@ -176,25 +177,8 @@ def sales_by_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return total_by(unique.where(F.col("payment").isNotNull()), "payment")
 
 
-ROUNDINGS = (None, "cents", "whole_units")
-
-
-# Decimal sums have room for 10^12 amounts below this; larger ones are whole
-# numbers already and are added as doubles.
-LARGE_AMOUNT = 1e24
-
-
-def _total(amount: Column, rounding: str | None) -> Column:
-    """The aggregate that adds up counted amounts; NULL amounts take no part."""
-    if rounding is None:
-        return F.sum(amount)
-    if rounding not in ROUNDINGS:
-        raise ValueError(f"rounding must be one of {ROUNDINGS}")
-    amount = F.when(is_finite(amount), amount)
-    large = F.abs(amount) >= LARGE_AMOUNT
-    exact = F.sum(F.when(~large, to_cents(amount) if rounding == "cents" else whole_units(amount))).cast("double")
-    beyond = F.sum(F.when(large, amount))
-    return F.when(beyond.isNull(), exact).otherwise(beyond + F.coalesce(exact, F.lit(0.0)))
+#: Decimal places kept by the exact totals.
+ROUNDINGS = {"cents": 2, "whole_units": 0}
 
 
 def category_totals(lines: DataFrame, rounding: str | None = None, by: str = "category") -> DataFrame:
@@ -210,18 +194,18 @@ def category_totals(lines: DataFrame, rounding: str | None = None, by: str = "ca
     * ``"whole_units"``: each amount cut toward zero, summed exactly.
 
     The exact sums leave out NaN and infinite amounts and do not depend on
-    partitioning, except that amounts from 1e24 on are added as doubles. Output: ``<by>, total``.
+    partitioning. Output: ``<by>, total``.
     """
     parsed = parse_register_lines(lines)
     if all(c in lines.columns for c in LINE_KEY):
         parsed = dedupe_lines(parsed.select(*LINE_KEY, by, "amount", "status"))
     # a conditional aggregate rather than a filter, which would be pushed down and run the parse twice
-    takes_part = F.col("status") == COUNTED
-    if rounding is not None:
-        takes_part &= is_finite("amount")
-    amount = F.when(takes_part, F.col("amount"))
-    totals = parsed.groupBy(by).agg(_total(amount, rounding).alias("total"), F.count(amount).alias("_n"))
-    return totals.where(F.col("_n") > 0).drop("_n")
+    amount = F.when(F.col("status") == COUNTED, F.col("amount"))
+    if rounding is None:
+        totals = parsed.groupBy(by).agg(F.sum(amount).alias("total"), F.count(amount).alias("_n"))
+        return totals.where(F.col("_n") > 0).drop("_n")
+    totals = exact_sums(parsed.select(by, amount.alias("amount")), [by], places=ROUNDINGS[rounding])
+    return totals.select(by, exact_double("exact", ROUNDINGS[rounding]).alias("total"))
 
 
 def sales_by_category_cents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -241,11 +225,17 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 
 def rejected_purchase_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine of the distinct lines that the totals silently drop."""
+    """Write category totals and, beside them, a quarantine of the distinct lines that they drop; return the quarantine.
+
+    Both tables are new folders, ``totals`` and ``quarantine``, under the session's work folder.
+    """
+    target = work_folder(spark, "category-totals")
+    category_totals(_landed(spark, tables_dir)).write.parquet(f"{target}/totals")
     parsed = parse_register_lines(_landed(spark, tables_dir), keep=("line",))
     # through `inline` the parsed row is worked out once, and the filter stays below the shuffle
     parsed = parsed.select(F.inline(F.array(F.struct(*LINE_KEY, "line", "status"))))
-    return rejected_lines(dedupe_lines(parsed.where(F.col("status") != COUNTED)))
+    rejected_lines(dedupe_lines(parsed.where(F.col("status") != COUNTED))).write.parquet(f"{target}/quarantine")
+    return spark.read.parquet(f"{target}/quarantine")
 
 
 def load_report(parsed: DataFrame) -> DataFrame:

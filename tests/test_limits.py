@@ -1,6 +1,8 @@
 """Very large amounts, many lines, tables of several files, and NaN keys."""
 
 import math
+import random
+from decimal import ROUND_DOWN, ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
 
@@ -18,6 +20,19 @@ def test_large_amounts_stay_in_exact_totals(spark, rounding):
     assert got == {"a": 1e40, "b": 1e40, "c": 2.7e36, "d": 1.5 if rounding == "cents" else 1.0}
 
 
+@pytest.mark.parametrize(("places", "rounding"), [(2, "cents"), (0, "whole_units")])
+def test_exact_totals_of_any_doubles(spark, places, rounding):
+    rng = random.Random(places)
+    kinds = [lambda: rng.uniform(-200, 200), lambda: 0.5 + rng.randrange(99), lambda: rng.uniform(-1, 1) * 10.0 ** rng.randrange(309)]
+    groups = {str(i): [rng.choice(kinds)() for _ in range(rng.randrange(1, 30))] for i in range(60)}
+    groups |= {"cancels": [1e40, 1e24, -1e40], "all gone": [1.5e300, -1.5e300], "largest": [1.7976931348623157e308, -1e24, -0.01], "below": [-1e30, 0.25]}
+    lines = [(f"2016-01-01\t10:00\tRome\t{c}\t{x!r}\tCash",) for c, xs in groups.items() for x in xs]
+    got = dict(map(tuple, category_totals(spark.createDataFrame(lines, "line string"), rounding).collect()))
+    with localcontext(prec=700):
+        way = ROUND_HALF_UP if places else ROUND_DOWN
+        assert got == {c: float(sum(Decimal(repr(x)).quantize(Decimal(10) ** -places, way) for x in xs)) for c, xs in groups.items()}
+
+
 def test_stream_reads_a_table_of_part_files(spark, scratch):
     line = lambda c: f"2016-01-01\t10:00\tRome\t{c}\t2.5\tCash"
     rows = [("f", i, line("ab"[i % 2]), "\n", None) for i in range(30)]
