@@ -73,3 +73,13 @@ def cut_first(c: Column | str, sep: str = "\t") -> tuple[Column, Column]:
 def tokens(c: Column | str) -> Column:
     """Whitespace tokens of a text, as ``StringTokenizer`` returns them."""
     return F.regexp_extract_all(_col(c), F.lit(TOKEN_PATTERN), 0)
+
+
+def plain_word(c: Column | str) -> Column:
+    """A token without the characters at its ends that are no letters, marks or numbers, in Unicode lower case."""
+    kept = r"[\p{L}\p{M}\p{N}]"
+    return F.lower(F.regexp_extract(_col(c), f"(?s){kept}(?:.*{kept})?", 0))
+
+
+def has_letter(c: Column | str) -> Column:
+    return _col(c).rlike(r"\p{L}")

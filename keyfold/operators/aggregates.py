@@ -8,7 +8,7 @@ combines map-side, and only then gathers one key's distinct values.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyfold.operators.records import words
@@ -50,3 +50,15 @@ def word_count(df: DataFrame, col: str = "line") -> DataFrame:
 def word_count_double(df: DataFrame, col: str = "line") -> DataFrame:
     """:func:`word_count` with ``n`` as a double."""
     return word_count(df, col).withColumn("n", F.col("n").cast("double"))
+
+
+def add_medians(counts: DataFrame, by: list[str], value: str, n: str, out: str = "median") -> DataFrame:
+    """``counts`` with the exact median of each group, never interpolated.
+
+    ``counts`` has a row for each distinct value of a group with its number ``n``. The median is the smallest value
+    that at least half of the group doesn't exceed.
+    """
+    group = Window.partitionBy(*by)
+    up_to_here = F.sum(n).over(group.orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
+    counts = counts.withColumn("_reached", up_to_here * 2 >= F.sum(n).over(group))
+    return counts.withColumn(out, F.min(F.when(F.col("_reached"), F.col(value))).over(group)).drop("_reached")

@@ -119,7 +119,7 @@ def _unique(spark: SparkSession, tables_dir: str, *cols: Column | str) -> DataFr
     return dedupe_lines(parsed.select(*LINE_KEY, *cols, "status"))
 
 
-def _counted_unique(spark: SparkSession, tables_dir: str, *cols: Column | str) -> DataFrame:
+def counted_unique(spark: SparkSession, tables_dir: str, *cols: Column | str) -> DataFrame:
     return _unique(spark, tables_dir, *cols).where(F.col("status") == COUNTED)
 
 
@@ -150,7 +150,7 @@ def _unique_fields(spark: SparkSession, tables_dir: str, *cols: str) -> DataFram
 
 def drop_non_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Projected lines whose amount parses: ``file_name, line_no, category, amount``."""
-    return _counted_unique(spark, tables_dir, "category", "amount").drop("status")
+    return counted_unique(spark, tables_dir, "category", "amount").drop("status")
 
 
 def sales_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,7 +160,7 @@ def sales_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sales_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Double sum of the amount per store (field 2, trimmed)."""
-    return total_by(_counted_unique(spark, tables_dir, java_trim("store").alias("store"), "amount"), "store")
+    return total_by(counted_unique(spark, tables_dir, java_trim("store").alias("store"), "amount"), "store")
 
 
 def sales_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,12 +168,12 @@ def sales_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The date written in the line decides, so late lines join their own day.
     """
-    return total_by(_counted_unique(spark, tables_dir, java_trim("sale_date").alias("day"), "amount"), "day")
+    return total_by(counted_unique(spark, tables_dir, java_trim("sale_date").alias("day"), "amount"), "day")
 
 
 def sales_by_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Double sum of the amount per payment field, for lines with six or more fields."""
-    unique = _counted_unique(spark, tables_dir, java_trim("payment").alias("payment"), "amount")
+    unique = counted_unique(spark, tables_dir, java_trim("payment").alias("payment"), "amount")
     return total_by(unique.where(F.col("payment").isNotNull()), "payment")
 
 
@@ -301,7 +301,7 @@ def sales_by_category_and_day(spark: SparkSession, tables_dir: str) -> DataFrame
     The usual daily breakdown of the category totals; late lines join the day
     they name. Output: ``category, day, total``.
     """
-    unique = _counted_unique(spark, tables_dir, "category", java_trim("sale_date").alias("day"), "amount")
+    unique = counted_unique(spark, tables_dir, "category", java_trim("sale_date").alias("day"), "amount")
     return unique.groupBy("category", "day").agg(F.sum("amount").alias("total"))
 
 def store_category_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -313,7 +313,7 @@ def store_category_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     size is the number of stores, never the number of lines.
     Output: ``store, category, total, share``.
     """
-    unique = _counted_unique(spark, tables_dir, java_trim("store").alias("store"), "category", "amount")
+    unique = counted_unique(spark, tables_dir, java_trim("store").alias("store"), "category", "amount")
     cells = unique.groupBy("store", "category").agg(F.sum("amount").alias("total"))
     category_total = F.sum("total").over(Window.partitionBy("category"))
     share = F.when(category_total != 0, F.col("total") / category_total)
@@ -358,7 +358,7 @@ def late_register_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     category, amount``. The date field must read as ``yyyy-MM-dd``; such lines
     still count toward the day they name (see :func:`sales_by_day`).
     """
-    unique = _counted_unique(spark, tables_dir, java_trim("sale_date").alias("day"), "category", "amount")
+    unique = counted_unique(spark, tables_dir, java_trim("sale_date").alias("day"), "category", "amount")
     dated = unique.select(
         *LINE_KEY,
         business_date("file_name").alias("business_date"),

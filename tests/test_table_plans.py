@@ -8,7 +8,7 @@ import pytest
 
 from conftest import assert_same_rows, data_dir
 from duck import run_sql
-from keyfold.plans import callbacks, dictionary, orders, purchases, text
+from keyfold.plans import callbacks, dictionary, orders, purchases, sales_reports, text, vocabulary
 
 CASES = [
     (purchases.project_fields, purchases.PROJECT_FIELDS_SQL),
@@ -35,6 +35,13 @@ CASES = [
     (text.explode_tokens, text.EXPLODE_TOKENS_SQL),
     (text.document_word_count, text.DOCUMENT_WORD_COUNT_SQL),
     (text.document_line_offsets, text.DOCUMENT_LINE_OFFSETS_SQL),
+    (sales_reports.daily_sales_restatements, sales_reports.DAILY_SALES_RESTATEMENTS_SQL),
+    (sales_reports.payment_mix_by_day, sales_reports.PAYMENT_MIX_BY_DAY_SQL),
+    (sales_reports.missing_decimal_points, sales_reports.MISSING_DECIMAL_POINTS_SQL),
+    (sales_reports.category_spelling_map, sales_reports.CATEGORY_SPELLING_MAP_SQL),
+    (vocabulary.corpus_search_index, vocabulary.CORPUS_SEARCH_INDEX_SQL),
+    (vocabulary.next_word_shares, vocabulary.NEXT_WORD_SHARES_SQL),
+    (vocabulary.missing_headwords, vocabulary.MISSING_HEADWORDS_SQL),
     (orders.sum_by_key, orders.SUM_BY_KEY_SQL),
     (callbacks.flat_map, callbacks.FLAT_MAP_SQL),
     (callbacks.map_reduce, callbacks.MAP_REDUCE_SQL),
