@@ -8,12 +8,18 @@ text, which is Java's notation (``1.25E7`` from 10^7 up).
 from __future__ import annotations
 
 import os
-from urllib.parse import unquote, urlparse
+from collections.abc import Iterator
+from urllib.parse import quote, unquote, urlparse
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.functions.text import _col, cut_first
+from keyfold.session import work_folder
+
+PIECE = 8 << 20
 
 
 class OutputPathError(ValueError):
@@ -29,12 +35,26 @@ def kv_line(key: Column | str, value: Column | str) -> Column:
     return F.concat(_as_text(key), F.lit("\t"), _as_text(value))
 
 
+def _default_store() -> str:
+    """Where the session looks up paths without a scheme, such as ``hdfs://namenode:8020``."""
+    spark = SparkSession.getActiveSession()
+    try:
+        return spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS") or "file:///"
+    except Exception:  # a remote client, or no session at all
+        return "file:///"
+
+
 def _normalise(path: str) -> tuple[str, str, str]:
-    parsed = urlparse(path)
-    if parsed.scheme in ("", "file"):
-        local = os.path.normpath(os.path.abspath(unquote(parsed.path) if parsed.scheme else path))
-        return ("file", "", os.path.realpath(local))
-    return (parsed.scheme, parsed.netloc, os.path.normpath(unquote(parsed.path)))
+    """Store, host and folder of a path; what the path leaves out comes from the default store."""
+    parsed, default = urlparse(path), urlparse(_default_store())
+    scheme = parsed.scheme or default.scheme
+    folder = unquote(parsed.path) if parsed.scheme else path
+    if scheme == "file":
+        return ("file", "", os.path.realpath(os.path.normpath(os.path.abspath(folder))))
+    host = parsed.netloc or (default.netloc if scheme == default.scheme else "")
+    if scheme == "hdfs":
+        host = host.removesuffix(":8020")  # the port that is meant without one
+    return (scheme, host, os.path.normpath(folder))
 
 
 def check_not_input(target: str, inputs: list[str]) -> None:
@@ -101,14 +121,38 @@ def write_sorted(
     """Export lines in ascending byte order of ``sort_by`` (default: the key).
 
     The sort is a range-partitioned parallel sort, so the part files, taken in
-    name order, form one sorted sequence. ``single_file`` writes one file
-    instead: one task then sorts and writes all lines, so use it only where one
-    file is what is asked for.
+    name order, form one sorted sequence. ``single_file`` joins them into one
+    file: a single task then copies the sorted parts, but sorts nothing.
     """
     check_not_input(path, list(df.inputFiles()) + list(inputs or []))
-    order = sort_by or [key]
-    ordered = df.repartition(1).sortWithinPartitions(*order) if single_file else df.orderBy(*order)
-    _lines(ordered, key, value).write.mode("overwrite").text(path)
+    lines = _lines(df.orderBy(*(sort_by or [key])), key, value)
+    if not single_file:
+        lines.write.mode("overwrite").text(path)
+        return
+    parts = work_folder(df.sparkSession, "sorted-parts")
+    lines.write.text(parts)
+    joined = df.sparkSession.range(1).coalesce(1).mapInArrow(lambda _: _copied(parts), "value binary")
+    joined.select(F.col("value").cast("string")).write.mode("overwrite").text(path)
+    store, folder = open_store(parts)
+    store.delete_dir(folder)
+
+
+def open_store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system that holds ``path``, and the path there; nothing in ``path`` is percent-encoded."""
+    return fs.FileSystem.from_uri(quote(path, safe="/:@") if urlparse(path).scheme else os.path.abspath(path))
+
+
+def _copied(folder: str) -> Iterator[pa.RecordBatch]:
+    """The lines of all part files in name order, many at a time, without the line end after the last of them."""
+    store, root = open_store(folder)
+    parts = [f for f in store.get_file_info(fs.FileSelector(root)) if f.base_name.startswith("part-")]
+    for part in sorted(parts, key=lambda f: f.base_name):
+        with store.open_input_stream(part.path, compression=None) as source:
+            rest = b""
+            while piece := source.read(PIECE):
+                whole, end, rest = (rest + piece).rpartition(b"\n")
+                if end:
+                    yield pa.RecordBatch.from_arrays([pa.array([whole], pa.binary())], ["value"])
 
 
 def read_back(spark: SparkSession, path: str, key: str = "key", value: str = "value") -> DataFrame:

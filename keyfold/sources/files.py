@@ -3,7 +3,8 @@
 LF, CR LF and a lone CR each end a line, a last line needs no terminator, a
 leading byte-order mark is dropped and files named ``_*`` or ``.*`` are
 skipped. Subfolders are read too; each row names its file relative to the
-folder that was read.
+folder that was read. Text is UTF-8; of what isn't, each longest run of bytes
+that starts a character, or else each single byte, becomes one U+FFFD.
 """
 
 from __future__ import annotations
@@ -47,7 +48,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     raw = _reader(spark).text(folder)
     return raw.select(
         relative_name(F.col("_metadata.file_path"), folder).alias("file_name"),
-        F.col("value").alias("line"),
+        F.make_valid_utf8("value").alias("line"),
     )
 
 
@@ -58,10 +59,17 @@ def read_key_values(spark: SparkSession, folder: str, sep: str = "\t") -> DataFr
     stay in the value. Nothing is trimmed.
     """
     lines = _reader(spark).text(folder)
-    key, value = cut_first(F.col("value"), sep)
+    key, value = cut_first(F.make_valid_utf8("value"), sep)
     return lines.select(key.alias("key"), value.alias("value"))
 
 
+def _at_returns(text: Column) -> Column:
+    """The bytes of ``text`` between its CRs, as they stand in the file even where they aren't UTF-8."""
+    pieces = F.split(F.decode(text.cast("binary"), "ISO-8859-1"), "\r", -1)
+    cut = F.transform(pieces, lambda piece: F.encode(piece, "ISO-8859-1"))
+    return F.when(text.contains("\r"), cut).otherwise(F.array(text.cast("binary")))
+
+
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line with its file, 1-based line number and starting byte offset.
 
@@ -90,7 +98,7 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     recs = raw.select(
         "path", "block", "size", "seq",
         (F.octet_length("rec") + 1).alias("rec_bytes"),
-        F.split(core, "\r", -1).alias("pieces"),
+        _at_returns(core).alias("pieces"),
     ).withColumn("n_pieces", F.size("pieces"))
 
     in_split = Window.partitionBy("path", "block").orderBy("seq").rowsBetween(
@@ -145,7 +153,7 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
         relative_name(F.col("path"), folder).alias("file_name"),
         line_no.cast("bigint").alias("line_no"),
         (offset + F.when(line_no > 1, F.col("bom")).otherwise(0)).cast("bigint").alias("byte_offset"),
-        F.col("col.line").alias("line"),
+        F.make_valid_utf8(F.col("col.line").cast("string")).alias("line"),
     )
 
 

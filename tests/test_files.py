@@ -79,6 +79,45 @@ def test_exact_export_bytes(spark, scratch):
     assert open(part, "rb").read() == b'TVs\t9999999.5\nTea\t1.25E7\na"b\t2.0\n'
 
 
+def test_one_sorted_file_from_many_parts(spark, scratch):
+    rows = [(f"{i * 7919 % 50021:05}", "é" * (i % 40)) for i in range(50021)]
+    df = spark.createDataFrame(rows, "key string, value string").repartition(9)
+    export.write_sorted(df, f"{scratch}/a b", single_file=True)
+    (part,) = part_files(f"{scratch}/a b")
+    assert open(part, encoding="utf-8").read() == "".join(f"{k}\t{v}\n" for k, v in sorted(rows))
+    export.write_sorted(df.limit(0), f"{scratch}/a b", single_file=True)
+    assert spark.read.text(f"{scratch}/a b").count() == 0
+
+
+def test_paths_on_the_default_store(spark):
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    before = settings.get("fs.defaultFS")
+    settings.set("fs.defaultFS", "hdfs://node:8020")
+    try:
+        for target in ("/data/in", "hdfs:///data/in/", "hdfs://node/data"):
+            for source in ("/data/in/part-0", "hdfs://node:8020/data/in/part-0", "hdfs:/data/in/x/../part-0"):
+                with pytest.raises(export.OutputPathError):
+                    export.check_not_input(target, [source])
+        export.check_not_input("/data/in", ["hdfs://other/data/in/part-0", "file:///data/in/part-0", "/data/input"])
+    finally:
+        settings.set("fs.defaultFS", before)
+
+
+def test_invalid_utf8(spark, scratch):
+    """Bytes made up for the test: an older encoding, cut-off and impossible characters, lone CRs between them."""
+    lines = [b"caf\xe9", b"\xe2\x82", b"\xe2\x82x\xf0\x9f\x98", b"\xc3\xa9\xff\xfe", b"\xed\xa0\x80", b"\xc0\xaf", b"", b"ok"]
+    folder = write_files(scratch, {"a": b"\r".join(lines[:4]) + b"\r\n" + b"\n".join(lines[4:]) + b"\n", "b": b"k\xe9\tv\xe9\t\n"})
+    wanted, offset = [], 0
+    for number, line in enumerate(lines, 1):
+        wanted.append(("a", number, offset, line.decode(errors="replace")))
+        offset += len(line) + (2 if number == 4 else 1)
+    wanted.append(("b", 1, 0, "k\ufffd\tv\ufffd\t"))
+    got = files.read_numbered_lines(spark, folder).orderBy("file_name", "line_no").collect()
+    assert list(map(tuple, got)) == wanted
+    assert sorted(map(tuple, files.read_lines(spark, folder).collect())) == sorted((n, line) for n, _, _, line in wanted)
+    assert ("k\ufffd", "v\ufffd\t") in list(map(tuple, files.read_key_values(spark, folder).collect()))
+
+
 def test_write_key_values_refuses_existing(spark, scratch):
     df = spark.createDataFrame([("k", None), ("x\ty", "v")], "key string, value string")
     out = os.path.join(scratch, "kv")
