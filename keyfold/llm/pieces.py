@@ -1,12 +1,17 @@
-"""SentencePiece encoding and decoding, with the scores of the best N segmentations.
-
-The ids are SentencePiece's own. The scores of a model that merges pairs (BPE) are only the order of its
-merges, so there the log frequency of each piece in the corpus takes their place. A segmentation's score is the sum of its pieces' scores. A forward pass over the lattice of pieces finds
-the best score up to every position. These scores are exact heuristics for an A* search from the end of
-the text: a partial path is ranked by its own score plus the best that can stand before it, so complete
-paths come out best first. No piece holds a space after another character, so each word with the spaces
-before it is a lattice of its own, and a text's best segmentations combine those of its words. Where no
-piece joins letters with other characters, punctuation is a word of its own too.
+"""SentencePiece encoding and decoding, with the N best segmentations of each text.
+
+A segmentation's score is the sum of its pieces' scores. A forward pass over the lattice of pieces finds the
+best score up to every position. These scores are exact heuristics for an A* search from the end: a partial
+path is ranked by its own score plus the best that can stand before it, so complete paths come out best first.
+
+No piece holds a space after another character, so each word with the spaces before it is a lattice of its
+own. The forward pass goes over all distinct words of some texts at once, a position at a time. It also tells
+how much worse the next best way through each word is. A text's best segmentations differ in the words where
+that costs least, so only those few are searched.
+
+The model's own ids are returned too. Those of a model that merges pairs (BPE) come from the order of its
+merges, which gives segmentations no scores; there the log frequency of each piece in the corpus takes their
+place, and the merges don't always give the segmentation that scores best.
 """
 
 from __future__ import annotations
@@ -14,11 +19,10 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import chain
 from math import inf
 from operator import itemgetter
-from os.path import commonprefix
 from typing import TYPE_CHECKING, NamedTuple
 
 import numpy as np
@@ -27,48 +31,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyfold.llm import words as w
+
 if TYPE_CHECKING:
     from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
-KNOWN_WORDS = 300_000
+#: Characters of texts whose words are looked up together, and of words that are searched alone.
+SLICE_CHARS = 3 << 20
+LONG_WORD = 40
 BYTE_SCORE = -1e6
-COST = IDS = itemgetter(0)
-SCORE, GAP = itemgetter(1), itemgetter(2)
+FILTER_BITS = 22
+COST = itemgetter(0)
 Path = tuple[float, tuple[int, ...]]
+SEGMENTATIONS = T.ArrayType(T.StructType([T.StructField("score", T.DoubleType()), T.StructField("pieces", T.ArrayType(T.IntegerType()))]))
 
 
-class Word(NamedTuple):
-    """The best segmentation of a word, how much worse the second is, and all that are known."""
-
-    ids: tuple[int, ...]
-    score: float
-    gap: float
-    paths: list[Path]
-
-
-class Segmentation(NamedTuple):
-    """A text's words, and for those that don't take their best path, the number of the one they take."""
+class Found(NamedTuple):
+    """For distinct words: all ids in a row, where each word's begin and how many it has, its score, and how
+    much worse its second best segmentation is."""
 
-    words: list[Word]
-    change: dict[int, int]
-
-    def ids(self) -> list[int]:
-        parts = list(map(IDS, self.words))
-        for at, path in self.change.items():
-            parts[at] = self.words[at].paths[path][1]
-        return list(chain.from_iterable(parts))
-
-
-def word_pattern(pieces: Iterable[str]) -> re.Pattern:
-    """What texts are cut into, so that no piece crosses a cut: runs of letters and of others, if that holds."""
-    letters = "".join(sorted(char for char in set().union(*pieces) if char.isalpha()))
-    if letters:
-        runs = re.compile(f"{SPACE}*[{letters}]+|{SPACE}*[^{letters}{SPACE}]+|{SPACE}+")
-        if all(map(runs.fullmatch, pieces)):
-            return runs
-    return WORD
+    ids: np.ndarray
+    start: np.ndarray
+    size: np.ndarray
+    score: np.ndarray
+    gap: np.ndarray
 
 
 def processor(model: bytes) -> SentencePieceProcessor:
@@ -87,44 +75,65 @@ def merges_pairs(model: bytes) -> bool:
 
 
 def log_frequencies(docs: DataFrame, model: bytes) -> list[float]:
-    """The log share of each piece among those of all texts; one that never occurs counts as half a time."""
+    """The log share of each piece among those of all words; one that never occurs counts as half a time.
+
+    Words are counted first, so each is encoded once however often it stands in the texts.
+    """
     size = processor(model).get_piece_size()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         source, total = processor(model), np.zeros(size, np.int64)
         for batch in batches:
-            for first in range(0, len(batch), 500):
-                texts = [text or "" for text in batch.column(0).slice(first, 500).to_pylist()]
-                for ids in source.encode(texts, num_threads=1):
-                    np.add.at(total, ids, 1)
+            ids = source.encode(batch.column(0).to_pylist(), num_threads=1)
+            times = np.repeat(batch.column(1).to_numpy(), np.fromiter(map(len, ids), np.int64, len(ids)))
+            np.add.at(total, np.fromiter(chain.from_iterable(ids), np.int64, len(times)), times)
         there = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(there), pa.array(total[there])], ["piece", "number"])
 
-    found = docs.select("text").mapInArrow(count, "piece long, number long").groupBy("piece").agg(F.sum("number").alias("number"))
+    words = docs.select(F.explode(F.split("text", " ")).alias("word")).groupBy("word").agg(F.count("*").alias("number"))
+    found = words.mapInArrow(count, "piece long, number long").groupBy("piece").agg(F.sum("number").alias("number"))
     number = np.full(size, 0.5)
     for row in found.collect():
         number[row.piece] = row.number
     return np.log(number / number.sum()).tolist()
 
 
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
 class Vocabulary:
-    """The pieces of a SentencePiece model file with byte fallback, and the words met so far."""
+    """The pieces of a SentencePiece model file with byte fallback."""
 
     def __init__(self, model: bytes, count: int = 1, scores: list[float] | None = None) -> None:
         self.source = source = processor(model)
         ids = range(source.get_piece_size())
         self.text = [source.id_to_piece(i) for i in ids]
         self.bytes = {int(self.text[i][3:5], 16): i for i in ids if source.is_byte(i)}
-        self.byte_of = {i: value for value, i in self.bytes.items()}
         special = {i for i in ids if source.is_control(i) or source.is_unknown(i)}
+        fallback = {i: bytes([value]) for value, i in self.bytes.items()}
+        self.spelled = [b"" if i in special else fallback.get(i) or self.text[i].replace(SPACE, " ").encode() for i in ids]
         scores = scores or [source.get_score(i) for i in ids]
-        pieces = {self.text[i]: (i, scores[i]) for i in ids if i not in special and i not in self.byte_of}
+        pieces = {self.text[i]: (i, scores[i]) for i in ids if i not in special and i not in fallback}
         # every ending of a piece, so that a search can stop early; empty where it is no piece itself
         self.endings = {text[start:]: () for text in pieces for start in range(1, len(text))} | pieces
-        self.word = word_pattern(pieces)
-        self.special = special
         self.count = count
-        self.known: dict[str, Word] = {}
+
+        # a line break, say, is a single byte in most models
+        pieces = {chr(value): (i, BYTE_SCORE) for value, i in self.bytes.items() if value < 0x80} | pieces
+        self.longest = max(map(len, pieces))
+        code = np.array([self.sums(text)[-1] for text in pieces], np.uint64)
+        order = np.argsort(code)
+        self.code, self.id, self.score = code[order], *(np.array(column)[order] for column in zip(*pieces.values()))
+        self.maybe = np.zeros(1 << FILTER_BITS, bool)
+        self.maybe[code >> np.uint64(64 - FILTER_BITS)] = True
+        self.single = np.zeros(0x110000, bool)
+        self.single[[ord(text) for text in pieces if len(text) == 1]] = True
+
+    @staticmethod
+    def sums(text: str) -> np.ndarray:
+        code = w.mix(_codes(text).astype(np.uint64) + np.uint64(1)) * w.powers(w._BASE, len(text))
+        return np.cumsum(code, dtype=np.uint64)
 
     def edges(self, word: str, end: int, ahead: list[float]) -> list[tuple[float, int, float, int | None]]:
         """Cost, start, score and id of every piece of `word` up to `end`; no id for a character in bytes.
@@ -148,107 +157,203 @@ class Vocabulary:
     def ids(self, word: str, start: int, piece: int | None) -> tuple[int, ...]:
         return (piece,) if piece is not None else tuple(self.bytes[b] for b in word[start].encode())
 
-    def learn(self, words: set[str]) -> None:
-        """Find the best segmentations of new words; in sorted order they share most of the forward pass."""
-        ahead, into, last = [0.0], [], ""
-        for word in sorted(words):
-            shared = len(commonprefix((last, word)))
-            del ahead[shared + 1 :], into[shared:]
-            for end in range(shared + 1, len(word) + 1):
-                ranked = self.edges(word, end, ahead)
-                if len(ranked) > 1:
-                    # only the best `count` pieces into a position can be part of the best `count` paths
-                    ranked.sort(key=COST)
-                    del ranked[self.count :]
-                into.append(ranked)
-                ahead.append(-ranked[0][0])
-            paths = self.search(word, into)
-            gap = paths[0][0] - paths[1][0] if len(paths) > 1 else inf
-            self.known[word] = Word(paths[0][1], paths[0][0], gap, paths)
-            last = word
-
-    def search(self, word: str, into: list[list[tuple]]) -> list[Path]:
-        """A* from the end of the word; `into` has the ranked pieces that end at each position."""
-        end, done, ids, queue, out, order = len(word), 0.0, (), [], [], 0
+    def search(self, word: str, count: int) -> list[Path]:
+        """The `count` best segmentations of a word: a forward pass, then A* from its end."""
+        ahead, into = [0.0], []
+        for end in range(1, len(word) + 1):
+            # only the best `count` pieces into a position can be part of the best `count` paths
+            into.append(heapq.nsmallest(count, self.edges(word, end, ahead), key=COST))
+            ahead.append(-into[-1][0][0])
+        end, done, ids, queue, out, order = len(word), 0.0, None, [], [], 0
         while True:
             while end:
                 # the best piece comes first: nothing in the queue can be ahead of it
                 best, *others = into[end - 1]
                 for cost, start, score, piece in others:
                     order += 1
-                    heapq.heappush(queue, (cost - done, order, start, done + score, piece, ids))
+                    heapq.heappush(queue, (cost - done, order, start, done + score, (self.ids(word, start, piece), ids)))
                 _, end, score, piece = best
-                done += score
-                ids = ((piece,) if piece is not None else self.ids(word, end, piece)) + ids
-            out.append((done, ids))
-            if len(out) == self.count or not queue:
+                done, ids = done + score, (self.ids(word, end, piece), ids)
+            path = []
+            while ids:
+                path.extend(ids[0])
+                ids = ids[1]
+            out.append((done, tuple(path)))
+            if len(out) == count or not queue:
                 return out
-            _, _, end, done, piece, ids = heapq.heappop(queue)
-            ids = self.ids(word, end, piece) + ids
-
-    def encode(self, texts: list[str | None]) -> list[list[tuple[float, Segmentation]]]:
-        """The `count` best segmentations of each whole text, best first."""
-        words = [self.word.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+            _, _, end, done, ids = heapq.heappop(queue)
+
+    def best(self, words: list[str]) -> Found:
+        """The best segmentation of every word; long ones, and those with characters of several byte pieces, are searched alone."""
+        length = np.fromiter(map(len, words), np.int64, len(words))
+        code = _codes("".join(words))
+        begin = np.cumsum(length) - length
+        alone = (np.add.reduceat(~self.single[code], begin, dtype=np.int64) > 0) | (length > LONG_WORD)
+        order = np.flatnonzero(~alone)
+        order = order[np.argsort(-length[order], kind="stable")]
+        ids, size, score, gap = self._forward(code, begin[order], length[order])
+        found = [np.zeros(len(words), kind) for kind in (np.int64, np.int64, float, float)]
+        for column, values in zip(found, (np.cumsum(size) - size, size, score, gap)):
+            column[order] = values
+        more, total = [], len(ids)
+        for at in np.flatnonzero(alone).tolist():
+            paths = self.search(words[at], 2)
+            for column, value in zip(found, (total, len(paths[0][1]), paths[0][0], paths[0][0] - paths[1][0] if len(paths) > 1 else inf)):
+                column[at] = value
+            more.append(paths[0][1])
+            total += len(paths[0][1])
+        return Found(np.concatenate([ids, np.fromiter(chain.from_iterable(more), np.int64)]), *found)
+
+    def _forward(self, code: np.ndarray, begin: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Ids, their numbers, scores and gaps of words that come longest first, a position at a time."""
+        n, last = len(begin), int(length[0]) if len(begin) else 0
+        active = np.searchsorted(-length, -np.arange(last + 2), side="right")  # words that reach each position
+        power, inverse = w.powers(w._BASE, last + 1), w.powers(w._INVERSE, last + 1)
+        sums, ahead, taken, edges = [np.zeros(n, np.uint64)], [np.zeros(n)], [None], []
+        for end in range(1, last + 1):
+            here = active[end]
+            char = w.mix(code[begin[:here] + end - 1].astype(np.uint64) + np.uint64(1))
+            sums.append(sums[-1][:here] + char * power[end - 1])
+            top, size, piece = np.full(here, -inf), np.zeros(here, np.int8), np.zeros(here, np.int64)
+            for back in range(1, min(end, self.longest) + 1):
+                part = (sums[end] - sums[end - back][:here]) * inverse[end - back]
+                row = np.flatnonzero(self.maybe[part >> np.uint64(64 - FILTER_BITS)])
+                at = np.minimum(np.searchsorted(self.code, part[row]), len(self.code) - 1)
+                real = self.code[at] == part[row]
+                row, at = row[real], at[real]
+                score = self.score[at]
+                total = ahead[end - back][row] + score
+                edges.append((end, back, row, score))
+                better = total > top[row]
+                row = row[better]
+                top[row], size[row], piece[row] = total[better], back, self.id[at[better]]
+            ahead.append(top)
+            taken.append((size, piece))
+
+        behind = [np.full(active[end], -inf) for end in range(last + 1)]
+        on = [np.zeros(active[end], bool) for end in range(last + 1)]
+        score, second = np.zeros(n), np.full(n, -inf)
+        for end in range(1, last + 1):
+            ends = slice(active[end + 1], active[end])
+            behind[end][ends], on[end][ends], score[ends] = 0, True, ahead[end][ends]
+        for end, back, row, value in reversed(edges):
+            chosen = on[end][row] & (taken[end][0][row] == back)
+            on[end - back][row[chosen]] = True
+            rest = behind[end][row] + value
+            behind[end - back][row] = np.maximum(behind[end - back][row], rest)
+            other = ~chosen
+            second[row[other]] = np.maximum(second[row[other]], (ahead[end - back][row] + rest)[other])
+
+        size = np.zeros(n, np.int64)
+        for end in range(1, last + 1):
+            size[: active[end]] += on[end]
+        place = np.cumsum(size) - size
+        ids = np.zeros(size.sum(), np.int64)
+        for end in range(1, last + 1):
+            row = np.flatnonzero(on[end])
+            ids[place[row]] = taken[end][1][row]
+            place[row] += 1
+        return ids, size, score, score - second
+
+    def own_ids(self, words: list[str]) -> Found:
+        """What the model itself gives for every word."""
+        ids = self.source.encode([word[1:].replace(SPACE, " ") for word in words], num_threads=1)
+        ids = [found or [self.source.piece_to_id(SPACE)] for found in ids]  # only a single space gives none
+        size = np.fromiter(map(len, ids), np.int64, len(ids))
+        return Found(np.fromiter(chain.from_iterable(ids), np.int64, size.sum()), np.cumsum(size) - size, size, size, size)
+
+    def encode(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[list[tuple[float, np.ndarray]]]]:
+        """The model's own ids of each whole text, and its `count` best segmentations, best first."""
+        split = [WORD.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+        cuts = np.cumsum([0, *map(len, split)])
+        if not cuts[-1]:
+            return [np.zeros(0, np.int64) for _ in texts], [[(0.0, np.zeros(0, np.int64))] for _ in texts]
+        words = pa.array(chain.from_iterable(split), pa.string(), size=int(cuts[-1])).dictionary_encode()
+        del split
+        at, words = words.indices.to_numpy(), words.dictionary.to_pylist()
+        own, own_end = _spread(self.own_ids(words), at)
+        best = self.best(words)
+        ids, end = _spread(best, at)
+        gap, score = best.gap[at], np.concatenate([[0], np.cumsum(best.score[at])])
+        searched: dict[int, list[Path]] = {}
         out = []
-        for first in range(0, len(words), 100):
-            part = words[first : first + 100]
-            if len(self.known) > KNOWN_WORDS:
-                self.known.clear()
-            self.learn(set().union(*part).difference(self.known))
-            out += [self.combine(list(map(self.known.__getitem__, of_text))) for of_text in part]
-        return out
-
-    def combine(self, words: list[Word]) -> list[tuple[float, Segmentation]]:
-        best = sum(map(SCORE, words))
-        # other segmentations change the words in which that costs least
-        changed = heapq.nsmallest(self.count - 1, zip(map(GAP, words), range(len(words))))
-        found: list[tuple[float, dict[int, int]]] = [(0.0, {})]
-        for gap, at in changed:
-            if gap < inf:
-                grown = [(cost + words[at].score - score, {**change, at: k} if k else change)
-                         for cost, change in found for k, (score, _) in enumerate(words[at].paths)]
+        for first, last in zip(cuts.tolist(), cuts[1:].tolist()):
+            # other segmentations change the words in which that costs least
+            near = gap[first:last]
+            change = np.argpartition(near, self.count - 2)[: self.count - 1] if 1 < self.count <= len(near) else np.arange(len(near) if self.count > 1 else 0)
+            found: list[tuple[float, tuple[int, ...]]] = [(0.0, ())]
+            change = sorted(first + i for i in change.tolist() if near[i] < inf)
+            ways = []
+            for word in change:
+                if at[word] not in searched:
+                    searched[at[word]] = self.search(words[at[word]], self.count)
+                ways.append(searched[at[word]])
+                grown = [(cost + ways[-1][0][0] - value, (*taken, k)) for cost, taken in found for k, (value, _) in enumerate(ways[-1])]
                 found = heapq.nsmallest(self.count, grown, key=COST)
-        return [(best - cost, Segmentation(words, change)) for cost, change in found]
+            paths = []
+            for cost, taken in found:
+                parts, start = [], end[first]
+                for word, way, k in zip(change, ways, taken):
+                    parts += ids[start : end[word]], np.array(way[k][1], np.int64)
+                    start = end[word + 1]
+                paths.append((score[last] - score[first] - cost, np.concatenate([*parts, ids[start : end[last]]])))
+            out.append(paths)
+        return [own[own_end[a] : own_end[b]] for a, b in zip(cuts, cuts[1:])], out
 
     def decode(self, ids: list[int]) -> str:
         """The text of piece ids; control pieces are left out, broken UTF-8 becomes U+FFFD."""
-        raw = b"".join(
-            bytes([self.byte_of[i]]) if i in self.byte_of else self.text[i].encode() for i in ids if i not in self.special
-        )
-        return raw.decode(errors="replace").replace(SPACE, " ").removeprefix(" ")
+        return b"".join(map(self.spelled.__getitem__, ids)).decode(errors="replace").removeprefix(" ")
+
+
+def _spread(found: Found, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of words `at` in a row, and where each word's begin, with the end of the last."""
+    size = found.size[at]
+    end = np.concatenate([[0], np.cumsum(size)])
+    return found.ids[np.repeat(found.start[at] - end[:-1], size) + np.arange(end[-1])], end
 
 
 def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def encode_texts(docs: DataFrame, model: str | None = None, count: int = 2) -> DataFrame:
-    """The rows of `docs` with `pieces`, the ids that SentencePiece gives `text`, and `scores`.
+def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    bounds = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
+    return pa.ListArray.from_arrays(bounds, pa.array(np.concatenate([np.zeros(0, np.int64), *arrays]).astype(np.int32)))
+
 
-    `scores` has the scores of the best `count` segmentations, best first; fewer if a text has no more.
-    For a model that merges pairs they are log frequencies counted over all of `docs`, which is read once
-    more for that, and the merges don't always give the segmentation that scores best.
-    `model` is the path of a SentencePiece model file on the driver (a file of the folder TOKENIZER_DIR
-    by default). Null and empty texts have no pieces. Existing columns of those names are replaced.
+def encode_texts(docs: DataFrame, model: str | None = None, count: int = 2) -> DataFrame:
+    """The rows of `docs` with `segmentations` and `pieces`.
+
+    `segmentations` has score and ids of the best `count` segmentations of `text`, best first; fewer if a text
+    has no more. Where some score the same, any of them come first. `pieces` has the ids that the model's own
+    encoder gives. For a model that merges pairs, scores are log frequencies counted over all of `docs`, which
+    is read once more for that. `model` is the path of a SentencePiece model file on the driver (a file of the
+    folder TOKENIZER_DIR by default). Null and empty texts have one empty segmentation with score 0. Repeated
+    rows stay. Existing columns of those names are replaced.
     """
     with open(model or default_model(), "rb") as file:
         content = file.read()
-    docs = docs.drop("pieces", "scores")
+    docs = docs.drop("pieces", "segmentations")
     at = docs.columns.index("text")
     ranks = log_frequencies(docs, content) if merges_pairs(content) else None
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(content, count, ranks)
         for batch in batches:
-            for first in range(0, len(batch), 500):
-                part = batch.slice(first, 500)
-                texts = part.column(at).to_pylist()
-                found = vocabulary.encode(texts)
-                pieces = pa.array(vocabulary.source.encode([text or "" for text in texts], num_threads=1), pa.list_(pa.int32()))
-                scores = pa.array([[score for score, _ in paths] for paths in found], pa.list_(pa.float64()))
-                yield pa.RecordBatch.from_arrays([*part.columns, pieces, scores], [*part.schema.names, "pieces", "scores"])
-
-    added = [T.StructField("pieces", T.ArrayType(T.IntegerType())), T.StructField("scores", T.ArrayType(T.DoubleType()))]
+            ends = np.cumsum(pa.compute.utf8_length(batch.column(at).fill_null("")).to_numpy().astype(np.int64))
+            start = 0
+            while start < len(batch):
+                stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + SLICE_CHARS)))
+                part = batch.slice(start, stop - start)
+                own, found = vocabulary.encode(part.column(at).to_pylist())
+                paths = list(chain.from_iterable(found))
+                fields = pa.array([score for score, _ in paths], pa.float64()), _lists([ids for _, ids in paths])
+                bounds = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
+                best = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, ["score", "pieces"]))
+                yield pa.RecordBatch.from_arrays([*part.columns, _lists(own), best], [*part.schema.names, "pieces", "segmentations"])
+                start = stop
+
+    added = [T.StructField("pieces", T.ArrayType(T.IntegerType())), T.StructField("segmentations", SEGMENTATIONS)]
     return docs.mapInArrow(encode, T.StructType([*docs.schema.fields, *added]))
 
 
@@ -262,7 +367,9 @@ def decode_pieces(encoded: DataFrame, model: str | None = None, name: str = "tex
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(content)
         for batch in batches:
-            texts = [None if ids is None else vocabulary.decode(ids) for ids in batch.column(at).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, name])
+            for first in range(0, len(batch), 500):
+                part = batch.slice(first, 500)
+                texts = [None if ids is None else vocabulary.decode(ids) for ids in part.column(at).to_pylist()]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, name])
 
     return encoded.mapInArrow(decode, T.StructType([*encoded.schema.fields, T.StructField(name, T.StringType())]))
