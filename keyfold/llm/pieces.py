@@ -9,9 +9,10 @@ own. The forward pass goes over all distinct words of some texts at once, a posi
 how much worse the next best way through each word is. A text's best segmentations differ in the words where
 that costs least, so only those few are searched.
 
-The model's own ids are returned too. Those of a model that merges pairs (BPE) come from the order of its
-merges, which gives segmentations no scores; there the log frequency of each piece in the corpus takes their
-place, and the merges don't always give the segmentation that scores best.
+The model's own ids are returned too. A model that merges pairs (BPE) has no scores but the order of its
+merges, most frequent first. There a piece's frequency is taken to be inversely proportional to its place in
+that order, as word frequencies are, and its logarithm is the score. The merges themselves don't always give
+the segmentation that scores best.
 """
 
 from __future__ import annotations
@@ -21,14 +22,13 @@ import os
 import re
 from collections.abc import Iterator
 from itertools import chain
-from math import inf
+from math import inf, log
 from operator import itemgetter
 from typing import TYPE_CHECKING, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyfold.llm import words as w
@@ -38,8 +38,9 @@ if TYPE_CHECKING:
 
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
+LOOSE_SPACE = f"^ |  | $|{SPACE}"
 #: Characters of texts whose words are looked up together, and of words that are searched alone.
-SLICE_CHARS = 3 << 20
+SLICE_CHARS = 6 << 20
 LONG_WORD = 40
 BYTE_SCORE = -1e6
 FILTER_BITS = 22
@@ -65,37 +66,14 @@ def processor(model: bytes) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_proto=model)
 
 
-def merges_pairs(model: bytes) -> bool:
-    """Whether the model has no scores that segmentations could be ranked by."""
+def piece_scores(source: SentencePieceProcessor) -> list[float]:
+    """The score of each piece: the model's own, or for a model that merges pairs one from the order of merges."""
+    scores = [source.get_score(i) for i in range(source.get_piece_size())]
     try:
-        processor(model).nbest_encode("a", nbest_size=2)
+        source.nbest_encode("a", nbest_size=2)
     except RuntimeError:
-        return True
-    return False
-
-
-def log_frequencies(docs: DataFrame, model: bytes) -> list[float]:
-    """The log share of each piece among those of all words; one that never occurs counts as half a time.
-
-    Words are counted first, so each is encoded once however often it stands in the texts.
-    """
-    size = processor(model).get_piece_size()
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        source, total = processor(model), np.zeros(size, np.int64)
-        for batch in batches:
-            ids = source.encode(batch.column(0).to_pylist(), num_threads=1)
-            times = np.repeat(batch.column(1).to_numpy(), np.fromiter(map(len, ids), np.int64, len(ids)))
-            np.add.at(total, np.fromiter(chain.from_iterable(ids), np.int64, len(times)), times)
-        there = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(there), pa.array(total[there])], ["piece", "number"])
-
-    words = docs.select(F.explode(F.split("text", " ")).alias("word")).groupBy("word").agg(F.count("*").alias("number"))
-    found = words.mapInArrow(count, "piece long, number long").groupBy("piece").agg(F.sum("number").alias("number"))
-    number = np.full(size, 0.5)
-    for row in found.collect():
-        number[row.piece] = row.number
-    return np.log(number / number.sum()).tolist()
+        return [-log(1 + abs(score)) for score in scores]
+    return scores
 
 
 def _codes(text: str) -> np.ndarray:
@@ -105,7 +83,7 @@ def _codes(text: str) -> np.ndarray:
 class Vocabulary:
     """The pieces of a SentencePiece model file with byte fallback."""
 
-    def __init__(self, model: bytes, count: int = 1, scores: list[float] | None = None) -> None:
+    def __init__(self, model: bytes, count: int = 1) -> None:
         self.source = source = processor(model)
         ids = range(source.get_piece_size())
         self.text = [source.id_to_piece(i) for i in ids]
@@ -113,7 +91,7 @@ class Vocabulary:
         special = {i for i in ids if source.is_control(i) or source.is_unknown(i)}
         fallback = {i: bytes([value]) for value, i in self.bytes.items()}
         self.spelled = [b"" if i in special else fallback.get(i) or self.text[i].replace(SPACE, " ").encode() for i in ids]
-        scores = scores or [source.get_score(i) for i in ids]
+        scores = piece_scores(source)
         pieces = {self.text[i]: (i, scores[i]) for i in ids if i not in special and i not in fallback}
         # every ending of a piece, so that a search can stop early; empty where it is no piece itself
         self.endings = {text[start:]: () for text in pieces for start in range(1, len(text))} | pieces
@@ -125,8 +103,8 @@ class Vocabulary:
         code = np.array([self.sums(text)[-1] for text in pieces], np.uint64)
         order = np.argsort(code)
         self.code, self.id, self.score = code[order], *(np.array(column)[order] for column in zip(*pieces.values()))
-        self.maybe = np.zeros(1 << FILTER_BITS, bool)
-        self.maybe[code >> np.uint64(64 - FILTER_BITS)] = True
+        self.slot = np.zeros(1 << FILTER_BITS, np.int32)  # one more than the place of a piece in `code`
+        self.slot[self.code >> np.uint64(64 - FILTER_BITS)] = np.arange(1, len(code) + 1)
         self.single = np.zeros(0x110000, bool)
         self.single[[ord(text) for text in pieces if len(text) == 1]] = True
 
@@ -217,10 +195,15 @@ class Vocabulary:
             top, size, piece = np.full(here, -inf), np.zeros(here, np.int8), np.zeros(here, np.int64)
             for back in range(1, min(end, self.longest) + 1):
                 part = (sums[end] - sums[end - back][:here]) * inverse[end - back]
-                row = np.flatnonzero(self.maybe[part >> np.uint64(64 - FILTER_BITS)])
-                at = np.minimum(np.searchsorted(self.code, part[row]), len(self.code) - 1)
-                real = self.code[at] == part[row]
-                row, at = row[real], at[real]
+                at = self.slot[part >> np.uint64(64 - FILTER_BITS)]
+                row = np.flatnonzero(at)
+                at, part = at[row] - 1, part[row]
+                real = self.code[at] == part
+                if not real.all():  # another piece has that slot, or it is none
+                    other = np.flatnonzero(~real)
+                    at[other] = np.minimum(np.searchsorted(self.code, part[other]), len(self.code) - 1)
+                    real[other] = self.code[at[other]] == part[other]
+                    row, at = row[real], at[real]
                 score = self.score[at]
                 total = ahead[end - back][row] + score
                 edges.append((end, back, row, score))
@@ -262,15 +245,32 @@ class Vocabulary:
         size = np.fromiter(map(len, ids), np.int64, len(ids))
         return Found(np.fromiter(chain.from_iterable(ids), np.int64, size.sum()), np.cumsum(size) - size, size, size, size)
 
-    def encode(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[list[tuple[float, np.ndarray]]]]:
+    def encode(self, texts: pa.Array) -> tuple[list[np.ndarray], list[list[tuple[float, np.ndarray]]]]:
         """The model's own ids of each whole text, and its `count` best segmentations, best first."""
-        split = [WORD.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
-        cuts = np.cumsum([0, *map(len, split)])
-        if not cuts[-1]:
-            return [np.zeros(0, np.int64) for _ in texts], [[(0.0, np.zeros(0, np.int64))] for _ in texts]
-        words = pa.array(chain.from_iterable(split), pa.string(), size=int(cuts[-1])).dictionary_encode()
-        del split
-        at, words = words.indices.to_numpy(), words.dictionary.to_pylist()
+        own, best = [np.zeros(0, np.int64)] * len(texts), [[(0.0, np.zeros(0, np.int64))]] * len(texts)
+        texts = texts.fill_null("")
+        there = pa.compute.greater(pa.compute.binary_length(texts), 0)
+        loose = pa.compute.match_substring_regex(texts, LOOSE_SPACE)
+        for by_hand, group in ((False, pa.compute.and_not(there, loose)), (True, pa.compute.and_(there, loose))):
+            rows = np.flatnonzero(group.to_numpy(zero_copy_only=False)).tolist()
+            if not rows:
+                continue
+            if by_hand:
+                split = [WORD.findall(SPACE + text.replace(" ", SPACE)) for text in texts.filter(group).to_pylist()]
+                cuts = np.cumsum([0, *map(len, split)])
+                words = pa.array(list(chain.from_iterable(split)), pa.string()).dictionary_encode()
+                known = words.dictionary.to_pylist()
+            else:
+                split = pa.compute.split_pattern(texts.filter(group), " ")
+                cuts = np.concatenate([[0], np.cumsum(pa.compute.list_value_length(split).to_numpy())])
+                words = split.flatten().dictionary_encode()
+                known = [SPACE + word for word in words.dictionary.to_pylist()]
+            for row, ids, paths in zip(rows, *self._encode(known, words.indices.to_numpy(), cuts)):
+                own[row], best[row] = ids, paths
+        return own, best
+
+    def _encode(self, words: list[str], at: np.ndarray, cuts: np.ndarray) -> tuple[list[np.ndarray], list[list[tuple[float, np.ndarray]]]]:
+        """The same for texts that consist of the words `at`, from one of the `cuts` to the next."""
         own, own_end = _spread(self.own_ids(words), at)
         best = self.best(words)
         ids, end = _spread(best, at)
@@ -326,8 +326,7 @@ def encode_texts(docs: DataFrame, model: str | None = None, count: int = 2) -> D
 
     `segmentations` has score and ids of the best `count` segmentations of `text`, best first; fewer if a text
     has no more. Where some score the same, any of them come first. `pieces` has the ids that the model's own
-    encoder gives. For a model that merges pairs, scores are log frequencies counted over all of `docs`, which
-    is read once more for that. `model` is the path of a SentencePiece model file on the driver (a file of the
+    encoder gives. `model` is the path of a SentencePiece model file on the driver (a file of the
     folder TOKENIZER_DIR by default). Null and empty texts have one empty segmentation with score 0. Repeated
     rows stay. Existing columns of those names are replaced.
     """
@@ -335,17 +334,16 @@ def encode_texts(docs: DataFrame, model: str | None = None, count: int = 2) -> D
         content = file.read()
     docs = docs.drop("pieces", "segmentations")
     at = docs.columns.index("text")
-    ranks = log_frequencies(docs, content) if merges_pairs(content) else None
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(content, count, ranks)
+        vocabulary = Vocabulary(content, count)
         for batch in batches:
             ends = np.cumsum(pa.compute.utf8_length(batch.column(at).fill_null("")).to_numpy().astype(np.int64))
             start = 0
             while start < len(batch):
                 stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + SLICE_CHARS)))
                 part = batch.slice(start, stop - start)
-                own, found = vocabulary.encode(part.column(at).to_pylist())
+                own, found = vocabulary.encode(part.column(at))
                 paths = list(chain.from_iterable(found))
                 fields = pa.array([score for score, _ in paths], pa.float64()), _lists([ids for _, ids in paths])
                 bounds = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())

@@ -22,21 +22,22 @@ from keyfold.llm.suffixes import eight_bytes, same_as_next, suffix_order
 
 GRAM = 32
 NO_ID = (1 << 63) - 1
-SEGMENT = "gram long, code long, doc long, version int, start int, strings int, again boolean"
+SEGMENT = "gram long, code long, doc long, version int, start int, strings int, again boolean, inner boolean"
 INTERVAL = "doc long, version int, start int, stop int"
 
 
 def _segments(texts: w.Texts, length: int) -> tuple[np.ndarray, ...]:
-    """Text number, start, number of strings, gram and content hash of every segment."""
+    """Text number, start, number of strings, gram and content hash of every segment, and whether its gram
+    stands in it more than once, without which it can't hold a string twice."""
     size = len(texts.data)
     if size < length:
-        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
+        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64, bool))
     words = eight_bytes(texts.data, "<u8")
     least = words[: size - GRAM + 1] * np.uint64(w._BASE)
     for skip in range(8, GRAM, 8):
         least += words[skip : size - GRAM + 1 + skip]
         least *= np.uint64(w._BASE)
-    least = w.mix(least)
+    grams = least = w.mix(least)
     span, wide = length - GRAM + 1, 1
     while wide * 2 <= span:
         least, wide = np.minimum(least[:-wide], least[wide:]), wide * 2
@@ -57,7 +58,11 @@ def _segments(texts: w.Texts, length: int) -> tuple[np.ndarray, ...]:
     np.cumsum(w._CODES[texts.data] * w.powers(w._BASE, size), out=total[1:])
     code = w.mix((total[stop + length - 1] - total[start]) * w.powers(w._INVERSE, size)[start])
     text = np.searchsorted(texts.bounds, start, side="right") - 1
-    return text, start - texts.bounds[text], stop - start, least[start], code
+    wide = stop - start + span - 1
+    first = np.cumsum(wide) - wide
+    same = grams[np.repeat(start - first, wide) + np.arange(wide.sum())] == np.repeat(least[start], wide)
+    inner = np.add.reduceat(same, first, dtype=np.int64) > 1 if len(first) else np.zeros(0, bool)
+    return text, start - texts.bounds[text], stop - start, least[start], code, inner
 
 
 def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -70,16 +75,16 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBa
             parts.append((text + texts.first, *rest))
         if not parts:
             continue
-        text, start, strings, gram, code = (np.concatenate(x) for x in zip(*parts))
+        text, start, strings, gram, code, inner = (np.concatenate(x) for x in zip(*parts))
         order = np.lexsort((start, doc[text], code, gram))
-        text, start, strings, gram, code = (x[order] for x in (text, start, strings, gram, code))
+        text, start, strings, gram, code, inner = (x[order] for x in (text, start, strings, gram, code, inner))
         again = np.zeros(len(text), bool)
         again[1:] = (gram[1:] == gram[:-1]) & (code[1:] == code[:-1])
         again[1:] &= (doc[text[1:]] != doc[text[:-1]]) | (start[1:] != start[:-1])
         place = w.mix(start.astype(np.uint64) ^ w.mix(doc[text].astype(np.uint64)))
         gram = np.where(again, place, gram)  # settled: any task can pass it on
         columns = [gram.view(np.int64), code.view(np.int64), doc[text], version[text]]
-        columns += [start.astype(np.int32), strings.astype(np.int32), again]
+        columns += [start.astype(np.int32), strings.astype(np.int32), again, inner]
         names = [field.split()[0] for field in SEGMENT.split(", ")]
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names)
 
@@ -87,8 +92,8 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBa
 def _compare(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Of segments sorted by gram, code and place: those that repeat an earlier one, and open cases.
 
-    A segment is open if it is the first of its content and its gram has other contents too, or if it
-    is so long that its gram stands in it more than once. The last first one is held back until the
+    A segment is open if it is the first of its content and its gram has other contents too, or stands
+    in it more than once. The last first one is held back until the
     next shows whether the gram goes on, so no group is ever gathered.
     """
     held, last, lead, mixed = None, None, None, False
@@ -122,11 +127,11 @@ def _compare(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         goes_on = gram[1:] == gram[:-1]
         many = np.concatenate([[mixed], goes_on])
         many[:-1] |= goes_on
-        is_open = (many | (firsts["strings"].to_numpy() > length - GRAM + 1))[:-1]
+        is_open = (many | firsts["inner"].to_numpy())[:-1]
         done = firsts.slice(0, len(firsts) - 1).filter(pa.array(is_open))
         yield from result(done, np.ones(len(done), bool))
         held, mixed = firsts.slice(len(firsts) - 1), bool(many[-1])
-    if held is not None and (mixed or held["strings"][0].as_py() > length - GRAM + 1):
+    if held is not None and (mixed or held["inner"][0].as_py()):
         yield from result(held, np.ones(1, bool))
 
 

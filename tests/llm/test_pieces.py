@@ -2,12 +2,13 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from conftest import data_dir
 from sentencepiece import SentencePieceProcessor
 
 from keyfold.llm.jobs import piece_ids
-from keyfold.llm.pieces import SPACE, Vocabulary, decode_pieces, default_model, encode_texts, log_frequencies
+from keyfold.llm.pieces import SPACE, Vocabulary, decode_pieces, default_model, encode_texts
 
 
 def vocabulary(count):
@@ -33,7 +34,7 @@ def test_best_of_all_segmentations():
     texts += ["".join(rng.choice("thean o") for _ in range(rng.randrange(1, 11))) for _ in range(60)]
     for count in (1, 2, 5):
         known = vocabulary(count)
-        for text, found in zip(texts, known.encode(texts)[1]):
+        for text, found in zip(texts, known.encode(pa.array(texts, pa.string()))[1]):
             paths = all_paths(known, SPACE + text.replace(" ", SPACE) if text else "")
             best = sorted(paths.values(), reverse=True)[:count]
             assert [score for score, _ in found] == pytest.approx(best), text
@@ -43,7 +44,7 @@ def test_best_of_all_segmentations():
 
 def test_long_words():
     texts = ["ab" * 3000, "x" * 50 + " the", "the " * 5]
-    for text, ((score, ids), _) in zip(texts, vocabulary(2).encode(texts)[1]):
+    for text, ((score, ids), _) in zip(texts, vocabulary(2).encode(pa.array(texts))[1]):
         assert vocabulary(1).decode(ids.tolist()) == text
 
 
@@ -69,12 +70,9 @@ def test_ids_of_the_model(spark):
     assert [len(r.segmentations) for r in rows] == [2, 2, 2, 1, 1]
 
 
-def test_frequent_pieces_score_best(spark):
-    with open(default_model(), "rb") as file:
-        model = file.read()
-    table = spark.createDataFrame([("and the and",)] * 50 + [(None,)], "text string").repartition(3)
-    known = Vocabulary(model, 1, log_frequencies(table, model))
-    assert [known.text[i] for i in known.encode(["and the"])[1][0][0][1]] == ["▁and", "▁the"]
+def test_frequent_pieces_score_best():
+    known = vocabulary(1)
+    assert [known.text[i] for i in known.encode(pa.array(["and the"]))[1][0][0][1]] == ["▁and", "▁the"]
 
 
 def test_job_reads_its_ids_back(spark):

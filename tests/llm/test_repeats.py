@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from conftest import data_dir
 
 from keyfold.llm.repeats import remove_repeats
 from keyfold.llm.suffixes import same_as_next, suffix_order
@@ -42,6 +43,25 @@ def test_matches_plain_scan(spark, length, largest_group):
     assert sorted((r.doc_id, len(r.spans), bytes(r.kept)) for r in got) == by_hand(rows, length)
 
 
+def test_short_periodic_runs(spark):
+    """Words that repeat right after each other, up to a few bytes beyond the shortest repeat, made up for the test."""
+    rng, rows = random.Random(8), []
+    for size in range(101, 171):
+        for period in (1, rng.randrange(2, 12), rng.randrange(12, 45), rng.randrange(45, 70)):
+            word = "".join(rng.choices("abcdefghijk", k=period))
+            before, after = ("".join(rng.choices("lmnopqrs", k=rng.randrange(150))) for _ in range(2))
+            rows.append((len(rows), before + (word * size)[:size] + after))
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert sorted((r.doc_id, len(r.spans), bytes(r.kept)) for r in got) == by_hand(rows, 100)
+
+
+def test_shared_table(spark):
+    docs = spark.read.parquet(f"{data_dir('odd')}/documents.parquet").select("doc_id", "text").dropDuplicates(["doc_id"]).filter("doc_id is not null")
+    docs = spark.createDataFrame(docs.collect(), docs.schema)
+    got = remove_repeats(docs).collect()
+    assert sorted((r.doc_id, len(r.spans), bytes(r.kept)) for r in got) == by_hand(list(map(tuple, docs.collect())), 100)
+
+
 def test_odd_tables(spark):
     text = "".join(random.Random(1).choices("abcdef", k=150))
     table = spark.createDataFrame([(5, text, 1), (5, text, 2), (None, text, 3), (None, None, 4)], "doc_id long, text string, gram int")
