@@ -7,6 +7,10 @@ cut into more pieces than shingles may differ, a similar pair agrees on a whole
 therefore the join keys. Documents of similar size use the same cut (a size band), and a document near
 the lower edge of its band also takes the cuts of the bands its smaller partners are in.
 
+A few keys of each document find most near copies. All keys then only have to be joined across the groups
+found so far, and of these a document leaves out the ones that most documents have: two similar documents
+still share their rarest common piece.
+
 Pairs that agree on a piece are first compared by a sketch of fixed size. A long text fills that one up,
 so pairs that pass are compared by sketches that grow with the text, and only then by their shingles.
 """
@@ -18,13 +22,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyfold.llm import words as w
 from keyfold.llm.components import components, saved
 
 BAND_GROWTH = 1.3
+#: Share of further pieces that lets a document leave out those which most others have.
+COMMON_SHARE = 0.15
+#: Keys by which most near copies find each other before all keys are compared.
+FIRST_KEYS = 8
 SKETCH = [f"s{i}" for i in range(16)]
 
 
@@ -32,28 +40,28 @@ def band(size: int) -> int:
     return int(math.log(size) / math.log(BAND_GROWTH) + 1e-9)
 
 
-def cut(level: int, percent: int) -> tuple[int, int]:
-    """Number of pieces of a band, and how many thin ones a document may leave out.
+def cut(level: int, percent: int) -> tuple[int, int, int]:
+    """Number of pieces of a band, how many thin ones a document may leave out, and how many others.
 
-    The first number exceeds the most differences of a similar pair by the second, so such a pair
+    The first number exceeds the most differences of a similar pair by the other two, so such a pair
     agrees on more pieces than may be left out. Thin pieces (one shingle at most) say little and would
-    bring unlike documents together.
+    bring unlike documents together; so would pieces that very many documents have.
     """
     small = max(1, math.ceil(BAND_GROWTH ** (level + 1)))
     differences = (small + small * 100 // percent) * (100 - percent) // (100 + percent)
     if differences < 2:
-        return differences + 1, 0
+        return differences + 1, 0, 0
     load = BAND_GROWTH**level / (differences + 1)
     thin = (differences + 1) * math.exp(-load) * (1 + load)
-    spare = math.ceil(thin + 2 * math.sqrt(thin))
-    return differences + 1 + spare, spare
+    thin, common = math.ceil(thin + 2 * math.sqrt(thin)), math.ceil((differences + 1) * COMMON_SHARE)
+    return differences + 1 + thin + common, thin, common
 
 
-def piece_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Join keys of one document's sorted, distinct shingle hashes."""
-    size, keys = len(shingles), []
+def piece_keys(shingles: np.ndarray, percent: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Band, number of common pieces to leave out, and join keys of one document's sorted, distinct shingle hashes."""
+    size = len(shingles)
     for level in range(band(max(1, -(-size * percent // 100))), band(size) + 1):
-        pieces, spare = cut(level, percent)
+        pieces, thin, common = cut(level, percent)
         place = ((shingles >> np.uint64(32)) * np.uint64(pieces)) >> np.uint64(32)
         filled, first, count = np.unique(place, return_index=True, return_counts=True)
         parity = np.zeros(pieces, np.uint64)
@@ -62,8 +70,7 @@ def piece_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         thick[filled[count > 1]] = True
         name = np.arange(pieces, dtype=np.uint64) + np.uint64(level << 32)
         key = w.mix(parity ^ w.mix(name))
-        keys.append(key[thick] if pieces - thick.sum() <= spare else key)
-    return np.concatenate(keys)
+        yield level, common, key[thick] if pieces - thick.sum() <= thin else key
 
 
 def _shingle_sets(texts: w.Texts, size: int) -> Iterator[np.ndarray]:
@@ -97,7 +104,8 @@ def _signatures(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> I
                 places = np.bincount((shingles & np.uint64(1023)).astype(np.int64), minlength=1024)
                 sketches.append(np.packbits((places & 1).astype(bool)).view(np.int64))
                 parities.append(parity(shingles).tobytes())
-                keys.append(piece_keys(shingles, percent) if len(shingles) else shingles)
+                found = np.concatenate([key for *_, key in piece_keys(shingles, percent)]) if len(shingles) else shingles
+                keys.append(np.sort(found)[:FIRST_KEYS])
             bounds = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -112,6 +120,21 @@ def _signatures(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> I
             )
 
 
+def _keys(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """All join keys, one row for each document and band."""
+    for batch in batches:
+        for texts in w.slices(batch.column(1)):
+            row, levels, common, keys = [], [], [], []
+            for i, shingles in enumerate(_shingle_sets(texts, size)):
+                for found in piece_keys(shingles, percent) if len(shingles) else ():
+                    for column, value in zip((row, levels, common, keys), (texts.first + i, *found)):
+                        column.append(value)
+            bounds = pa.array(np.cumsum([0, *map(len, keys)]), pa.int32())
+            values = pa.array(np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64))
+            columns = [batch.column(0).take(pa.array(row, pa.int64())), pa.array(levels, pa.int32()), pa.array(common, pa.int32())]
+            yield pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays(bounds, values)], ["id", "band", "spare", "keys"])
+
+
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in w.slices(batch.column(1)):
@@ -171,8 +194,8 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     links with nothing. Rows that share a `doc_id` count as one node; a row without one gets the
     component of its copies, if any. Other columns are ignored.
 
-    Equal sets are merged first, so copies cost one row each. Then every group of documents with a
-    common piece is compared with its smallest member. That joins large groups of near copies without
+    Equal sets are merged first, so copies cost one row each. Then every group of documents with one of a few
+    pieces in common is compared with its smallest member. That joins large groups of near copies without
     pairing their members; only pairs which are still in different components are compared after that.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -180,23 +203,28 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     signed = saved(docs.mapInArrow(lambda rows: _signatures(rows, size, percent), kinds + "parity binary, keys array<long>"))
     members = signed.select("doc_id", "n_shingles", "code")
     sets = members.filter("n_shingles > 0").groupBy("n_shingles", "code").agg(F.min("doc_id").alias("id"))
-    own = signed.join(sets.withColumn("doc_id", F.col("id")), ["doc_id", "n_shingles", "code"], "left_semi")
+    own = saved(signed.join(sets.withColumn("doc_id", F.col("id")), ["doc_id", "n_shingles", "code"], "left_semi"))
     sketches = own.select(F.col("doc_id").alias("id"), "n_shingles", *SKETCH)
     parities = own.select("doc_id", "n_shingles", "parity")
 
-    pieces = own.select(F.col("doc_id").alias("id"), F.explode("keys").alias("key"))
-    shared = pieces.groupBy("key").agg(F.min("id").alias("head"), F.max("id").alias("last")).filter("head < last")
-    groups = saved(pieces.join(shared.select("key", "head"), "key"))
-
-    stars = groups.filter("id > head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
+    first = own.select(F.col("doc_id").alias("id"), F.explode("keys").alias("key"))
+    heads = first.groupBy("key").agg(F.min("id").alias("head"), F.max("id").alias("last")).filter("head < last")
+    stars = first.join(heads, "key").filter("id > head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
     stars = stars.join(sketches.alias("x"), F.col("a") == F.col("x.id"))
     stars = stars.join(sketches.alias("y"), (F.col("b") == F.col("y.id")) & _near("x", "y", percent))
     links = saved(_similar(docs, parities, stars.select("a", "b"), size, percent))
 
-    joined = groups.join(components(links), F.col("id") == F.col("node"), "left")
-    joined = joined.select("key", "id", F.coalesce("component", "id").alias("component"))
-    mixed = joined.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    mixed = joined.join(mixed.filter("low < high").select("key"), "key", "left_semi")
+    # all keys are worked out again from the texts rather than kept
+    nodes = own.select(F.col("doc_id").alias("id")).distinct().join(components(links), F.col("id") == F.col("node"), "left")
+    nodes = nodes.select("id", F.coalesce("component", "id").alias("component"))
+    keys = docs.mapInArrow(lambda rows: _keys(rows, size, percent), "id long, band int, spare int, keys array<long>")
+    keys = keys.join(nodes, "id").select("id", "component", "band", "spare", F.explode("keys").alias("key"))
+    same = Window.partitionBy("key")
+    mixed = keys.select(
+        "*", F.min("component").over(same).alias("low"), F.max("component").over(same).alias("high"), F.count("*").over(same).alias("rows")
+    ).filter("low < high")
+    place = F.dense_rank().over(Window.partitionBy("id", "band").orderBy(F.desc("rows"), "key"))
+    mixed = saved(mixed.select("key", "id", "component", "spare", place.alias("place")).filter("place > spare").select("key", "id", "component"))
     mixed = mixed.join(sketches, "id")
     apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.id") < F.col("y.id"))
     apart &= F.col("x.component") != F.col("y.component")

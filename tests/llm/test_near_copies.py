@@ -47,6 +47,23 @@ def test_matches_all_pairs(spark, size, percent):
     assert sorted(map(tuple, got.collect())) == by_hand(rows, size, percent)
 
 
+def test_shared_template(spark):
+    """Texts that share half of their words in one piece, and near copies of some of them, made up for the test."""
+    rng = random.Random(6)
+    vocabulary = [f"w{i}" for i in range(5000)]
+    template = rng.choices(vocabulary, k=150)
+    rows = []
+    for i in range(150):
+        text = template + rng.choices(vocabulary, k=150)
+        rows.append((i, " ".join(text)))
+        if i % 5 == 0:
+            for at in rng.sample(range(300), 5):
+                text[at] = "x"
+            rows.append((1000 + i, " ".join(text)))
+    got = near_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert sorted(map(tuple, got.collect())) == by_hand(rows, 5, 80)
+
+
 @pytest.mark.parametrize(("common", "left", "right"), [(0, 0, 1), (60, 1, 9), (4000, 50, 200), (900, 0, 7000), (0, 5000, 5000)])
 def test_sketches_bound_the_difference(common, left, right):
     items = np.random.default_rng(3).integers(0, 1 << 63, common + left + right, dtype=np.uint64)
