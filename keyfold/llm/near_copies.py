@@ -30,9 +30,11 @@ from keyfold.llm.components import components, saved
 
 BAND_GROWTH = 1.3
 #: Share of further pieces that lets a document leave out those which most others have.
-COMMON_SHARE = 0.15
+COMMON_SHARE = 0.08
 #: Keys by which most near copies find each other before all keys are compared.
 FIRST_KEYS = 8
+#: The last bits of a key tell its band.
+BANDS = 64
 SKETCH = [f"s{i}" for i in range(16)]
 
 
@@ -57,11 +59,11 @@ def cut(level: int, percent: int) -> tuple[int, int, int]:
     return differences + 1 + thin + common, thin, common
 
 
-def piece_keys(shingles: np.ndarray, percent: int) -> Iterator[tuple[int, int, np.ndarray]]:
-    """Band, number of common pieces to leave out, and join keys of one document's sorted, distinct shingle hashes."""
-    size = len(shingles)
+def piece_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Join keys of one document's sorted, distinct shingle hashes."""
+    size, keys = len(shingles), []
     for level in range(band(max(1, -(-size * percent // 100))), band(size) + 1):
-        pieces, thin, common = cut(level, percent)
+        pieces, thin, _ = cut(level, percent)
         place = ((shingles >> np.uint64(32)) * np.uint64(pieces)) >> np.uint64(32)
         filled, first, count = np.unique(place, return_index=True, return_counts=True)
         parity = np.zeros(pieces, np.uint64)
@@ -69,8 +71,9 @@ def piece_keys(shingles: np.ndarray, percent: int) -> Iterator[tuple[int, int, n
         thick = np.zeros(pieces, bool)
         thick[filled[count > 1]] = True
         name = np.arange(pieces, dtype=np.uint64) + np.uint64(level << 32)
-        key = w.mix(parity ^ w.mix(name))
-        yield level, common, key[thick] if pieces - thick.sum() <= thin else key
+        key = w.mix(parity ^ w.mix(name)) // np.uint64(BANDS) * np.uint64(BANDS) + np.uint64(level % BANDS)
+        keys.append(key[thick] if pieces - thick.sum() <= thin else key)
+    return np.concatenate(keys)
 
 
 def _shingle_sets(texts: w.Texts, size: int) -> Iterator[np.ndarray]:
@@ -104,8 +107,7 @@ def _signatures(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> I
                 places = np.bincount((shingles & np.uint64(1023)).astype(np.int64), minlength=1024)
                 sketches.append(np.packbits((places & 1).astype(bool)).view(np.int64))
                 parities.append(parity(shingles).tobytes())
-                found = np.concatenate([key for *_, key in piece_keys(shingles, percent)]) if len(shingles) else shingles
-                keys.append(np.sort(found)[:FIRST_KEYS])
+                keys.append(np.sort(piece_keys(shingles, percent))[:FIRST_KEYS] if len(shingles) else shingles)
             bounds = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -121,18 +123,13 @@ def _signatures(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> I
 
 
 def _keys(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """All join keys, one row for each document and band."""
+    """All join keys of each document."""
     for batch in batches:
         for texts in w.slices(batch.column(1)):
-            row, levels, common, keys = [], [], [], []
-            for i, shingles in enumerate(_shingle_sets(texts, size)):
-                for found in piece_keys(shingles, percent) if len(shingles) else ():
-                    for column, value in zip((row, levels, common, keys), (texts.first + i, *found)):
-                        column.append(value)
+            keys = [piece_keys(shingles, percent) if len(shingles) else shingles for shingles in _shingle_sets(texts, size)]
             bounds = pa.array(np.cumsum([0, *map(len, keys)]), pa.int32())
-            values = pa.array(np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64))
-            columns = [batch.column(0).take(pa.array(row, pa.int64())), pa.array(levels, pa.int32()), pa.array(common, pa.int32())]
-            yield pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays(bounds, values)], ["id", "band", "spare", "keys"])
+            found = pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(keys).view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(texts.first, len(texts)), found], ["id", "keys"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -217,14 +214,18 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     # all keys are worked out again from the texts rather than kept
     nodes = own.select(F.col("doc_id").alias("id")).distinct().join(components(links), F.col("id") == F.col("node"), "left")
     nodes = nodes.select("id", F.coalesce("component", "id").alias("component"))
-    keys = docs.mapInArrow(lambda rows: _keys(rows, size, percent), "id long, band int, spare int, keys array<long>")
-    keys = keys.join(nodes, "id").select("id", "component", "band", "spare", F.explode("keys").alias("key"))
-    same = Window.partitionBy("key")
+    keys = docs.mapInArrow(lambda rows: _keys(rows, size, percent), "id long, keys array<long>")
+    # a component is mostly named by the document itself: a difference of 0 takes no room in the shuffle
+    keys = keys.join(nodes, "id").select(F.explode("keys").alias("key"), "id", (F.col("component") - F.col("id")).alias("step"))
+    same, component = Window.partitionBy("key"), F.col("id") + F.col("step")
     mixed = keys.select(
-        "*", F.min("component").over(same).alias("low"), F.max("component").over(same).alias("high"), F.count("*").over(same).alias("rows")
+        "key", "id", component.alias("component"), F.min(component).over(same).alias("low"), F.max(component).over(same).alias("high"),
+        F.count("*").over(same).alias("rows"),
     ).filter("low < high")
-    place = F.dense_rank().over(Window.partitionBy("id", "band").orderBy(F.desc("rows"), "key"))
-    mixed = saved(mixed.select("key", "id", "component", "spare", place.alias("place")).filter("place > spare").select("key", "id", "component"))
+    level = F.pmod("key", F.lit(BANDS))
+    place = F.dense_rank().over(Window.partitionBy("id", level).orderBy(F.desc("rows"), "key"))
+    spare = F.get(F.array(*(F.lit(cut(number, percent)[2]) for number in range(BANDS))), level.cast("int"))
+    mixed = saved(mixed.select("key", "id", "component", place.alias("place")).filter(F.col("place") > spare).select("key", "id", "component"))
     mixed = mixed.join(sketches, "id")
     apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.id") < F.col("y.id"))
     apart &= F.col("x.component") != F.col("y.component")
