@@ -47,7 +47,8 @@ def cut(level: int, percent: int) -> tuple[int, int, int]:
 
     The first number exceeds the most differences of a similar pair by the other two, so such a pair
     agrees on more pieces than may be left out. Thin pieces (one shingle at most) say little and would
-    bring unlike documents together; so would pieces that very many documents have.
+    bring unlike documents together; so would pieces that very many documents have. All documents leave out
+    pieces in the same order, so the last of those that a pair shares is kept by both.
     """
     small = max(1, math.ceil(BAND_GROWTH ** (level + 1)))
     differences = (small + small * 100 // percent) * (100 - percent) // (100 + percent)
@@ -68,11 +69,13 @@ def piece_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         filled, first, count = np.unique(place, return_index=True, return_counts=True)
         parity = np.zeros(pieces, np.uint64)
         parity[filled] = np.bitwise_xor.reduceat(shingles, first)
-        thick = np.zeros(pieces, bool)
-        thick[filled[count > 1]] = True
+        shingles_in = np.zeros(pieces, np.int64)
+        shingles_in[filled] = count
         name = np.arange(pieces, dtype=np.uint64) + np.uint64(level << 32)
         key = w.mix(parity ^ w.mix(name)) // np.uint64(BANDS) * np.uint64(BANDS) + np.uint64(level % BANDS)
-        keys.append(key[thick] if pieces - thick.sum() <= thin else key)
+        sparse = np.flatnonzero(shingles_in < 2)
+        out = sparse[np.lexsort((key[sparse], shingles_in[sparse]))[:thin]]
+        keys.append(np.delete(key, out))
     return np.concatenate(keys)
 
 
@@ -209,7 +212,8 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     stars = first.join(heads, "key").filter("id > head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
     stars = stars.join(sketches.alias("x"), F.col("a") == F.col("x.id"))
     stars = stars.join(sketches.alias("y"), (F.col("b") == F.col("y.id")) & _near("x", "y", percent))
-    links = saved(_similar(docs, parities, stars.select("a", "b"), size, percent))
+    stars = stars.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    links = saved(_similar(docs, parities, stars, size, percent))
 
     # all keys are worked out again from the texts rather than kept
     nodes = own.select(F.col("doc_id").alias("id")).distinct().join(components(links), F.col("id") == F.col("node"), "left")
