@@ -77,7 +77,7 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Token ids of each document, the scores of its two best segmentations, and whether the ids give its text back."""
+    """Token ids of each document, its two best segmentations, and whether the ids give its text back."""
     encoded = encode_texts(_table(spark, folder, "documents").select("doc_id", "text"))
     restored = F.col("decoded") == F.coalesce("text", F.lit(""))
     return decode_pieces(encoded, name="decoded").withColumn("restored", restored).drop("text", "decoded")

@@ -10,6 +10,7 @@ JOBS = {
     jobs.secret_findings: None, jobs.license_labels: "documents", jobs.near_copy_groups: "documents", jobs.toxicity: "documents",
     jobs.url_verdicts: "pages", jobs.benchmark_hits: "documents", jobs.piece_ids: "documents", jobs.pseudonymized: "documents",
     jobs.quality_verdicts: "documents", jobs.repeated_bytes: "documents",
+    jobs.token_alignment: "documents", jobs.archived_pages: "pages",
 }
 
 
@@ -24,7 +25,7 @@ def test_one_row_per_input_row(spark, job):
 def test_pipeline(spark):
     docs = spark.read.parquet(f"{data_dir('odd')}/documents.parquet")
     last = corpus_pipeline.run(spark, data_dir("odd"))
-    assert last.columns == [*docs.columns, "pieces", "scores"]
+    assert last.columns == [*docs.columns, "pieces", "segmentations"]
     assert 0 < last.count() < docs.count()
     assert last.filter("text rlike 'token = \"[0-9a-f]{40}'").count() == 0
 
