@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.llm.components import saved
+from keyfold.llm.places import sums_before
 
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?:eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+(?:\.[A-Za-z0-9_-]++)?|[A-Za-z0-9+/_=-]{16,}+)"
 #: Keys that their form gives away: cloud, code host, chat and payment keys, and JSON web tokens.
@@ -112,10 +113,10 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, sample: int
     characters from 0. It is a secret if at least half of the forest says so, or if it has the form of a known
     kind of key and nothing harmless beside it. The forest learns from `labelled(features, label)`
     findings, or from first labels in a sample of `sample` documents (those with the smallest hashes of
-    their ids). The dictionary is counted over all of `docs`. A null text has null `findings`. Existing columns of the
-    two names are replaced.
+    their ids). The dictionary is counted over all of `docs`. A null text has null `findings`. Repeated rows
+    stay. Existing columns of the two names are replaced.
     """
-    docs = docs.drop("pieces", "findings", "candidates", "source_path", "found")
+    docs = docs.drop("pieces", "findings", "candidates", "source_path", "found", "starts")
     ids = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).distinct()
     some = docs.join(F.broadcast(ids), "doc_id", "left_semi")
     dictionary = common_words(docs)
@@ -125,10 +126,14 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, sample: int
         labelled = seed_labels(candidates.filter("text is not null"))
     # a sample without such keys can't teach the forest about them
     forest = f"if(c.features[7] = 1D and c.features[6] = 0D, 1D, {train_forest(labelled)})"
-    start = "aggregate(slice(pieces, 1, i + 1), 0, (n, p) -> n + length(p)) + aggregate(slice(candidates, 1, i), 0, (n, p) -> n + length(p.text))"
-    finding = f"named_struct('text', c.text, 'start', {start}, 'probability', {forest})"
-    findings = f"transform(transform(candidates, (c, i) -> {finding}), c -> named_struct('text', c.text, 'start', c.start, 'probability', c.probability, 'is_secret', c.probability >= 0.5D))"
-    return find_candidates(docs, dictionary).withColumn("findings", F.expr(findings)).drop("candidates")
+    finding = f"named_struct('text', c.text, 'start', s, 'probability', {forest})"
+    findings = f"transform(zip_with(candidates, starts, (c, s) -> {finding}), c -> named_struct('text', c.text, 'start', c.start, 'probability', c.probability, 'is_secret', c.probability >= 0.5D))"
+    # the last piece has no candidate after it
+    pieces = F.slice("pieces", F.lit(1), F.size("candidates"))
+    sizes = F.zip_with(pieces, "candidates", lambda piece, c: F.length(piece) + F.length(c.text))
+    starts = F.zip_with(pieces, sums_before(sizes), lambda piece, before: before + F.length(piece))
+    found = find_candidates(docs, dictionary).withColumn("starts", starts)
+    return found.withColumn("findings", F.expr(findings)).drop("candidates", "starts")
 
 
 def redact_secrets(docs: DataFrame, mask: str = "<SECRET>", **options) -> DataFrame:

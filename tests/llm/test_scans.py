@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from keyfold.llm.places import sums_before
 from keyfold.llm.secret_scan import find_candidates, redact_secrets, scan_secrets
 from keyfold.llm.surrogates import permuted, replace_personal_data
 
@@ -108,6 +109,31 @@ def test_names_and_numbers_in_plain_text(spark):
     assert rows[2].text.endswith(" on 2020-10-12.")
 
 
+def test_names_across_documents(spark):
+    """One person keeps one surrogate everywhere, and different people never share one. All are made up."""
+    rng = random.Random(9)
+    families = sorted({"".join(rng.choice(part) for part in ("BDFGKLM", "aeiou", "lmnrst", "aeiou", "cdhklrs")) for _ in range(400)})
+    texts = [f"Mr {name} came." for name in families] + [f"Then Mrs {name} left." for name in families]
+    texts += ["Anna Weber", "Mrs Anna Weber", "Weber met nobody, said Dr Weber"]
+    texts += ["Rajesh Kumar wrote to Li Wei.", "My name is Tuva Brekke.", "Dr Նարեկ came", "Κα Μαρία, signed Νίκος Παππάς"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = [r.text for r in replace_personal_data(table, "key").orderBy("doc_id").collect()]
+    n = len(families)
+    new = [text.split()[1] for text in rows[:n]]
+    assert len(set(new)) == n and [text.split()[2] for text in rows[n : 2 * n]] == new
+    first, family = rows[2 * n].split()
+    assert rows[2 * n + 1 : 2 * n + 3] == [f"Mrs {first} {family}", f"{family} met nobody, said Dr {family}"]
+    assert first.endswith("a") and family.endswith("er")
+    assert not re.search("Rajesh|Kumar|Li |Wei|Tuva|Brekke|Նարեկ|Νίκος|Παππάς", " ".join(rows[2 * n + 3 :]))
+
+
+def test_sums_before(spark):
+    sizes = [None, 0, 1, 255, 256, 257, 1000]
+    table = spark.createDataFrame([(n, None if n is None else list(range(n))) for n in sizes], "n int, v array<int>")
+    for row in table.select("v", sums_before(F.col("v")).alias("sums")).collect():
+        assert row.sums == (None if row.v is None else [sum(row.v[:i]) for i in range(len(row.v))])
+
+
 def test_permutation_has_no_collisions(spark):
     numbers = spark.range(0, 10_000).select(F.lpad(F.col("id").cast("string"), 4, "0").alias("n"))
     assert numbers.select(permuted(F.col("n"), F.lit("k")).alias("m")).filter("m rlike '^[0-9]{4}$'").distinct().count() == 10_000
