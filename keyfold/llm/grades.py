@@ -94,7 +94,7 @@ def _fit(column: pa.Array, grade: np.ndarray, split_top: bool, power: float, ste
         telling = tell[bins] != 0
         row, bins, value = row[telling], bins[telling], value[telling]
     value = value * tell[bins]
-    if split_top and (grade > 0).any():
+    if split_top and grade.max() == 1:
         strength = np.bincount(row, value, len(size))
         grade = grade + ((grade > 0) & (strength > np.median(strength[grade > 0])))
     steps = np.arange(max(1, grade.max()))
@@ -127,7 +127,7 @@ def train(
     """A model of `label` (0, 1, ...) from at most `rows` labelled documents, fitted in one task.
 
     The sample holds the `rows` labelled ids with the smallest hashes. `split_top` parts the texts of
-    grade 1 into two halves, grades 1 and 2, by how telling their n-grams are; `stems` lets word
+    grade 1 into two halves, grades 1 and 2, by how telling their n-grams are, if no label has a higher grade; `stems` lets word
     beginnings count too, and of all n-grams only those that chance doesn't explain. Labels without an id or a
     grade don't count. Without texts of two grades there is no model.
     """

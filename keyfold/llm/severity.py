@@ -13,11 +13,12 @@ from keyfold.llm.grades import train
 
 
 def judge_severity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per document: `doc_id`, expected `severity` from 0 to 2, most likely `grade`, and `toxic`.
+    """Per document: `doc_id`, expected `severity` from 0 to the highest grade, most likely `grade`, and `toxic`.
 
-    The grades are 0 (clean), 1 (toxic) and 2 (toxic with more telling words than half of the toxic
-    texts), learned from `labels(doc_id, toxic)`. A document is toxic if grade 1 or more is likelier than
-    grade 0. Null and empty texts are clean. Without labels of both kinds the three columns are null.
+    Grades are learned from `labels(doc_id, toxic)`: 0 is clean, 1 and more are ever more toxic. Labels of only 0 and
+    1 are parted further, into 1 (toxic) and 2 (toxic with more telling words than half of the toxic texts). A
+    document is toxic if grade 1 or more is likelier than grade 0. Null and empty texts are clean. Repeated rows are
+    judged alike, other columns ignored. Without labels of both kinds the three columns are null.
     """
     model = train(docs, labels, "toxic", power=0.5, split_top=True, stems=True)
 

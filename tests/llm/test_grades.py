@@ -62,6 +62,20 @@ def test_held_out_accuracy(spark):
     assert toxic.filter("severity < 0 or severity > 2 or grade not in (0, 1, 2)").count() == 0
 
 
+def test_given_grades_stay(spark):
+    """Made-up insults: one kind in texts of grade 1, another in those of grade 2."""
+    rng = random.Random(8)
+    vocabulary = ["".join(rng.choices("abcdefgh", k=rng.randrange(2, 8))) for _ in range(500)]
+    rows = []
+    for i in range(900):
+        words = rng.choices(vocabulary, k=100) + [["fine"], ["nitwit"] * 3, ["nitwit", "dunderhead"] * 5][i % 3]
+        rows.append((i, " ".join(words), i % 3))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = judge_severity(table.drop("toxic"), table.filter("doc_id < 600")).filter("doc_id >= 600").collect()
+    assert {r.grade for r in found} == {0, 1, 2} and all(0 <= r.severity <= 2 for r in found)
+    assert sum(r.grade == r.doc_id % 3 for r in found) > 0.9 * len(found)
+
+
 def test_inflected_insults(spark):
     """The made-up insults share a stem, and clean texts may hold that stem alone."""
     rng = random.Random(7)
