@@ -55,6 +55,11 @@ def exact_over(exact: Column | str, window: WindowSpec) -> Column:
     )
 
 
+def exact_total(exact: str) -> Column:
+    """The exact sum of the column `exact` over the rows of a group."""
+    return F.struct(F.sum(f"{exact}.small").alias("small"), F.flatten(F.collect_list(f"{exact}.large")).alias("large"))
+
+
 def exact_double(exact: Column | str, places: int = 2) -> Column:
     """The double nearest to an exact sum."""
     exact = F.col(exact) if isinstance(exact, str) else exact

@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from keyfold.functions.numbers import is_finite, to_cents
 from keyfold.functions.text import JAVA_TRIM_CHARS, java_trim
 from keyfold.operators.aggregates import add_medians
-from keyfold.operators.exact import LARGE, exact_double, exact_over, exact_sums
+from keyfold.operators.exact import LARGE, exact_double, exact_over, exact_sums, exact_total
 from keyfold.plans.purchases import JAVA_TRIM_SET_SQL, REGISTER_LINES_SQL, counted_unique
-from keyfold.sources.tables import LINE_KEY
+from keyfold.sources.tables import LINE_KEY, read_table
 
 #: An amount this many times its category's median has probably lost its decimal point.
 LOST_POINT = 100
+#: Business date and store in the name of a landed file.
+LANDED_FILE = "^landing/([0-9]{4}-[0-9]{2}-[0-9]{2})/([^/-]+)-"
+DAY = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def daily_sales_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,6 +80,57 @@ def category_spelling_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spellings.select("spelling", F.first("spelling").over(most).alias("category"), "n_lines")
 
 
+def like_for_like_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month against the same month a year earlier: ``month, n_stores, total, year_before, ratio``.
+
+    Only stores with sales in both months count, so that openings and closures don't pass for growth. Lines without
+    a real date are left out; ``ratio`` is null where the year before comes to 0.
+    """
+    day = java_trim("sale_date")
+    day = F.when(day.rlike(DAY), day.try_cast("date"))
+    lines = counted_unique(spark, tables_dir, java_trim("store").alias("store"), (F.year(day) * 12 + F.month(day) - 1).alias("month"), "amount")
+    now = exact_sums(lines.where("month is not null"), ["store", "month"]).select("store", "month", "exact")
+    before = now.select("store", (F.col("month") + 12).alias("month"), F.col("exact").alias("before"))
+    months = now.join(before, ["store", "month"]).groupBy("month").agg(
+        F.count("*").alias("n_stores"), exact_total("exact").alias("exact"), exact_total("before").alias("before")
+    )
+    name = F.concat_ws("-", F.lpad(F.floor(F.col("month") / 12).cast("string"), 4, "0"), F.lpad((F.col("month") % 12 + 1).cast("string"), 2, "0"))
+    months = months.select(name.alias("month"), "n_stores", exact_double("exact").alias("total"), exact_double("before").alias("year_before"))
+    return months.withColumn("ratio", F.when(F.col("year_before") != 0, F.col("total") / F.col("year_before")))
+
+
+def missing_store_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of days for which no register log of a store has landed: ``store, first_day, last_day, n_days``.
+
+    Store and day come from the file names. A store's days run from its first file to the last day of any store,
+    so one that stopped sending shows up too.
+    """
+    part = lambda i: F.regexp_extract("file_name", LANDED_FILE, i)
+    files = read_table(spark, tables_dir, "purchase_lines").select("file_name").distinct()
+    days = files.select(part(2).alias("store"), part(1).try_cast("date").alias("day")).where("day is not null").distinct()
+    end = F.date_add(days.select(F.max("day")).scalar(), 1)
+    following = F.coalesce(F.lead("day").over(Window.partitionBy("store").orderBy("day")), end)
+    gaps = days.select("store", "day", following.alias("following")).withColumn("n_days", F.datediff("following", "day").cast("long") - 1)
+    return gaps.where("n_days > 0").select("store", F.date_add("day", 1).alias("first_day"), F.date_sub("following", 1).alias("last_day"), "n_days")
+
+
+def refunds_without_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refunds that no earlier sale accounts for: ``file_name, line_no, day, store, category, amount``.
+
+    Each refund uses up one earlier sale of the same store, category and amount. Sales count up and refunds down; a
+    refund finds no sale left exactly where the count falls lower than ever before. A running window does that
+    without holding a group in memory.
+    """
+    fields = [java_trim(f).alias(name) for f, name in (("sale_date", "day"), ("sale_time", "time"), ("store", "store"))]
+    lines = counted_unique(spark, tables_dir, *fields, "category", "amount").where(is_finite("amount") & (F.col("amount") != 0))
+    lines = lines.withColumns({"size": F.abs("amount"), "step": F.signum("amount").cast("int")})
+    order = Window.partitionBy("store", "category", "size").orderBy("day", "time", F.desc("step"), *LINE_KEY)
+    lines = lines.withColumn("left", F.sum("step").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    lowest = F.min("left").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    lines = lines.withColumn("lowest", F.least(F.coalesce(lowest, F.lit(0)), F.lit(0)))
+    return lines.where("left < lowest").select(*LINE_KEY, "day", "store", "category", "amount")
+
+
 # DuckDB statements stating what the reports return; the tests compare against them.
 
 _CENTS = "CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,2))"
@@ -114,3 +168,41 @@ SELECT spelling, first_value(spelling) OVER (PARTITION BY lower(trim(spelling, {
                                              ORDER BY n_lines DESC, encode(spelling)) AS category, n_lines
 FROM spellings
 """
+
+LIKE_FOR_LIKE_SALES_SQL = REGISTER_LINES_SQL.rstrip() + f""", sold AS (
+  SELECT trim(store, {JAVA_TRIM_SET_SQL}) AS store, trim(sale_date, {JAVA_TRIM_SET_SQL}) AS day, {_CENTS} AS cents
+  FROM pc WHERE reason IS NULL AND isfinite(amount)
+), months AS (
+  SELECT store, date_trunc('month', CAST(day AS DATE)) AS month, sum(cents) AS cents
+  FROM sold WHERE regexp_full_match(day, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(day AS DATE) IS NOT NULL GROUP BY 1, 2
+), pairs AS (
+  SELECT strftime(a.month, '%Y-%m') AS month, count(*) AS n_stores, CAST(sum(a.cents) AS DOUBLE) AS total, CAST(sum(b.cents) AS DOUBLE) AS year_before
+  FROM months a JOIN months b ON a.store = b.store AND a.month = b.month + INTERVAL 1 YEAR GROUP BY 1
+)
+SELECT month, n_stores, total, year_before, total / nullif(year_before, 0) AS ratio FROM pairs
+"""
+
+MISSING_STORE_DAYS_SQL = f"""
+WITH days AS (
+  SELECT DISTINCT regexp_extract(file_name, '{LANDED_FILE}', 2) AS store, TRY_CAST(regexp_extract(file_name, '{LANDED_FILE}', 1) AS DATE) AS day
+  FROM purchase_lines
+), gaps AS (
+  SELECT store, day, coalesce(lead(day) OVER (PARTITION BY store ORDER BY day), (SELECT max(day) FROM days) + 1) AS following
+  FROM days WHERE day IS NOT NULL
+)
+SELECT store, day + 1 AS first_day, following - 1 AS last_day, following - day - 1 AS n_days FROM gaps WHERE following > day + 1
+"""
+
+REFUNDS_WITHOUT_SALE_SQL = REGISTER_LINES_SQL.rstrip() + f""", steps AS (
+  SELECT file_name, line_no, trim(sale_date, {JAVA_TRIM_SET_SQL}) AS day, trim(sale_time, {JAVA_TRIM_SET_SQL}) AS time,
+         trim(store, {JAVA_TRIM_SET_SQL}) AS store, category, amount, CAST(sign(amount) AS INT) AS step
+  FROM pc WHERE reason IS NULL AND isfinite(amount) AND amount <> 0
+), counts AS (
+  SELECT *, sum(step) OVER (PARTITION BY store, category, abs(amount) ORDER BY day, time, step DESC, file_name, line_no
+                            ROWS UNBOUNDED PRECEDING) AS unused FROM steps
+), lows AS (
+  SELECT *, min(unused) OVER (PARTITION BY store, category, abs(amount) ORDER BY day, time, step DESC, file_name, line_no
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS lowest FROM counts
+)
+SELECT file_name, line_no, day, store, category, amount FROM lows WHERE unused < least(coalesce(lowest, 0), 0)
+"""

@@ -85,3 +85,37 @@ def test_missing_headwords(spark, scratch):
     assert rows(vocabulary.missing_headwords(spark, scratch)) == sorted(
         [("oak's", 1), ("οδος", 2), ("ice", 1), ("cream", 1), ("é", 1)], key=str
     )
+
+
+def landed(spark, folder, lines):
+    """A register-log table from `(file, day, time, store, amount)`, every line delivered twice."""
+    landing = dt.datetime(2017, 1, 2, tzinfo=dt.timezone.utc)
+    lines = [(file, i, "\t".join([day, time, store, "tea", amount]), "\n", landing) for i, (file, day, time, store, amount) in enumerate(lines, 2)]
+    kinds = "file_name string, line_no long, line string, line_end string, received_at timestamp"
+    spark.createDataFrame(lines * 2, kinds).write.parquet(f"{folder}/purchase_lines.parquet")
+    return folder
+
+
+def test_like_for_like(spark, scratch):
+    sales = [("2016-02-01", "Rome", "0.1"), ("2016-02-29", " Rome", "0.2"), ("2017-02-03", "Rome", "0.6"), ("2017-02-03", "Oslo", "9"), ("2016-02-30", "Oslo", "9"),
+             ("2017-02-1", "Rome", "9"), ("2016-12-31", "Oslo", "0"), ("2017-12-01", "Oslo", "1e30"), ("2016-02-01", "Bern", "1"), ("2017-02-01", "Bern", "NaN"),
+             ("2017-12-01", "Bern", "3"), ("2016-12-01", "Bern", "0"), ("2017-12-02", "Oslo", "-1e30")]
+    folder = landed(spark, scratch, [("f", day, "10:00", store, amount) for day, store, amount in sales])
+    assert rows(sales_reports.like_for_like_sales(spark, folder)) == [("2017-02", 1, 0.6, 0.3, 2.0), ("2017-12", 2, 3.0, 0.0, None)]
+
+
+def test_missing_store_days(spark, scratch):
+    files = ["landing/2017-02-27/Rome-1.txt", "landing/2017-03-02/Rome-1.txt", "landing/2017-03-02/Rome-2.txt", "landing/2017-02-28/Oslo-East-1.txt",
+             "landing/2017-03-04/Bern-1", "landing/2017-02-30/Rome-1", "landing/2017-03-09/-1", "landing/2017-03-09/a/b-1", "old/landing/2017-03-09/Rome-1"]
+    folder = landed(spark, scratch, [(file, "2017-03-01", "10:00", "Rome", "1") for file in files])
+    assert rows(sales_reports.missing_store_days(spark, folder)) == [
+        ("Oslo", dt.date(2017, 3, 1), dt.date(2017, 3, 4), 4), ("Rome", dt.date(2017, 2, 28), dt.date(2017, 3, 1), 2), ("Rome", dt.date(2017, 3, 3), dt.date(2017, 3, 4), 2),
+    ]
+
+
+def test_refunds_without_sale(spark, scratch):
+    steps = [("09:00", "-5"), ("10:00", "5"), ("10:00", "-5.0"), ("11:00", "-5"), ("12:00", "5"), ("12:30", "5"), ("13:00", "-5"), ("14:00", "-5"), ("15:00", "-5"),
+             ("15:00", "-7"), ("16:00", "7"), ("17:00", "-Infinity"), ("18:00", "-0")]
+    folder = landed(spark, scratch, [("f", "d", time, "Rome", amount) for time, amount in steps] + [("f", "d", "08:00", "Oslo", "7")])
+    # the lines are numbered from 2
+    assert [r[1] for r in sorted(sales_reports.refunds_without_sale(spark, folder).collect())] == [2, 5, 10, 11]

@@ -39,6 +39,9 @@ CASES = [
     (sales_reports.payment_mix_by_day, sales_reports.PAYMENT_MIX_BY_DAY_SQL),
     (sales_reports.missing_decimal_points, sales_reports.MISSING_DECIMAL_POINTS_SQL),
     (sales_reports.category_spelling_map, sales_reports.CATEGORY_SPELLING_MAP_SQL),
+    (sales_reports.like_for_like_sales, sales_reports.LIKE_FOR_LIKE_SALES_SQL),
+    (sales_reports.missing_store_days, sales_reports.MISSING_STORE_DAYS_SQL),
+    (sales_reports.refunds_without_sale, sales_reports.REFUNDS_WITHOUT_SALE_SQL),
     (vocabulary.corpus_search_index, vocabulary.CORPUS_SEARCH_INDEX_SQL),
     (vocabulary.next_word_shares, vocabulary.NEXT_WORD_SHARES_SQL),
     (vocabulary.missing_headwords, vocabulary.MISSING_HEADWORDS_SQL),
