@@ -6,7 +6,7 @@ commonest word (a tenth of all tokens) is a row per file or per following word,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyfold.functions.text import cut_first, has_letter, plain_word, tokens
@@ -63,14 +63,63 @@ def headwords(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.select(plain_word(cut_first("line")[0]).alias("word")).distinct()
 
 
+def plain_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each word stands in the text files, without case and punctuation at its ends: ``word, n``."""
+    counts = aggregates.word_count(text_lines(spark, tables_dir), "line")
+    counts = counts.groupBy(plain_word("word").alias("word")).agg(F.sum("n").alias("n"))
+    return counts.where(has_letter("word"))
+
+
 def missing_headwords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of the text files that no dictionary has as a headword, with their count: ``word, n``.
 
     Case and punctuation at the ends don't matter; what has no letter is no word.
     """
-    counts = aggregates.word_count(text_lines(spark, tables_dir), "line")
-    counts = counts.groupBy(plain_word("word").alias("word")).agg(F.sum("n").alias("n"))
-    return counts.where(has_letter("word")).join(headwords(spark, tables_dir), "word", "left_anti")
+    return plain_counts(spark, tables_dir).join(headwords(spark, tables_dir), "word", "left_anti")
+
+
+def _around(word: str, at: Column) -> tuple[Column, Column, Column]:
+    """What stands before a place in a word, the character there, and what follows."""
+    return F.substr(word, F.lit(1), at - 1), F.substr(word, at, F.lit(1)), F.substr(word, at + 1)
+
+
+def corrections(counts: DataFrame, known: DataFrame) -> DataFrame:
+    """Probable misspellings among ``counts(word, n)``: ``word, n, correction, correction_n``.
+
+    A word that isn't in ``known(word)`` is one if a known word is more frequent and one step away: a character
+    added, removed or replaced, or two neighbours swapped. The most frequent such word is the correction, on a tie
+    the first by UTF-8 bytes.
+
+    Words meet by patterns in which a space stands for any one character, and each pattern first keeps its most
+    frequent known word. So a word gives a few rows for each of its characters, and no words are paired otherwise.
+    """
+    counts = counts.join(known.select("word", F.lit(True).alias("known")).distinct(), "word", "left")
+    right = counts.where("known").select("word", "n")
+    longest = right.agg(F.max(F.length("word"))).scalar()
+    wrong = counts.where(F.col("known").isNull() & (F.length("word") <= longest + 1)).select("word", "n")
+
+    def of_known(at: Column) -> Column:
+        before, _, after = _around("word", at)
+        return F.concat(before, F.lit(" "), after)
+
+    def of_wrong(at: Column) -> Column:
+        before, char, after = _around("word", at)
+        swapped = F.concat(before, F.substr(after, F.lit(1), F.lit(1)), char, F.substr(after, F.lit(2)))
+        return F.array(F.concat(before, F.lit(" "), after), F.concat(before, F.lit(" "), char, after), F.concat(before, after), swapped)
+
+    places = F.sequence(F.lit(1), F.length("word"))
+    right = right.select("word", "n", F.explode(F.concat(F.array("word"), F.transform(places, of_known))).alias("pattern"))
+    best = right.groupBy("pattern").agg(F.min(F.struct((-F.col("n")).alias("minus_n"), "word")).alias("best"))
+    places = F.sequence(F.lit(1), F.length("word") + 1)
+    wrong = wrong.select("word", "n", F.explode(F.array_distinct(F.flatten(F.transform(places, of_wrong)))).alias("pattern"))
+    found = wrong.join(best, "pattern").where(-F.col("best.minus_n") > F.col("n"))
+    found = found.groupBy("word", "n").agg(F.min("best").alias("best"))
+    return found.select("word", "n", F.col("best.word").alias("correction"), (-F.col("best.minus_n")).alias("correction_n"))
+
+
+def spelling_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`corrections` of the words of the text files by the headwords of the dictionaries."""
+    return corrections(plain_counts(spark, tables_dir), headwords(spark, tables_dir))
 
 
 # DuckDB statements stating what the plans above return; the tests compare against them.
