@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from keyfold.functions.numbers import is_finite
 from keyfold.functions.text import java_trim
-from keyfold.operators.exact import exact_double, exact_sums
+from keyfold.operators.exact import exact_double, exact_sums, exact_total
 from keyfold.plans.purchases import counted_unique
-from keyfold.plans.sales_reports import DAY
+from keyfold.plans.sales_reports import DAY, category_spelling_map
 
 #: Days that a forecast covers.
 AHEAD = 28
@@ -54,7 +54,7 @@ def forecast(totals: DataFrame) -> DataFrame:
 
 
 def category_sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """:func:`forecast` from the exact daily totals of each category.
+    """:func:`forecast` from the exact daily totals of each category, its spellings taken together.
 
     Lines without a real date are left out, and so are those dated later than the day after they landed (in UTC): one
     mistyped year would move the end of the log.
@@ -64,4 +64,7 @@ def category_sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = counted_unique(spark, tables_dir, "category", day.alias("day"), "amount", "received_at")
     landed = F.date_from_unix_date(F.ceil(F.unix_seconds("received_at") / 86400).cast("int"))
     lines = lines.where(is_finite("amount") & (F.col("day") <= landed)).select("category", "day", "amount")
-    return forecast(exact_sums(lines, ["category", "day"]).select("category", "day", exact_double("exact").alias("total")))
+    names = category_spelling_map(spark, tables_dir).select(F.col("spelling").alias("category"), F.col("category").alias("name"))
+    totals = exact_sums(lines, ["category", "day"]).join(names, "category")
+    totals = totals.groupBy(F.col("name").alias("category"), "day").agg(exact_total("exact").alias("exact"))
+    return forecast(totals.select("category", "day", exact_double("exact").alias("total")))

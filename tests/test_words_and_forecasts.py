@@ -110,3 +110,12 @@ def test_forecast(spark):
         assert abs(found["bread", ahead][0] - real) <= 0.02 * real
     assert {ahead: v for (name, ahead), v in found.items() if name == "milk"} == {7: (5.0, None), 14: (5.0, None), 21: (5.0, None), 28: (5.0, None)}
     assert forecasts.forecast(sales.limit(0)).collect() == []
+
+
+def test_forecast_of_register_lines(spark, scratch):
+    """Spellings count together; days that don't exist or lie after the landing are left out."""
+    sold = [("2017-01-01", "Tea", "1.10"), ("2017-01-01", " tea", "2.20"), ("2017-01-01", "Tea", "0.1"), ("2071-01-01", "Tea", "9"), ("2017-02-30", "Tea", "9"), ("2017-01-01", "Tea", "NaN")]
+    text = ["\t".join([day, "10:00", "Rome", category, amount, "Cash"]) for day, category, amount in sold]
+    line_table(scratch, "purchase_lines", {"f": text}, copies=2, with_received=True)
+    found = {tuple(r) for r in forecasts.category_sales_forecast(spark, scratch).collect()}
+    assert found == {("Tea", dt.date(2017, 1, day), 3.4, None) for day in (8, 15, 22, 29)}
