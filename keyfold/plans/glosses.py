@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from keyfold.functions.text import cut_first, java_trim, plain_word, tokens
 from keyfold.plans.text import text_lines
+from keyfold.session import work_folder
 from keyfold.sources.tables import LINE_KEY, distinct_lines, read_table
 
+#: Rows of 64 bits in the filter that tells which phrases may be known.
+FILTER_ROWS = 1 << 20
+
 
 def _words(c: Column | str) -> Column:
     return F.transform(tokens(c), lambda token: plain_word(token))
@@ -42,12 +46,25 @@ def _leftmost(matches: Column) -> Column:
     return F.aggregate(matches, nothing, take, lambda state: state.taken)
 
 
+def _maybe_known(runs: DataFrame, translations: DataFrame) -> DataFrame:
+    """``runs`` without most of those whose ``phrase`` isn't in ``translations``; all others stay.
+
+    Each known phrase sets one bit of a table of bounded size, which every task gets whole.
+    """
+    row = F.xxhash64("phrase").bitwiseAND(F.lit(FILTER_ROWS - 1)).alias("filter_row")
+    bit = F.expr("shiftleft(1L, cast(shiftrightunsigned(xxhash64(phrase), 58) as int))").alias("bit")
+    known = translations.select(row, bit).groupBy("filter_row").agg(F.bit_or("bit").alias("bits"))
+    runs = runs.select("*", row, bit).join(F.broadcast(known), "filter_row")
+    return runs.where(F.col("bits").bitwiseAND(F.col("bit")) != 0).drop("filter_row", "bit", "bits")
+
+
 def gloss(lines: DataFrame, translations: DataFrame) -> DataFrame:
     """The phrases of ``translations`` in each line: ``file_name, line_no, language, token_no, n_tokens, translation``.
 
     For each language a line is read from left to right: the longest phrase that starts at a token is taken, and the
-    search goes on behind it. Only runs as long as some phrase are looked up. Matches that overlap none are final at
-    once, so the search in order only sees a few overlapping ones at a time, however long the line.
+    search goes on behind it. Only runs as long as some phrase are looked up, and a filter drops most unknown ones
+    before they would be shuffled to meet the phrases. Matches that overlap none are final at once, so the search in
+    order only sees a few overlapping ones at a time, however long the line.
     """
     lengths = translations.agg(F.collect_set("n_tokens")).scalar()
     words = lines.select(*LINE_KEY, _words("line").alias("words"), lengths.alias("lengths"))
@@ -55,7 +72,7 @@ def gloss(lines: DataFrame, translations: DataFrame) -> DataFrame:
     starts = F.sequence(F.lit(1), F.size("words") - F.col("n_tokens") + 1)
     runs = F.transform(starts, lambda start: F.array_join(F.slice("words", start, F.col("n_tokens")), " "))
     runs = words.select(*LINE_KEY, "n_tokens", F.posexplode(runs).alias("place", "phrase")).where("phrase != ''")
-    found = runs.join(translations, ["phrase", "n_tokens"]).withColumn("token_no", F.col("place") + 1)
+    found = _maybe_known(runs, translations).join(translations, ["phrase", "n_tokens"]).withColumn("token_no", F.col("place") + 1)
 
     line = [*LINE_KEY, "language"]
     in_order = Window.partitionBy(*line).orderBy("token_no", F.desc("n_tokens"))
@@ -69,6 +86,12 @@ def gloss(lines: DataFrame, translations: DataFrame) -> DataFrame:
 
 
 def gloss_text_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """:func:`gloss` over all distinct free-text lines, with the translations of all word lists."""
+    """:func:`gloss` over all distinct free-text lines, with the translations of all word lists.
+
+    The translations are written to a new folder under the session's work folder first: their size is known then, and
+    where they are few, they go to the lines rather than the lines to them.
+    """
     entries = distinct_lines(read_table(spark, tables_dir, "dictionary_lines").select(*LINE_KEY, "line"))
-    return gloss(text_lines(spark, tables_dir), usual_translations(entries))
+    folder = work_folder(spark, "translations")
+    usual_translations(entries).write.parquet(folder)
+    return gloss(text_lines(spark, tables_dir), spark.read.parquet(folder))
