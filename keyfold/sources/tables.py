@@ -7,7 +7,7 @@ turn it into the lines a file reader would have seen.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -40,15 +40,14 @@ def distinct_lines(df: DataFrame) -> DataFrame:
 def dedupe_lines(df: DataFrame, key: list[str] | None = None) -> DataFrame:
     """Drop redelivered copies of a line; one shuffle on the line key.
 
-    Copies agree in every column, so grouping by the key plus every text
-    column splits no group; the fixed-width columns are then carried with
-    ``first``. That keeps the dedup a hash aggregate (text in an aggregation
-    buffer would force a sort-based one) with a map-side partial step.
+    Copies agree in every column; rows that share a key but differ in a text
+    column all stay. Nearly all lines are distinct, so a hash table of them would
+    hold as much as a whole input split. The lines are sorted instead, and each is
+    compared with the one before: a task then needs room for its share of the
+    shuffle at most, and can sort it on disk.
     """
     key = list(key or LINE_KEY)
     text = [f.name for f in df.schema.fields if f.name not in key and isinstance(f.dataType, StringType)]
-    rest = [c for c in df.columns if c not in key and c not in text]
-    if not rest:
-        return df.select(*key, *text).distinct().select(*df.columns)
-    grouped = df.groupBy(*key, *text).agg(*[F.first(c).alias(c) for c in rest])
-    return grouped.select(*df.columns)
+    copies = Window.partitionBy(*key, *text).orderBy(key[-1])
+    marked = df.withColumn("_copy", F.lag(F.lit(True)).over(copies))
+    return marked.where(F.col("_copy").isNull()).drop("_copy")

@@ -1,6 +1,11 @@
 """What a task has to hold or send on may not grow faster than the tables."""
 
 from keyfold.plans.glosses import _maybe_known
+from keyfold.sources.tables import dedupe_lines
+
+
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 def test_unknown_phrases_are_not_shuffled(spark):
@@ -9,3 +14,10 @@ def test_unknown_phrases_are_not_shuffled(spark):
     left = {r.phrase for r in _maybe_known(runs, known).collect()}
     assert {r.phrase for r in known.collect()} <= left
     assert len(left) < 1100
+
+
+def test_copies_are_dropped_without_a_table_of_all_lines(spark):
+    rows = [("a", 1, "x", 1.5), ("a", 1, "x", 1.5), ("a", 2, "x", None), ("a", 2, "x", None), ("b", 1, None, 2.0), ("b", 1, None, 2.0)]
+    unique = dedupe_lines(spark.createDataFrame(rows, "file_name string, line_no long, line string, amount double"))
+    assert sorted(map(tuple, unique.collect()), key=str) == [("a", 1, "x", 1.5), ("a", 2, "x", None), ("b", 1, None, 2.0)]
+    assert "Aggregate" not in plan(unique)
