@@ -1,5 +1,9 @@
 """What a task has to hold or send on may not grow faster than the tables."""
 
+import pytest
+
+from helpers import line_table
+from keyfold.plans import sales_reports
 from keyfold.plans.glosses import _maybe_known
 from keyfold.sources.tables import dedupe_lines
 
@@ -8,6 +12,11 @@ def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def below_the_shuffle(df):
+    """The part of the plan that runs where the lines are read."""
+    return plan(df).rpartition("Exchange hashpartitioning(file_name")[2]
+
+
 def test_unknown_phrases_are_not_shuffled(spark):
     known = spark.range(1000).selectExpr("concat('known ', id) phrase")
     runs = known.union(spark.range(20_000).selectExpr("concat('unknown ', id) phrase"))
@@ -21,3 +30,16 @@ def test_copies_are_dropped_without_a_table_of_all_lines(spark):
     unique = dedupe_lines(spark.createDataFrame(rows, "file_name string, line_no long, line string, amount double"))
     assert sorted(map(tuple, unique.collect()), key=str) == [("a", 1, "x", 1.5), ("a", 2, "x", None), ("b", 1, None, 2.0)]
     assert "Aggregate" not in plan(unique)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        sales_reports.refunds_without_sale,
+    ],
+)
+def test_lines_are_not_gathered_before_the_shuffle(spark, scratch, query):
+    lines = ["2016-01-01\t10:00\tRome\tToys\t2.50\tCash", "2016-01-01\t11:00\tRome\tToys\t-2.50\tCash"]
+    line_table(scratch, "purchase_lines", {"landing/2016-01-01/store1-reg1.tsv": lines}, copies=2, with_received=True)
+    found = below_the_shuffle(query(spark, scratch))
+    assert "Scan parquet" in found and "Aggregate" not in found
