@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import line_table
-from keyfold.plans import forecasts, sales_reports
+from keyfold.plans import forecasts, purchases, sales_reports
 from keyfold.plans.glosses import _maybe_known
 from keyfold.sources.tables import dedupe_lines
 
@@ -37,6 +37,7 @@ def test_copies_are_dropped_without_a_table_of_all_lines(spark):
     [
         sales_reports.refunds_without_sale,
         forecasts.category_sales_forecast,
+        purchases.drop_non_numeric,
     ],
 )
 def test_lines_are_not_gathered_before_the_shuffle(spark, scratch, query):
