@@ -38,6 +38,7 @@ def test_copies_are_dropped_without_a_table_of_all_lines(spark):
         sales_reports.refunds_without_sale,
         forecasts.category_sales_forecast,
         purchases.drop_non_numeric,
+        purchases.project_fields,
     ],
 )
 def test_lines_are_not_gathered_before_the_shuffle(spark, scratch, query):
