@@ -39,6 +39,7 @@ def test_copies_are_dropped_without_a_table_of_all_lines(spark):
         forecasts.category_sales_forecast,
         purchases.drop_non_numeric,
         purchases.project_fields,
+        purchases.sales_by_store,
     ],
 )
 def test_lines_are_not_gathered_before_the_shuffle(spark, scratch, query):
