@@ -41,6 +41,7 @@ def test_copies_are_dropped_without_a_table_of_all_lines(spark):
         purchases.project_fields,
         purchases.sales_by_store,
         purchases.sales_by_category_and_day,
+        purchases.store_category_matrix,
     ],
 )
 def test_lines_are_not_gathered_before_the_shuffle(spark, scratch, query):
