@@ -42,6 +42,7 @@ def test_copies_are_dropped_without_a_table_of_all_lines(spark):
         purchases.sales_by_store,
         purchases.sales_by_category_and_day,
         purchases.store_category_matrix,
+        purchases.sales_by_payment,
     ],
 )
 def test_lines_are_not_gathered_before_the_shuffle(spark, scratch, query):
