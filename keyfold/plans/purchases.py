@@ -101,7 +101,9 @@ def counted_lines(
     lines: DataFrame, keep: tuple[str, ...] = (), key: tuple[str, ...] = tuple(LINE_KEY)
 ) -> DataFrame:
     """The lines the totals count, parsed (see :func:`parse_register_lines`)."""
-    return parse_register_lines(lines, keep, key).where(F.col("status") == COUNTED)
+    parsed = parse_register_lines(lines, keep, key)
+    # through `inline` each line is parsed once, as the filter stays above the parse
+    return parsed.select(F.inline(F.array(F.struct(*parsed.columns)))).where(F.col("status") == COUNTED)
 
 
 def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,3 +50,10 @@ def test_lines_are_not_gathered_before_the_shuffle(spark, scratch, query):
     line_table(scratch, "purchase_lines", {"landing/2016-01-01/store1-reg1.tsv": lines}, copies=2, with_received=True)
     found = below_the_shuffle(query(spark, scratch))
     assert "Scan parquet" in found and "Aggregate" not in found
+
+
+def test_counted_lines_are_parsed_once(spark):
+    lines = spark.createDataFrame([("2016-01-01\t10:00\tRome\tToys\t2.50\tCash",), ("short",)], "line string")
+    counted = purchases.counted_lines(lines).select("category", "amount")
+    assert [tuple(r) for r in counted.collect()] == [("Toys", 2.5)]
+    assert plan(counted).count("RLIKE") == 1
