@@ -29,6 +29,7 @@ from typing import TYPE_CHECKING, NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyfold.llm import words as w
@@ -40,7 +41,7 @@ SPACE = "▁"
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 LOOSE_SPACE = f"^ |  | $|{SPACE}"
 #: Characters of texts whose words are looked up together, and of words that are searched alone.
-SLICE_CHARS = 3 << 20
+SLICE_CHARS = 3 << 19
 LONG_WORD = 40
 BYTE_SCORE = -1e6
 FILTER_BITS = 22
@@ -80,17 +81,35 @@ def _codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
-class Vocabulary:
+class Spelling:
+    """The bytes of each piece of a SentencePiece model file, which is all that decoding needs."""
+
+    def __init__(self, model: bytes) -> None:
+        self.source = processor(model)
+        self.spelled = [self._bytes(i) for i in range(self.source.get_piece_size())]
+
+    def _bytes(self, piece: int) -> bytes:
+        if self.source.is_control(piece) or self.source.is_unknown(piece):
+            return b""
+        text = self.source.id_to_piece(piece)
+        return bytes([int(text[3:5], 16)]) if self.source.is_byte(piece) else text.replace(SPACE, " ").encode()
+
+    def decode(self, ids: list[int]) -> str:
+        """The text of piece ids; control pieces are left out, broken UTF-8 becomes U+FFFD."""
+        return b"".join(map(self.spelled.__getitem__, ids)).decode(errors="replace").removeprefix(" ")
+
+
+class Vocabulary(Spelling):
     """The pieces of a SentencePiece model file with byte fallback."""
 
     def __init__(self, model: bytes, count: int = 1) -> None:
-        self.source = source = processor(model)
+        super().__init__(model)
+        source = self.source
         ids = range(source.get_piece_size())
         self.text = [source.id_to_piece(i) for i in ids]
         self.bytes = {int(self.text[i][3:5], 16): i for i in ids if source.is_byte(i)}
         special = {i for i in ids if source.is_control(i) or source.is_unknown(i)}
-        fallback = {i: bytes([value]) for value, i in self.bytes.items()}
-        self.spelled = [b"" if i in special else fallback.get(i) or self.text[i].replace(SPACE, " ").encode() for i in ids]
+        fallback = set(self.bytes.values())
         scores = piece_scores(source)
         pieces = {self.text[i]: (i, scores[i]) for i in ids if i not in special and i not in fallback}
         # every ending of a piece, so that a search can stop early; empty where it is no piece itself
@@ -300,10 +319,6 @@ class Vocabulary:
             out.append(paths)
         return [own[own_end[a] : own_end[b]] for a, b in zip(cuts, cuts[1:])], out
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of piece ids; control pieces are left out, broken UTF-8 becomes U+FFFD."""
-        return b"".join(map(self.spelled.__getitem__, ids)).decode(errors="replace").removeprefix(" ")
-
 
 def _spread(found: Found, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The ids of words `at` in a row, and where each word's begin, with the end of the last."""
@@ -321,6 +336,13 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds, pa.array(np.concatenate([np.zeros(0, np.int64), *arrays]).astype(np.int32)))
 
 
+def _rows(lists: pa.ListArray) -> Iterator[np.ndarray | None]:
+    """The ids of each row, a row at a time."""
+    ids, bounds = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
+    for there, start, stop in zip(lists.is_valid().to_numpy(zero_copy_only=False), bounds, bounds[1:]):
+        yield ids[start:stop] if there else None
+
+
 def encode_texts(docs: DataFrame, model: str | None = None, count: int = 2) -> DataFrame:
     """The rows of `docs` with `segmentations` and `pieces`.
 
@@ -359,15 +381,12 @@ def decode_pieces(encoded: DataFrame, model: str | None = None, name: str = "tex
     """The rows of `encoded` with a text read back from `pieces`, as column `name`; null pieces give a null text."""
     with open(model or default_model(), "rb") as file:
         content = file.read()
-    encoded = encoded.drop(name)
-    at = encoded.columns.index("pieces")
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(content)
-        for batch in batches:
-            for first in range(0, len(batch), 500):
-                part = batch.slice(first, 500)
-                texts = [None if ids is None else vocabulary.decode(ids) for ids in part.column(at).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, name])
+    # only the ids travel to Python, not the texts and segmentations beside them
+    @F.arrow_udf("string")
+    def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        spelling = Spelling(content)
+        for pieces in columns:
+            yield pa.array((None if ids is None else spelling.decode(ids.tolist()) for ids in _rows(pieces)), pa.string())
 
-    return encoded.mapInArrow(decode, T.StructType([*encoded.schema.fields, T.StructField(name, T.StringType())]))
+    return encoded.drop(name).withColumn(name, decode("pieces"))

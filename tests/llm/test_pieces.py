@@ -77,3 +77,11 @@ def test_frequent_pieces_score_best():
 
 def test_job_reads_its_ids_back(spark):
     assert piece_ids(spark, data_dir("odd")).filter("restored is not true").count() == 0
+
+
+def test_only_ids_travel_to_the_decoder(spark):
+    texts = spark.createDataFrame([(1, "a small  text"), (2, ""), (3, None)], "doc_id long, text string")
+    back = decode_pieces(encode_texts(texts), name="decoded")
+    assert [r.decoded for r in back.orderBy("doc_id").collect()] == ["a small  text", "", ""]
+    plan = back._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
