@@ -119,7 +119,11 @@ class Vocabulary(Spelling):
         # a line break, say, is a single byte in most models
         pieces = {chr(value): (i, BYTE_SCORE) for value, i in self.bytes.items() if value < 0x80} | pieces
         self.longest = max(map(len, pieces))
-        code = np.array([self.sums(text)[-1] for text in pieces], np.uint64)
+        length = np.fromiter(map(len, pieces), np.int64)
+        begin = np.cumsum(length) - length
+        place = np.arange(length.sum()) - np.repeat(begin, length)
+        char = w.mix(_codes("".join(pieces)).astype(np.uint64) + np.uint64(1))
+        code = np.add.reduceat(char * w.powers(w._BASE, self.longest)[place], begin)
         order = np.argsort(code)
         self.code, self.id, self.score = code[order], *(np.array(column)[order] for column in zip(*pieces.values()))
         self.slot = np.zeros(1 << FILTER_BITS, np.int32)  # one more than the place of a piece in `code`
@@ -127,11 +131,6 @@ class Vocabulary(Spelling):
         self.single = np.zeros(0x110000, bool)
         self.single[[ord(text) for text in pieces if len(text) == 1]] = True
 
-    @staticmethod
-    def sums(text: str) -> np.ndarray:
-        code = w.mix(_codes(text).astype(np.uint64) + np.uint64(1)) * w.powers(w._BASE, len(text))
-        return np.cumsum(code, dtype=np.uint64)
-
     def edges(self, word: str, end: int, ahead: list[float]) -> list[tuple[float, int, float, int | None]]:
         """Cost, start, score and id of every piece of `word` up to `end`; no id for a character in bytes.
 
