@@ -233,10 +233,11 @@ def rejected_purchase_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     target = work_folder(spark, "category-totals")
     category_totals(_landed(spark, tables_dir)).write.parquet(f"{target}/totals")
-    parsed = parse_register_lines(_landed(spark, tables_dir), keep=("line",))
+    landed = _landed(spark, tables_dir)
+    parsed = parse_register_lines(landed, keep=("line",))
     # through `inline` the parsed row is worked out once, and the filter stays below the shuffle
     parsed = parsed.select(F.inline(F.array(F.struct(*LINE_KEY, "line", "status"))))
-    rejected_lines(dedupe_lines(parsed.where(F.col("status") != COUNTED))).write.parquet(f"{target}/quarantine")
+    rejected_lines(dedupe_lines(parsed.where(F.col("status") != COUNTED), n_rows=landed.count())).write.parquet(f"{target}/quarantine")
     return spark.read.parquet(f"{target}/quarantine")
 
 

@@ -15,7 +15,7 @@ from keyfold.functions.text import JAVA_TRIM_CHARS, java_trim
 from keyfold.operators.aggregates import add_medians
 from keyfold.operators.exact import LARGE, exact_double, exact_over, exact_sums, exact_total
 from keyfold.plans.purchases import JAVA_TRIM_SET_SQL, REGISTER_LINES_SQL, counted_unique
-from keyfold.sources.tables import LINE_KEY, read_table
+from keyfold.sources.tables import LINE_KEY, deal_out, read_table
 
 #: An amount this many times its category's median has probably lost its decimal point.
 LOST_POINT = 100
@@ -124,7 +124,10 @@ def refunds_without_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
     fields = [java_trim(f).alias(name) for f, name in (("sale_date", "day"), ("sale_time", "time"), ("store", "store"))]
     lines = counted_unique(spark, tables_dir, *fields, "category", "amount").where(is_finite("amount") & (F.col("amount") != 0))
     lines = lines.withColumns({"size": F.abs("amount"), "step": F.signum("amount").cast("int")})
-    order = Window.partitionBy("store", "category", "size").orderBy("day", "time", F.desc("step"), *LINE_KEY)
+    # the hash stands for the three columns where rows are dealt out: Spark would deal out a double anew for the window
+    lines = lines.withColumn("group", F.xxhash64("store", "category", "size"))
+    lines = deal_out(lines, read_table(spark, tables_dir, "purchase_lines").count(), "group")
+    order = Window.partitionBy("group", "store", "category", "size").orderBy("day", "time", F.desc("step"), *LINE_KEY)
     lines = lines.withColumn("left", F.sum("step").over(order.rowsBetween(Window.unboundedPreceding, 0)))
     lowest = F.min("left").over(order.rowsBetween(Window.unboundedPreceding, -1))
     lines = lines.withColumn("lowest", F.least(F.coalesce(lowest, F.lit(0)), F.lit(0)))

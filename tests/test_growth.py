@@ -1,10 +1,13 @@
 """What a task has to hold or send on may not grow faster than the tables."""
 
+import re
+
 import pytest
 
 from helpers import line_table
 from keyfold.plans import forecasts, purchases, sales_reports
 from keyfold.plans.glosses import _maybe_known
+from keyfold.sources import tables
 from keyfold.sources.tables import dedupe_lines
 
 
@@ -52,6 +55,17 @@ def test_lines_are_not_gathered_before_the_shuffle(spark, scratch, query):
     assert "Scan parquet" in found and "Aggregate" not in found
 
 
+@pytest.mark.parametrize(("query", "shuffles"), [
+    (sales_reports.refunds_without_sale, 2),
+])
+def test_more_lines_are_sorted_by_more_tasks(spark, scratch, monkeypatch, query, shuffles):
+    monkeypatch.setattr(tables, "ROWS_A_TASK", 2)
+    lines = [f"2016-01-01\t10:00\tRome\tToys\t{i}.50\tCash" for i in range(26)]
+    line_table(scratch, "purchase_lines", {"landing/2016-01-01/store1-reg1.tsv": lines}, with_received=True)
+    dealt = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", plan(query(spark, scratch)))
+    assert len(dealt) >= shuffles and set(dealt) == {"13"}
+
+
 def test_counted_lines_are_parsed_once(spark):
     lines = spark.createDataFrame([("2016-01-01\t10:00\tRome\tToys\t2.50\tCash",), ("short",)], "line string")
     counted = purchases.counted_lines(lines).select("category", "amount")
