@@ -63,6 +63,7 @@ def test_lines_are_not_gathered_before_the_shuffle(spark, scratch, query):
     (purchases.sales_by_store, 1),
     (purchases.sales_by_category_and_day, 1),
     (purchases.store_category_matrix, 1),
+    (purchases.sales_by_payment, 1),
 ])
 def test_more_lines_are_sorted_by_more_tasks(spark, scratch, monkeypatch, query, shuffles):
     monkeypatch.setattr(tables, "ROWS_A_TASK", 2)
