@@ -44,9 +44,9 @@ def _default_store() -> str:
         return "file:///"
 
 
-def _normalise(path: str) -> tuple[str, str, str]:
+def _normalise(path: str, default_store: str) -> tuple[str, str, str]:
     """Store, host and folder of a path; what the path leaves out comes from the default store."""
-    parsed, default = urlparse(path), urlparse(_default_store())
+    parsed, default = urlparse(path), urlparse(default_store)
     scheme = parsed.scheme or default.scheme
     folder = unquote(parsed.path) if parsed.scheme else path
     if scheme == "file":
@@ -59,15 +59,36 @@ def _normalise(path: str) -> tuple[str, str, str]:
 
 def check_not_input(target: str, inputs: list[str]) -> None:
     """Refuse a target folder that equals or contains any input file or folder."""
-    t_scheme, t_host, t_path = _normalise(target)
+    default = _default_store()
+    t_scheme, t_host, t_path = _normalise(target, default)
     for src in inputs:
-        s_scheme, s_host, s_path = _normalise(src)
+        s_scheme, s_host, s_path = _normalise(src, default)
         if (s_scheme, s_host) != (t_scheme, t_host):
             continue
         if s_path == t_path or s_path.startswith(t_path.rstrip("/") + "/"):
             raise OutputPathError(f"output path {target!r} holds the input {src!r}")
 
 
+def _may_exist(spark: SparkSession, path: str) -> bool:
+    """Whether something stands at ``path``; also true where that can't be found out."""
+    try:
+        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+    except Exception:  # a remote client, or a store that doesn't answer
+        return True
+
+
+def _check_output(df: DataFrame, target: str, inputs: list[str] | None) -> None:
+    """Refuse a target folder that holds anything that ``df`` reads.
+
+    A folder that isn't there yet holds none of it, so the files, of which there may be very many, are looked through
+    only if something is to be replaced.
+    """
+    check_not_input(target, list(inputs or []))
+    if _may_exist(df.sparkSession, target):
+        check_not_input(target, df.inputFiles())
+
+
 def _lines(df: DataFrame, key: str, value: str) -> DataFrame:
     return df.select(kv_line(key, value).alias("value"))
 
@@ -90,7 +111,7 @@ def replace_output(
     anything is deleted, since overwriting it would destroy the input.
     ``inputs`` adds paths the plan cannot report itself (a source folder).
     """
-    check_not_input(path, list(df.inputFiles()) + list(inputs or []))
+    _check_output(df, path, inputs)
     _lines(df, key, value).write.mode("overwrite").text(path)
 
 
@@ -103,7 +124,7 @@ def write_sharded(
     partition, so no task ever sees more than its share of the keys. Sorting
     compares the key's text, so numeric keys sort by their digits.
     """
-    check_not_input(path, list(df.inputFiles()) + list(inputs or []))
+    _check_output(df, path, inputs)
     k = F.col(key).cast("string")
     shards = df.withColumn(key, k).repartition(n, key).sortWithinPartitions(key)
     _lines(shards, key, value).write.mode("overwrite").text(path)
@@ -124,7 +145,7 @@ def write_sorted(
     name order, form one sorted sequence. ``single_file`` joins them into one
     file: a single task then copies the sorted parts, but sorts nothing.
     """
-    check_not_input(path, list(df.inputFiles()) + list(inputs or []))
+    _check_output(df, path, inputs)
     lines = _lines(df.orderBy(*(sort_by or [key])), key, value)
     if not single_file:
         lines.write.mode("overwrite").text(path)

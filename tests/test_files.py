@@ -103,6 +103,19 @@ def test_paths_on_the_default_store(spark):
         settings.set("fs.defaultFS", before)
 
 
+def test_a_new_folder_is_written_without_listing_all_inputs(spark, scratch, monkeypatch):
+    df = files.read_lines(spark, write_files(f"{scratch}/in", {f"{i}.txt": b"a\n" for i in range(3)}))
+    listed, list_files = [], type(df).inputFiles
+    monkeypatch.setattr(type(df), "inputFiles", lambda self: listed.append(1) or list_files(self))
+    for write in (export.replace_output, export.write_sorted, lambda *a: export.write_sharded(a[0], a[1], 2, *a[2:])):
+        write(df, f"{scratch}/out{len(os.listdir(scratch))}", "file_name", "line")
+        assert not listed
+    for target in (f"{scratch}/in", scratch):
+        with pytest.raises(export.OutputPathError):
+            export.replace_output(df, target, "file_name", "line")
+    assert len(listed) == 2 and len(os.listdir(f"{scratch}/in")) == 3
+
+
 def test_invalid_utf8(spark, scratch):
     """Bytes made up for the test: an older encoding, cut-off and impossible characters, lone CRs between them."""
     lines = [b"caf\xe9", b"\xe2\x82", b"\xe2\x82x\xf0\x9f\x98", b"\xc3\xa9\xff\xfe", b"\xed\xa0\x80", b"\xc0\xaf", b"", b"ok"]
