@@ -63,8 +63,8 @@ def gloss(lines: DataFrame, translations: DataFrame) -> DataFrame:
 
     For each language a line is read from left to right: the longest phrase that starts at a token is taken, and the
     search goes on behind it. Only runs as long as some phrase are looked up, and a filter drops most unknown ones
-    before they would be shuffled to meet the phrases. Matches that overlap none are final at once, so the search in
-    order only sees a few overlapping ones at a time, however long the line.
+    before they would be shuffled to meet the phrases. Matches that overlap none are final at once and aren't gathered,
+    so the search in order only sees a few overlapping ones at a time, however long the line.
     """
     lengths = translations.agg(F.collect_set("n_tokens")).scalar()
     words = lines.select(*LINE_KEY, _words("line").alias("words"), lengths.alias("lengths"))
@@ -79,10 +79,14 @@ def gloss(lines: DataFrame, translations: DataFrame) -> DataFrame:
     covered = F.max(F.col("token_no") + F.col("n_tokens")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     found = found.withColumn("opens", F.when(covered > F.col("token_no"), 0).otherwise(1))
     found = found.withColumn("block", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    found = found.withColumn("alone", (F.col("opens") == 1) & (F.lead("opens", 1, 1).over(in_order) == 1))
     match = F.struct("token_no", (-F.col("n_tokens")).alias("minus_tokens"), "translation")
-    blocks = found.groupBy(*line, "block").agg(F.array_sort(F.collect_list(match)).alias("matches"))
+    # dealt out again, so that no task gathers them while it still holds the rows that it sorted
+    overlapping = found.where(~F.col("alone")).repartition(*line, "block")
+    blocks = overlapping.groupBy(*line, "block").agg(F.array_sort(F.collect_list(match)).alias("matches"))
     taken = blocks.select(*line, F.explode(_leftmost(F.col("matches"))).alias("match"))
-    return taken.select(*line, "match.token_no", (-F.col("match.minus_tokens")).alias("n_tokens"), "match.translation")
+    taken = taken.select(*line, "match.token_no", (-F.col("match.minus_tokens")).alias("n_tokens"), "match.translation")
+    return found.where("alone").select(*taken.columns).unionByName(taken)
 
 
 def gloss_text_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from helpers import line_table
 from keyfold.plans import forecasts, purchases, sales_reports
-from keyfold.plans.glosses import _maybe_known
+from keyfold.plans.glosses import _maybe_known, gloss
 from keyfold.sources import tables
 from keyfold.sources.tables import dedupe_lines
 
@@ -28,6 +28,18 @@ def test_unknown_phrases_are_not_shuffled(spark):
     assert len(left) < 1100
 
 
+def test_only_overlapping_phrases_are_gathered(spark):
+    lines = spark.createDataFrame([("t", 1, "a b c d e"), ("t", 2, "e, e"), ("t", 3, None), ("t", 4, "")], "file_name string, line_no long, line string")
+    phrases = [("en", p, len(p.split()), p.upper()) for p in ("a b", "b c", "c d", "d", "e")] + [("fr", "b c", 2, "f")]
+    found = gloss(lines, spark.createDataFrame(phrases, "language string, phrase string, n_tokens int, translation string"))
+    assert sorted(tuple(r)[1:] for r in found.collect()) == [
+        (1, "en", 1, 2, "A B"), (1, "en", 3, 2, "C D"), (1, "en", 5, 1, "E"), (1, "fr", 2, 2, "f"), (2, "en", 1, 1, "E"), (2, "en", 2, 1, "E"),
+    ]
+    initial = plan(found).rpartition("partial_collect_list(struct(token_no")[2].splitlines()
+    assert "Exchange" in initial[1] and "block" in initial[1]
+    assert any("Filter NOT" in line or "Filter (NOT" in line for line in initial[2:5])
+
+
 def test_copies_are_dropped_without_a_table_of_all_lines(spark):
     rows = [("a", 1, "x", 1.5), ("a", 1, "x", 1.5), ("a", 2, "x", None), ("a", 2, "x", None), ("b", 1, None, 2.0), ("b", 1, None, 2.0)]
     unique = dedupe_lines(spark.createDataFrame(rows, "file_name string, line_no long, line string, amount double"))
