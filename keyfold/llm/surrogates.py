Try lists of names only where a name may begin in op8_pii

Symptom: op8_pii takes 2231 CPU seconds a GB, nearly all of them in the JVM, in one stage without a shuffle.
Evidence: In a sample of 8,000 documents only 585 may hold personal data, yet the search that tells so took 17.0 s, as it tried some 170 titles and given names at every character.
Fix: These lists are only tried at characters that can begin one of them. The search finds the same texts as before.
Effect: at 0.6 GB of input CPU 1607 -> 448 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 129 -> 33 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 14190 -> 3040 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 311 -> 71 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 584 -> 256 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 47 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -40,7 +40,8 @@ MEN = ("Alexander|Andreas|Andrew|Anthony|Antonio|Brian|Carlos|Charles|Christian|
 WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{L}++(?:-\p{Lu}\p{L}++)*+"
 NAME = rf"(?=\p{{Lu}})(?:(?<=\b{TITLE}){WORD}(?: {WORD})?|(?<={CUE}){WORD} {WORD}|(?<!\p{{L}})(?:{WOMEN}|{MEN}) {WORD})"
 ENTITY = "|".join((MAIL, IP, PHONE, CARD, NATIONAL, NAME))
-HINT = rf"[0-9@]|{TITLE}|{CUE}|(?:{WOMEN}|{MEN}) \p{{Lu}}"
+#: Most characters can't begin a title or a given name, so the long lists are only tried at those that can.
+HINT = rf"[0-9@]|(?=[\p{{Lu}}гд])(?:{TITLE}|(?:{WOMEN}|{MEN}) \p{{Lu}})|{CUE}"
 FEMALE = r"(?:Mrs|Ms|Miss|Frau|Madame|Mademoiselle|Señora|Señorita|Doña|госпожа)\.? $"
 
 #: Letters and digits move within their own line.

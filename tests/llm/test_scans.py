@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyfold.llm.places import sums_before
 from keyfold.llm.secret_scan import find_candidates, redact_secrets, scan_secrets
-from keyfold.llm.surrogates import permuted, replace_personal_data
+from keyfold.llm.surrogates import HINT, MEN, TITLE, WOMEN, permuted, replace_personal_data
 
 
 def made_up_rows():
@@ -137,3 +137,12 @@ def test_sums_before(spark):
 def test_permutation_has_no_collisions(spark):
     numbers = spark.range(0, 10_000).select(F.lpad(F.col("id").cast("string"), 4, "0").alias("n"))
     assert numbers.select(permuted(F.col("n"), F.lit("k")).alias("m")).filter("m rlike '^[0-9]{4}$'").distinct().count() == 10_000
+
+
+def test_texts_are_searched_for_names_only_where_one_may_begin(spark):
+    begins = re.search(r"\(\?=\[.*?\]\)", HINT)[0]
+    titles = re.sub(r"[?]|\\.*", "", TITLE.removeprefix("(?:").rpartition(")")[0]).split("|")
+    words = [*titles, *WOMEN.split("|"), *MEN.split("|")]
+    texts = spark.createDataFrame([(f"so {w} Xx",) for w in words] + [("my name is Xx Yy",), ("no one here",), ("",), (None,)], "text string")
+    found = [tuple(r) for r in texts.select(F.col("text").rlike(HINT), F.col("text").rlike(f"so {begins}")).collect()]
+    assert found == [(True, True)] * len(words) + [(True, False), (False, False), (False, False), (None, None)]
